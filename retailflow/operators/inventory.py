@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import (
@@ -23,27 +23,32 @@ from retailflow.functions.columns import (
     stock_status,
     store_number,
 )
-from retailflow.operators.sales import distinct_lines_by_order
+from retailflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from retailflow.operators.sales import distinct_lines, distinct_orders
 
 _READING_COLS = ("id", "log_time", "store_id", "sku_id", "current_stock",
                  "restock_threshold", "created_at")
 
 
-def latest_inventory(stock_logs: DataFrame, keep_ties: bool = True) -> DataFrame:
+def latest_inventory(stock_logs: DataFrame, keep_ties: bool = True,
+                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Readings at the newest ``log_time`` of each store (not NULL) and SKU.
 
-    With ``keep_ties`` every reading at that time is returned (identical copies
-    too); the ``rank() <= 1`` filter plans as a WindowGroupLimit whose partial step
-    runs before the shuffle, so a hot store and SKU is cut down map-side.  Without
-    ties, one reading per key (highest ``id``) comes from a struct ``max``.
+    With ``keep_ties`` every reading at that time is returned, identical copies
+    included: the newest time per key comes from a hash aggregate with map-side
+    partial maxima, and the readings are then filtered against that key table,
+    broadcast when its row count allows.  No reading is shuffled to a task by its
+    key, so even a key whose newest readings are a third of the table spreads
+    over all tasks.  Without ties, one reading per key (highest ``id``) comes
+    from a struct ``max``.
     """
     logs = stock_logs.filter(F.col("store_id").isNotNull())
     if not keep_ties:
         return newest_readings(logs)
-    newest = Window.partitionBy("store_id", "sku_id").orderBy(F.col("log_time").desc())
-    return (logs.withColumn("_rank", F.rank().over(newest))
-            .filter(F.col("_rank") <= 1)
-            .select(*_READING_COLS))
+    newest = (logs.groupBy("store_id", "sku_id")
+              .agg(F.max("log_time").alias("log_time")))
+    newest = broadcast_if_small(newest, broadcast_max_rows)
+    return logs.join(newest, ["store_id", "sku_id", "log_time"], "inner").select(*_READING_COLS)
 
 
 def newest_readings(stock_logs: DataFrame) -> DataFrame:
@@ -117,16 +122,18 @@ def weekend_units(order_headers: DataFrame, order_lines: DataFrame,
     """Units sold per store (as integer) and SKU over last weekend; copies count once.
 
     The weekend is a time range on the bare ``order_time`` column, so it is pushed
-    to the header scan.
+    to the header scan.  Lines are joined to that small slice first and only the
+    joined lines are de-duplicated (copies of a line join identically).
     """
     saturday, _ = last_weekend(as_of)
     headers = (order_headers
                .filter((F.col("order_time") >= day_start(saturday))
                        & (F.col("order_time") < day_start(saturday, 2)))
-               .dropDuplicates(["order_id"])
+               .transform(distinct_orders)
                .select("order_id", store_number("store_id").alias("store_id")))
-    lines = distinct_lines_by_order(order_lines).select("order_id", "sku_id", "quantity")
+    lines = order_lines.select("id", "order_id", "sku_id", "quantity")
     return (lines.join(headers, "order_id", "inner")
+            .transform(distinct_lines)
             .groupBy("store_id", "sku_id")
             .agg(F.sum("quantity").alias("units")))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +41,14 @@ def table_row_counts(tables: dict[str, DataFrame],
 
 
 def orders_with_items(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Number of distinct header order ids that appear on at least one line."""
+    """Number of distinct header order ids that appear on at least one line.
+
+    Both sides are reduced to distinct ids by map-side partial aggregation before
+    the join, so an order with very many lines costs one row per map task.
+    """
     ids = order_headers.select("order_id").distinct()
-    return (ids.join(order_lines.select("order_id"), "order_id", "left_semi")
+    with_lines = order_lines.select("order_id").distinct()
+    return (ids.join(with_lines, "order_id", "inner")
             .agg(F.count(F.lit(1)).alias("orders_with_items")))
 
 
@@ -184,33 +189,52 @@ REPEATED_ROW, MISSING_VALUE, UNKNOWN_ORDER, UNKNOWN_SKU, UNKNOWN_CODE = (
     "repeated_row", "missing_value", "unknown_order", "unknown_sku", "unknown_code")
 
 
+# Copies of one line generated per task when the repeated copies are written out.
+COPY_CHUNK = 100_000
+
+
 def quarantine_invalid_rows(order_lines: DataFrame, order_headers: DataFrame,
-                            menu_skus: DataFrame, promo_codes: DataFrame) -> DataFrame:
+                            menu_skus: DataFrame, promo_codes: DataFrame,
+                            copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Every order line with ``reason``: NULL for a clean row, else the first failure.
 
     Among identical copies (same ``id``) one copy is judged on its values and the
-    others are ``repeated_row``.  Lines are shuffled once on ``order_id``; copies
-    share it, so the copy numbering and the header lookup use the same partitioning.
-    The menu and code lookups are small dimensions.
+    others are ``repeated_row``.  Copies are counted by a hash aggregate on ``id``
+    (map-side partial counts), so a group of copies never meets in one task; the
+    repeated copies are then generated back in chunks of ``copy_chunk`` rows,
+    spread over tasks by a shuffle on (id, chunk).  The header lookup is a join of
+    distinct ids; the menu and code lookups are small dimensions.
     """
+    cols = order_lines.columns
+    payload = [c for c in cols if c != "id"]
+    distinct = (order_lines.groupBy("id")
+                .agg(*[F.first(c).alias(c) for c in payload],
+                     F.count(F.lit(1)).alias("_copies")))
     orders = order_headers.select("order_id").distinct().withColumn("_order", F.lit(True))
     skus = menu_skus.select("sku_id").distinct().withColumn("_sku", F.lit(True))
     codes = (promo_codes.select("discount_code").filter(F.col("discount_code").isNotNull())
              .distinct().withColumn("_code", F.lit(True)))
-    copy_no = F.row_number().over(Window.partitionBy("order_id", "id").orderBy("created_at"))
-    lines = order_lines.repartition("order_id").withColumn("_copy", copy_no)
-    judged = (lines.join(orders, "order_id", "left")
-              .join(skus, "sku_id", "left")
-              .join(codes, "discount_code", "left"))
+    checked = (distinct.join(orders, "order_id", "left")
+               .join(skus, "sku_id", "left")
+               .join(codes, "discount_code", "left"))
     missing = (F.col("order_id").isNull() | F.col("sku_id").isNull()
                | F.col("quantity").isNull() | F.col("unit_price").isNull())
-    reason = (F.when(F.col("_copy") > 1, F.lit(REPEATED_ROW))
-              .when(missing, F.lit(MISSING_VALUE))
+    reason = (F.when(missing, F.lit(MISSING_VALUE))
               .when(F.col("_order").isNull(), F.lit(UNKNOWN_ORDER))
               .when(F.col("_sku").isNull(), F.lit(UNKNOWN_SKU))
               .when(F.col("discount_code").isNotNull() & F.col("_code").isNull(),
                     F.lit(UNKNOWN_CODE)))
-    return judged.select(*order_lines.columns, reason.alias("reason"))
+    judged = checked.select(*cols, reason.alias("reason"))
+
+    extra = distinct.filter(F.col("_copies") > 1)
+    last_chunk = F.floor((F.col("_copies") - 2) / F.lit(copy_chunk))
+    chunks = (extra.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+              .repartition("id", "_chunk"))
+    first_copy = F.col("_chunk") * copy_chunk + 2
+    last_copy = F.least(F.col("_copies"), (F.col("_chunk") + 1) * copy_chunk + 1)
+    repeated = (chunks.withColumn("_copy", F.explode(F.sequence(first_copy, last_copy)))
+                .select(*cols, F.lit(REPEATED_ROW).alias("reason")))
+    return judged.unionByName(repeated)
 
 
 @dataclass

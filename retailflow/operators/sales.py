@@ -172,14 +172,19 @@ def order_analytics(order_headers: DataFrame, order_lines: DataFrame,
                               - F.col("discount_amount")).alias("item_total")))
 
 
-def distinct_lines_by_order(order_lines: DataFrame) -> DataFrame:
+def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with identical repeated rows (same ``id``) kept once.
 
-    Rows sharing an ``id`` are whole-row copies and share their ``order_id``, so
-    one shuffle on ``order_id`` both removes the copies and serves the per-order
-    aggregate or join that follows.
+    ``dropDuplicates`` is a hash aggregate on ``id``: copies collapse map-side
+    before the shuffle, so even a line copied a million times costs one row per
+    map task, and the shuffle key is the unique ``id``.
     """
-    return order_lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return order_lines.dropDuplicates(["id"])
+
+
+def distinct_orders(order_headers: DataFrame) -> DataFrame:
+    """Order headers with identical repeated rows (same ``order_id``) kept once."""
+    return order_headers.dropDuplicates(["order_id"])
 
 
 def billed_order_totals(order_lines: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def billed_order_totals(order_lines: DataFrame) -> DataFrame:
     net = (F.col("quantity") * F.col("unit_price")
            - F.coalesce(F.col("discount_amount"), F.lit(0)))
     line_value = F.coalesce(F.greatest(net, F.lit(0)), F.lit(0))
-    return (distinct_lines_by_order(order_lines)
+    return (distinct_lines(order_lines)
             .groupBy("order_id")
             .agg(F.round(F.sum(line_value), 2).alias("billed_total")))
 
@@ -199,11 +204,10 @@ def billed_order_totals(order_lines: DataFrame) -> DataFrame:
 def billing_mismatch_orders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Orders whose stored total is NULL or differs from what their lines bill to.
 
-    An order with no line bills to 0.  Both sides are keyed by ``order_id``.
+    An order with no line bills to 0.  Both sides come out of aggregates keyed by
+    ``order_id``, so the join needs no further shuffle.
     """
-    headers = (order_headers.repartition("order_id")
-               .dropDuplicates(["order_id"])
-               .select("order_id", "store_id", "total_amount"))
+    headers = distinct_orders(order_headers).select("order_id", "store_id", "total_amount")
     billed = billed_order_totals(order_lines)
     joined = (headers.join(billed, "order_id", "left")
               .withColumn("billed_total", F.coalesce("billed_total", F.lit(0))))
@@ -217,12 +221,11 @@ def billing_mismatch_orders(order_headers: DataFrame, order_lines: DataFrame) ->
 def daily_sku_units(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Units and line count per order date, store (as integer) and SKU.
 
-    Identical repeated rows of either table count once; both sides are shuffled
-    once on ``order_id`` and the copies are dropped within that shuffle.
+    Identical repeated rows of either table count once; copies are collapsed by
+    map-side partial aggregation before any shuffle.
     """
-    headers = (order_headers.repartition("order_id").dropDuplicates(["order_id"])
-               .select("order_id", "order_time", "store_id"))
-    lines = distinct_lines_by_order(order_lines).select("order_id", "sku_id", "quantity")
+    headers = distinct_orders(order_headers).select("order_id", "order_time", "store_id")
+    lines = distinct_lines(order_lines).select("order_id", "sku_id", "quantity")
     return (lines.join(headers, "order_id", "inner")
             .groupBy(F.to_date("order_time").alias("order_date"),
                      store_number("store_id").alias("store_id"), "sku_id")
@@ -234,7 +237,7 @@ def revenue_on_day(order_headers: DataFrame, day: dt.date | str) -> DataFrame:
     """Revenue per store (as integer) on one calendar day, identical rows once."""
     on_day = order_headers.filter((F.col("order_time") >= day_start(day))
                                   & (F.col("order_time") < day_start(day, 1)))
-    return (on_day.dropDuplicates(["order_id"])
+    return (distinct_orders(on_day)
             .groupBy(store_number("store_id").alias("store_id"))
             .agg(F.sum("total_amount").alias("revenue")))
 

@@ -27,12 +27,16 @@ def test_weekend_range_is_pushed_to_the_scan(spark, sf001):
     assert "LessThan(order_time,2024-01-29T00:00)" in text
 
 
-@pytest.mark.parametrize("job", [sales.top_skus_per_store, inventory.latest_inventory])
-def test_top_k_is_cut_before_the_shuffle(spark, sf001, job):
-    text = plan(job(spark, sf001))
+def test_top_k_is_cut_before_the_shuffle(spark, sf001):
+    text = plan(sales.top_skus_per_store(spark, sf001))
     assert "WindowGroupLimit" in text and ", Partial" in text
 
 
+def test_latest_readings_filter_against_a_checked_broadcast(spark, sf001):
+    text = plan(inventory.latest_inventory(spark, sf001))
+    assert "BroadcastHashJoin" in text and "Window" not in text
+
+
 def test_newest_reading_is_a_partial_aggregate(spark, sf001):
     text = plan(inventory.low_stock_alerts(spark, sf001))
     assert "partial_max(" in text
@@ -47,6 +51,7 @@ def test_no_python_evaluation(spark, sf001, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_dedupe_and_billing_share_one_shuffle(spark, sf001):
+def test_billing_pre_aggregates_before_each_shuffle(spark, sf001):
     text = plan(sales.billed_order_totals(spark, sf001))
-    assert text.count("hashpartitioning(") == 1
+    assert "REPARTITION_BY_COL" not in text
+    assert "partial_first(" in text and "partial_sum(" in text

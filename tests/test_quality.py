@@ -103,3 +103,15 @@ def test_load_tables_loads_clean_parents_and_rejects_orphans(spark, t, scratch):
                       "order_headers": ("loaded", 4), "order_lines": ("rejected", 7),
                       "stock_logs": ("rejected", None)}
     assert spark.read.parquet(f"{scratch}/out/menu_skus").count() == 2
+
+
+def test_quarantine_generates_many_copies_exactly(spark, t):
+    line = t["order_lines"].filter("id = 4")
+    copies = line
+    for _ in range(9):
+        copies = copies.unionByName(line)
+    judged = q.quarantine_invalid_rows(copies.repartition(4), t["order_headers"],
+                                       t["menu_skus"], t["promo_codes"], copy_chunk=3).collect()
+    assert len(judged) == 10
+    assert sorted(r.reason or "" for r in judged) == [""] + ["repeated_row"] * 9
+    assert {r.quantity for r in judged} == {1}
