@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import (
@@ -167,3 +167,29 @@ def latest_stock_value_by_store(stock_logs: DataFrame, skus: DataFrame) -> DataF
                  F.sum(F.col("current_stock") * F.col("price")).alias("stock_value"))
             .select("store_id", "skus", "stock_units",
                     as_double("stock_value").alias("stock_value")))
+
+
+def stock_snapshot_history(stock_logs: DataFrame, end_date: dt.date | str) -> DataFrame:
+    """End-of-day stock per store (not NULL) and SKU, for every day from the pair's
+    first reading day up to ``end_date``, carried forward from the last reading.
+
+    The reading that closes a day is the newest before the next midnight
+    (greatest ``log_time``, then ``id``); readings after ``end_date`` are not
+    read.  Each pair keeps one row per day with readings (a struct ``max``), then
+    each such row spans the days until the pair's next reading day; the window
+    that finds that next day holds at most one row per calendar day of a pair,
+    however many readings the pair has.  No table is multiplied by another.
+    """
+    if isinstance(end_date, str):
+        end_date = dt.date.fromisoformat(end_date)
+    logs = stock_logs.filter(F.col("store_id").isNotNull()
+                             & (F.col("log_time") < day_start(end_date, 1)))
+    daily = (logs.groupBy("store_id", "sku_id", F.to_date("log_time").alias("log_date"))
+             .agg(F.max(reading_struct("current_stock", "restock_threshold")).alias("_r")))
+    next_day = F.lead("log_date").over(Window.partitionBy("store_id", "sku_id").orderBy("log_date"))
+    until = F.coalesce(F.date_sub(next_day, 1), F.lit(end_date))
+    return (daily.withColumn("_until", until)
+            .select(F.explode(F.sequence("log_date", "_until")).alias("log_date"),
+                    "store_id", "sku_id",
+                    F.col("_r.current_stock").alias("current_stock"),
+                    F.col("_r.restock_threshold").alias("restock_threshold")))

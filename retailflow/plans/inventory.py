@@ -45,3 +45,8 @@ def latest_stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFra
     """Per store: stocked SKUs, units and list-price value at the newest readings."""
     skus = cur.clean_skus(read_table(spark, source_dir, "menu_skus"))
     return inv.latest_stock_value_by_store(read_table(spark, source_dir, "stock_logs"), skus)
+
+
+def stock_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day stock per store and SKU, carried forward up to the reporting date."""
+    return inv.stock_snapshot_history(read_table(spark, source_dir, "stock_logs"), AS_OF)

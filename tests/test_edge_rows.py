@@ -182,3 +182,23 @@ def test_results_do_not_depend_on_partitioning(spark, t, curated):
     base = sales.top_skus_per_store(orders, items, skus, AS_OF).collect()
     spread = sales.top_skus_per_store(orders.repartition(7), items.repartition(5), skus, AS_OF)
     assert spread.collect() == base
+
+
+def test_stock_snapshot_history_carries_forward(t):
+    got = rows(inv.stock_snapshot_history(t["stock_logs"], "2024-01-30"),
+               "log_date", "store_id", "sku_id", "current_stock")
+    day = dt.date.fromisoformat
+    assert got == [(day("2024-01-28"), 1, "S1", 50), (day("2024-01-29"), 1, "S1", 10),
+                   (day("2024-01-29"), 1, "S2", 0), (day("2024-01-29"), 2, "S1", 12),
+                   (day("2024-01-30"), 1, "S1", 10), (day("2024-01-30"), 1, "S2", 0),
+                   (day("2024-01-30"), 2, "S1", 12)]
+    assert inv.stock_snapshot_history(t["stock_logs"], "2024-01-28").count() == 1
+
+
+def test_approximate_hourly_orders_within_five_percent(spark, sf001):
+    from retailflow.plans import sales as jobs
+    exact = {r.order_hour: r.total_orders for r in jobs.hourly_revenue(spark, sf001).collect()}
+    approx = {r.order_hour: r.total_orders
+              for r in jobs.hourly_revenue_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
