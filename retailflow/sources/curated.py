@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.operators import curation as cur
 from retailflow.operators.quality import violating_rows
@@ -15,27 +18,47 @@ CURATED = ("skus", "discounts", "items", "orders", "inventory", "stores")
 
 
 def write_curated(spark: SparkSession, sources: dict[str, DataFrame], base_path: str,
-                  keep_undiscounted: bool = False) -> DataFrame:
+                  keep_undiscounted: bool = False, parallel_writes: int = 4) -> DataFrame:
     """The whole curation run: replace the six curated datasets under ``base_path``.
 
-    ``items`` is written before ``orders`` and the order totals are computed from
-    the written copy, so the order-line lineage (scan, clean, two joins) runs once.
-    Returns ``table_name, row_count`` read back from the written datasets.
+    Datasets that do not depend on each other are written as concurrent Spark
+    jobs (up to ``parallel_writes`` at a time), so small dimension writes do not
+    wait behind the large ones.  ``items`` is written before ``orders`` and the
+    order totals are computed from the written copy, so the order-line lineage
+    (scan, clean, two joins) runs once.  Returns ``table_name, row_count`` read
+    back from the written datasets.
     """
     base = base_path.rstrip("/")
     paths = {n: f"{base}/{n}" for n in CURATED}
     skus = cur.clean_skus(sources["menu_skus"])
     discounts = cur.clean_discounts(sources["promo_codes"])
     items = cur.curated_items(sources["order_lines"], skus, discounts, keep_undiscounted)
-    cur.published(skus).write.mode("overwrite").parquet(paths["skus"])
-    cur.published(discounts).write.mode("overwrite").parquet(paths["discounts"])
-    cur.published(items).write.mode("overwrite").parquet(paths["items"])
-    totals = cur.order_totals(spark.read.parquet(paths["items"]))
-    orders = cur.attach_order_totals(cur.clean_orders(sources["order_headers"]), totals)
-    cur.published(orders).write.mode("overwrite").parquet(paths["orders"])
     inventory = cur.value_inventory(cur.clean_inventory(sources["stock_logs"]), skus)
-    cur.published(inventory).write.mode("overwrite").parquet(paths["inventory"])
-    sources["store_managers"].write.mode("overwrite").parquet(paths["stores"])
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(paths[name])
+
+    def write_orders() -> None:
+        write("items", cur.published(items))
+        # Line values carry exactly two decimals, so the written doubles convert
+        # back to the same decimals and the order totals stay exact sums.
+        written = spark.read.parquet(paths["items"]).select(
+            "order_id",
+            F.col("item_total").cast(T.DecimalType(21, 2)).alias("item_total"),
+            F.col("line_discount_amount").cast(T.DecimalType(5, 2))
+            .alias("line_discount_amount"))
+        totals = cur.order_totals(written)
+        orders = cur.attach_order_totals(cur.clean_orders(sources["order_headers"]), totals)
+        write("orders", cur.published(orders))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        pending = [pool.submit(write_orders),
+                   pool.submit(write, "inventory", cur.published(inventory)),
+                   pool.submit(write, "skus", cur.published(skus)),
+                   pool.submit(write, "discounts", cur.published(discounts)),
+                   pool.submit(write, "stores", sources["store_managers"])]
+        for done in pending:
+            done.result()
     return curated_counts(spark, base)
 
 
