@@ -1,9 +1,16 @@
-"""Streamed order headers: merged into an orders table, and live daily revenue."""
+"""Streamed order headers: merged into an orders table, and live daily revenue.
+
+Copies of an order are identical rows, so they share ``order_time`` and with it
+the order date.  The merged orders table is therefore partitioned by order date,
+and a batch looks for ids it already holds only in the dates the batch touches:
+the work per batch follows the batch, not the size of the table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.schemas import SCHEMAS
@@ -11,6 +18,35 @@ from retailflow.streaming import versions
 from retailflow.streaming.sources import read_stream, run_to_end, start
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["order_headers"].fields]
+DAY = "order_date"
+# Revenue is kept exact in the daily snapshots and turned into double on output.
+REVENUE = T.DecimalType(38, 2)
+
+
+def insert_new_orders(spark: SparkSession, batch: DataFrame, target: str,
+                      batch_id: int) -> DataFrame:
+    """Append the batch's orders whose id ``target`` does not hold yet.
+
+    Returns the rows this batch appended.  ``target`` is laid out as
+    ``order_date=<day>/batch_id=<n>``: the batch's distinct order dates (a
+    handful of calendar days) name the only folders that are listed and read,
+    earlier batches are taken by a batch filter, and a replayed batch rewrites
+    exactly its own folders.
+    """
+    fresh = batch.dropDuplicates(["order_id"]).withColumn(DAY, F.to_date("order_time"))
+    days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
+    held = versions.read_keyed(spark, target, DAY, days)
+    if held is not None:
+        earlier = held.filter(F.col(versions.BATCH) < batch_id).select("order_id")
+        fresh = fresh.join(earlier, "order_id", "left_anti")
+    # Rebalance by day: few files per day, with a hot day split by adaptive execution.
+    rows = fresh.select(*ORDER_COLUMNS, DAY).hint("rebalance", DAY)
+    versions.write_keyed_batch(rows, target, DAY, batch_id)
+    written = versions.read_keyed(spark, target, DAY, days, str(batch_id))
+    if written is None:
+        return spark.createDataFrame([], SCHEMAS["order_headers"]).withColumn(
+            DAY, F.to_date("order_time"))
+    return written.drop(versions.BATCH)
 
 
 def merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -18,64 +54,63 @@ def merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoi
     """Upsert streamed headers into an orders table keyed by ``order_id``.
 
     Rows of one order are identical, so an upsert reduces to inserting ids not yet
-    held.  Each batch appends only those rows, in its own folder: earlier batches'
-    ids are read as one column with the batch filter pruning partitions, and a
-    replayed batch rewrites its own folder, so restarts add no duplicates.
+    held; a restart or a replayed batch adds no duplicates.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["order_id"])
-        held = versions.appended_before(spark, target, batch_id)
-        if held is not None:
-            fresh = fresh.join(held.select("order_id"), "order_id", "left_anti")
-        versions.write_batch(fresh.select(*ORDER_COLUMNS), target, batch_id)
+        insert_new_orders(spark, batch, target, batch_id)
 
     stream = read_stream(spark, landing, "order_headers", max_files)
     return start(stream.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
-def daily_store_revenue_state(headers: DataFrame) -> DataFrame:
-    """Streaming orders and revenue per store (text as stored) and order date.
-
-    Each order id is counted once (streaming de-duplication keeps the ids seen in
-    checkpointed state; no watermark, because no row may be dropped for lateness),
-    and a late row updates the day it belongs to.
-    """
-    return (headers.dropDuplicates(["order_id"])
-            .groupBy("store_id", F.to_date("order_time").alias("order_date"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
+def read_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The merged orders table."""
+    return spark.read.parquet(target).select(*ORDER_COLUMNS)
 
 
 def daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
                                checkpoint: str, max_files: int = 10,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Keep a table of daily store revenue current as headers arrive.
+    """Keep orders and revenue per store (text as stored) and order date current.
 
-    Update mode emits only the days that changed; each batch replaces those rows
-    in the previous snapshot.
+    Each batch inserts its new orders into an orders table kept under
+    ``<target>/_orders`` (so every order id counts once, however late or often
+    it arrives), totals only those new orders per store and day, and adds the
+    totals into the previous daily snapshot.  No streaming state grows with the
+    number of orders; a late order updates the day it belongs to.
     """
-    keys = ["store_id", "order_date"]
+    keys = ["store_id", DAY]
+    orders_table = f"{target.rstrip('/')}/_orders"
 
-    def step(changed: DataFrame, batch_id: int) -> None:
-        changed = versions.stage_changes(
-            spark, changed.withColumn("revenue", F.col("revenue").cast("double")),
-            target, batch_id)
-        rows = changed.select(*keys, "orders", "revenue")
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = insert_new_orders(spark, batch, orders_table, batch_id)
+        delta = (new.groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.sum("total_amount").cast(REVENUE).alias("revenue")))
         held = versions.snapshot_before(spark, target, batch_id)
         if held is not None:
-            rows = held.join(changed.select(*keys), keys, "left_anti").unionByName(rows)
-        versions.write_batch(rows, target, batch_id)
+            delta = (held.unionByName(delta).groupBy(*keys)
+                     .agg(F.sum("orders").alias("orders"),
+                          F.sum("revenue").cast(REVENUE).alias("revenue")))
+        versions.write_batch(delta, target, batch_id)
+
+    stream = read_stream(spark, landing, "order_headers", max_files)
+    return start(stream.writeStream.foreachBatch(step), checkpoint, trigger)
+
 
-    state = daily_store_revenue_state(read_stream(spark, landing, "order_headers", max_files))
-    return start(state.writeStream.outputMode("update").foreachBatch(step), checkpoint, trigger)
+def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """The current daily snapshot, revenue as double."""
+    return (versions.latest_snapshot(spark, target)
+            .select("store_id", DAY, "orders", F.col("revenue").cast("double").alias("revenue")))
 
 
 def run_merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files: int = 10) -> DataFrame:
     run_to_end(merge_order_batches(spark, landing, target, checkpoint, max_files))
-    return versions.read_appended(spark, target)
+    return read_orders(spark, target)
 
 
 def run_daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
                                    checkpoint: str, max_files: int = 10) -> DataFrame:
     run_to_end(daily_store_revenue_stream(spark, landing, target, checkpoint, max_files))
-    return versions.latest_snapshot(spark, target)
+    return read_daily_revenue(spark, target)

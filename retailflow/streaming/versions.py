@@ -14,18 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.utils import AnalysisException
+
 from retailflow.sources.files import path_exists
 
 BATCH = "batch_id"
+# Folder value Spark uses for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: tuple[str, ...] = ()) -> None:
     """Write (or on replay, rewrite) the folder of one batch."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(path, batch_id))
 
 
 def stage_changes(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -78,3 +86,31 @@ def appended_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an append table."""
     return spark.read.parquet(path).drop(BATCH)
+
+
+def write_keyed_batch(df: DataFrame, path: str, key: str, batch_id: int) -> None:
+    """Write one batch into ``<path>/<key>=<value>/batch_id=<n>`` folders.
+
+    Dynamic partition overwrite replaces only the (value, batch) folders this
+    batch writes, so a replay rewrites exactly its own rows.
+    """
+    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key, BATCH).parquet(path))
+
+
+def read_keyed(spark: SparkSession, path: str, key: str, values: list,
+               batch_glob: str = "*") -> DataFrame | None:
+    """Rows of a keyed batch table under the given key values only.
+
+    Only the named ``<key>=<value>`` folders are listed, never the whole table.
+    Returns None when none of them exists yet.
+    """
+    names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
+    if not names:
+        return None
+    pattern = f"{path.rstrip('/')}/{key}={{{','.join(names)}}}/{BATCH}={batch_glob}"
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return None
