@@ -85,32 +85,41 @@ def consume_alerts(spark: SparkSession, outbox: str, sink: str, checkpoint: str,
 
 
 class ParquetTopic:
-    """A topic kept as an append table that drops repeats by ``alert_id``.
+    """A topic kept as a Parquet table that drops repeats by ``alert_id``.
 
-    Batch ``n`` publishes into its own folder with overwrite, minus the ids that
-    earlier batches already published, so a replayed batch delivers nothing twice.
+    Copies of a message are identical rows, so a repeat always carries the same
+    ``created_at``.  The topic is laid out as ``created_date=<day>/batch_id=<n>``:
+    a batch looks for ids already published only under the days it carries,
+    and a replayed batch rewrites exactly its own folders, so nothing is
+    delivered twice and the work per batch follows the batch, not the topic.
     """
 
+    KEY = "created_date"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        fresh = messages.dropDuplicates(["alert_id"])
-        seen = versions.appended_before(self.spark, self.path, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("alert_id"), "alert_id", "left_anti")
-        versions.write_batch(fresh, self.path, batch_id)
+        fresh = (messages.dropDuplicates(["alert_id"])
+                 .withColumn(self.KEY, F.to_date("created_at")))
+        days = [r[self.KEY] for r in fresh.select(self.KEY).distinct().collect()]
+        held = versions.read_keyed(self.spark, self.path, self.KEY, days)
+        if held is not None:
+            earlier = held.filter(F.col(versions.BATCH) < batch_id).select("alert_id")
+            fresh = fresh.join(earlier, "alert_id", "left_anti")
+        versions.write_keyed_batch(fresh.select("alert_id", "subject", "body", self.KEY),
+                                   self.path, self.KEY, batch_id)
 
     def read(self) -> DataFrame:
-        return versions.read_appended(self.spark, self.path)
+        return self.spark.read.parquet(self.path).select("alert_id", "subject", "body")
 
 
 def relay_batch(publish: Callable[[DataFrame, int], None], dead_letters: str,
                 subject: str = RELAY_SUBJECT) -> Callable[[DataFrame, int], None]:
     """The per-batch relay step for ``foreachBatch``.
 
-    Bad messages go to the dead-letter table and valid ones are published with
-    ``subject`` and their original body.  The batch is acknowledged (its offsets
+    Bad messages go to the dead-letter table and valid ones are published as
+    ``alert_id, created_at, subject, body`` with their original body text.  The batch is acknowledged (its offsets
     committed to the checkpoint) only after this returns, so a publishing error
     fails the batch and it is replayed on restart: delivery is at least once, and
     the sink drops repeats by ``alert_id``.
@@ -120,7 +129,8 @@ def relay_batch(publish: Callable[[DataFrame, int], None], dead_letters: str,
         try:
             valid, dead = split_alerts(judged)
             versions.write_batch(dead, dead_letters, batch_id)
-            publish(valid.select("alert_id", F.lit(subject).alias("subject"), "body"), batch_id)
+            publish(valid.select("alert_id", "created_at", F.lit(subject).alias("subject"),
+                                 "body"), batch_id)
         finally:
             judged.unpersist()
     return step
