@@ -53,6 +53,7 @@ def test_split_keeps_every_row_once(spark):
 
 
 def test_build_alerts_round_trip(spark):
+    # made-up contacts
     rows = spark.createDataFrame([(1, "a@example.com"), (22, None)], "store_id int, email string")
     bodies = [r.body for r in al.build_alerts(rows, "Low stock alert").collect()]
     assert [json.loads(b) for b in bodies] == [
@@ -69,6 +70,7 @@ def test_empty_input_gives_no_message(spark):
 
 
 def test_enqueue_is_idempotent_per_run_time(spark, scratch):
+    # made-up contacts
     rows = spark.createDataFrame([(1, "a@example.com"), (2, None)], "store_id int, email string")
     outbox = f"{scratch}/outbox"
     run = dt.datetime(2024, 1, 30, 9, 0)
@@ -84,6 +86,7 @@ def test_enqueue_is_idempotent_per_run_time(spark, scratch):
 
 
 def test_first_contact_orders_nulls_last(spark):
+    # made-up contacts
     contacts = spark.createDataFrame([(3, "c@x"), (2, None), (2, "b@x")],
                                      "store_id int, email string")
     assert tuple(al.first_contact(contacts).first()) == (2, "b@x")

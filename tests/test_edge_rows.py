@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from retailflow.operators import curation as cur
@@ -202,3 +204,30 @@ def test_approximate_hourly_orders_within_five_percent(spark, sf001):
               for r in jobs.hourly_revenue_approx(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_discount_percentage_rounds_exactly_half_away_from_zero(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+    from decimal import Decimal as D
+
+    from retailflow.schemas import SCHEMAS
+
+    rng = random.Random(7)
+    lines, expected = [], {}
+    for n in range(400):
+        order = f"O{n}"
+        rows = [(rng.choice([-1, 1, 2, 3, 40]), D(rng.randint(1, 3000)) / 100,
+                 D(rng.randint(0, 1500)) / 100) for _ in range(rng.randint(1, 4))]
+        total = sum(q * p for q, p, _ in rows)
+        discount = sum(d for _, _, d in rows)
+        if total != 0:
+            pct = (discount * 100 / total).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+            if pct > 30:
+                expected[order] = float(pct)
+        for i, (q, p, d) in enumerate(rows):
+            lines.append((n * 10 + i, order, "S1", q, p, "D5", d, None))
+    items = spark.createDataFrame(lines, SCHEMAS["order_lines"]).withColumn(
+        "item_total", F.col("quantity") * F.col("unit_price"))
+    got = {r.order_id: r.discount_pct for r in sales.high_discount_orders(items).collect()}
+    assert got == expected

@@ -54,6 +54,7 @@ def test_propagate_deletes_cascades_nulls_and_refuses(t):
 
 def test_quarantine_reasons(spark, t):
     lines = t["order_lines"].unionByName(t["order_lines"].filter("id = 1"))
+    # made-up faulty lines: unknown order, missing SKU, unknown code
     extra = spark.createDataFrame(
         [(8, "O9", "S1", 1, D("1.00"), None, D("0.00"), None),
          (9, "O1", None, 1, D("1.00"), None, D("0.00"), None),

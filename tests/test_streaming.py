@@ -63,6 +63,7 @@ def test_replayed_batch_is_harmless(spark, scratch):
 
 
 def test_low_stock_alerts_stream_equals_batch(spark, scratch):
+    # made-up menu, contacts and readings
     menu = spark.createDataFrame([("A", "Pie", "mains", D("1.00"), T0),
                                   ("B", "Soda", "drinks", D("1.00"), T0)], SCHEMAS["menu_skus"])
     contacts = spark.createDataFrame([(1, "one@x"), (1, "uno@x")], SCHEMAS["store_managers"])
