@@ -257,3 +257,25 @@ def revenue_target_alerts(order_headers: DataFrame, store_targets: DataFrame,
             .select("store_id", as_double("revenue").alias("revenue"),
                     as_double("daily_target").alias("daily_target"),
                     as_double(F.col("daily_target") - F.col("revenue")).alias("shortfall")))
+
+
+def daily_target_attainment(order_headers: DataFrame, store_targets: DataFrame) -> DataFrame:
+    """Per store with a target and each day it sold: revenue against the daily target.
+
+    Revenue counts identical repeated header rows once and reads the header's
+    store text as an integer.  ``attainment`` is revenue / target (NULL for a zero
+    target); ``met`` tells whether the target was reached.
+    """
+    daily = (distinct_orders(order_headers)
+             .groupBy(store_number("store_id").alias("store_id"),
+                      F.to_date("order_time").alias("order_date"))
+             .agg(F.sum("total_amount").alias("revenue")))
+    targets = (store_targets.filter(F.col("daily_target").isNotNull())
+               .select("store_id", "daily_target"))
+    revenue = F.coalesce(F.col("revenue"), F.lit(0))
+    return (daily.join(targets, "store_id", "inner")
+            .select("store_id", "order_date", as_double(revenue).alias("revenue"),
+                    as_double("daily_target").alias("daily_target"),
+                    F.try_divide(revenue, F.col("daily_target")).cast("double")
+                    .alias("attainment"),
+                    (revenue >= F.col("daily_target")).alias("met")))

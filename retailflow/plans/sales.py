@@ -132,3 +132,9 @@ def revenue_target_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores short of their daily revenue target on the reporting date."""
     return sales.revenue_target_alerts(read_table(spark, source_dir, "order_headers"),
                                        read_table(spark, source_dir, "store_targets"), AS_OF)
+
+
+def daily_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and trading day, revenue against the store's daily target."""
+    return sales.daily_target_attainment(read_table(spark, source_dir, "order_headers"),
+                                         read_table(spark, source_dir, "store_targets"))
