@@ -263,8 +263,8 @@ def daily_target_attainment(order_headers: DataFrame, store_targets: DataFrame)
     """Per store with a target and each day it sold: revenue against the daily target.
 
     Revenue counts identical repeated header rows once and reads the header's
-    store text as an integer.  ``attainment`` is revenue / target (NULL for a zero
-    target); ``met`` tells whether the target was reached.
+    store text as an integer.  ``attainment`` is revenue / target as a double
+    (NULL for a zero target); ``met`` compares the exact amounts.
     """
     daily = (distinct_orders(order_headers)
              .groupBy(store_number("store_id").alias("store_id"),
@@ -276,6 +276,6 @@ def daily_target_attainment(order_headers: DataFrame, store_targets: DataFrame)
     return (daily.join(targets, "store_id", "inner")
             .select("store_id", "order_date", as_double(revenue).alias("revenue"),
                     as_double("daily_target").alias("daily_target"),
-                    F.try_divide(revenue, F.col("daily_target")).cast("double")
+                    F.try_divide(revenue.cast("double"), F.col("daily_target").cast("double"))
                     .alias("attainment"),
                     (revenue >= F.col("daily_target")).alias("met")))

@@ -8,7 +8,8 @@ WITH daily AS (
 SELECT d.store_id, d.order_date, CAST(coalesce(d.revenue, 0) AS DOUBLE) AS revenue,
        CAST(t.daily_target AS DOUBLE) AS daily_target,
        CASE WHEN t.daily_target = 0 THEN NULL
-            ELSE CAST(coalesce(d.revenue, 0) / t.daily_target AS DOUBLE) END AS attainment,
+            ELSE CAST(coalesce(d.revenue, 0) AS DOUBLE) / CAST(t.daily_target AS DOUBLE) END
+           AS attainment,
        coalesce(d.revenue, 0) >= t.daily_target AS met
 FROM daily d JOIN store_targets t ON d.store_id = t.store_id
 WHERE t.daily_target IS NOT NULL

@@ -55,11 +55,36 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     return f"only in Spark: {only_a}\nonly in SQL: {only_b}"
 
 
+def _is_number(v) -> bool:
+    return isinstance(v, (float, decimal.Decimal)) and not (isinstance(v, float) and math.isnan(v))
+
+
+def close_rows(spark_rows, duck_rows) -> bool:
+    """Multiset equality where numbers may differ by float rounding (1e-9 relative).
+
+    Rows are grouped by their non-numeric values and matched in numeric order
+    within each group.
+    """
+    def split(rows):
+        groups = {}
+        for r in rows:
+            key = tuple("#" if _is_number(v) else _norm(v) for v in r)
+            groups.setdefault(key, []).append(
+                tuple(float(v) for v in r if _is_number(v)))
+        return {k: sorted(v) for k, v in groups.items()}
+
+    a, b = split(spark_rows), split(duck_rows)
+    if a.keys() != b.keys() or any(len(a[k]) != len(b[k]) for k in a):
+        return False
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+               for k in a for ra, rb in zip(a[k], b[k]) for x, y in zip(ra, rb))
+
+
 def same_rows(df, source_dir: str, sql: str) -> tuple[bool, str]:
-    """Multiset equality of a DataFrame and a statement, doubles to 6 places."""
+    """Multiset equality of a DataFrame and a statement, numbers to float precision."""
     cols, duck = duckdb_rows(source_dir, sql)
     got = [tuple(r) for r in df.collect()]
     if list(df.columns) != cols:
         return False, f"columns differ: {df.columns} vs {cols}"
-    ok = normalised(got) == normalised(duck)
+    ok = normalised(got) == normalised(duck) or close_rows(got, duck)
     return ok, "" if ok else diff(got, duck) + f"\ncounts {len(got)} vs {len(duck)}"
