@@ -239,26 +239,27 @@ def quarantine_invalid_rows(order_lines: DataFrame, order_headers: DataFrame,
 
 @dataclass
 class AppendOutcome:
-    """The table after an all-or-nothing append, and whether the append happened."""
+    """The table after an all-or-nothing append, whether the append happened, and
+    the clashing keys (``table_name, key_value, row_count``; empty when appended)."""
 
     table: DataFrame
     appended: bool
-    clashes: list[str | None] = field(default_factory=list)
+    clashes: DataFrame
 
 
 def append_discount_codes(promo_codes: DataFrame, new_codes: DataFrame) -> AppendOutcome:
     """Add codes all or nothing: refused when the result would hold a NULL code or
     the same code twice (exact text).
 
-    The decision needs one small action: the list of clashing keys.
+    The decision is one existence check (``limit(1)``) on the clashing keys; the
+    keys themselves stay a lazy DataFrame for reporting.
     """
     cols = ["discount_code", "discount_amount"]
     combined = promo_codes.select(*cols).unionByName(new_codes.select(*cols))
-    clashes = [r.key_value for r in
-               duplicate_keys(combined, "promo_codes", "discount_code").collect()]
-    if clashes:
+    clashes = duplicate_keys(combined, "promo_codes", "discount_code")
+    if clashes.limit(1).count() > 0:
         return AppendOutcome(promo_codes.select(*cols), False, clashes)
-    return AppendOutcome(combined, True, [])
+    return AppendOutcome(combined, True, clashes)
 
 
 # Promotion codes seeded by the operational database, worth 10 to 35 off a line.

@@ -72,10 +72,11 @@ def test_append_discount_codes_all_or_nothing(spark, t):
     ok = q.append_discount_codes(clean, q.seeded_codes(spark))
     assert ok.appended and ok.table.count() == 8
     refused = q.append_discount_codes(t["promo_codes"], q.seeded_codes(spark))
-    assert not refused.appended and refused.clashes == [None]
+    assert not refused.appended
+    assert [r.key_value for r in refused.clashes.collect()] == [None]
     assert refused.table.count() == 3
     clash = spark.createDataFrame([("D5", D("1.00"))], "discount_code string, discount_amount decimal(5,2)")
-    assert q.append_discount_codes(clean, clash).clashes == ["D5"]
+    assert [r.key_value for r in q.append_discount_codes(clean, clash).clashes.collect()] == ["D5"]
 
 
 def test_apply_defaults_fills_only_absent_columns(spark, t):
