@@ -37,7 +37,16 @@ def day_start(day: dt.date | str, offset_days: int = 0) -> Column:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     start = dt.datetime.combine(day + dt.timedelta(days=offset_days), dt.time())
-    return F.lit(start).cast("timestamp_ntz")
+    return timestamp_ntz(start)
+
+
+def timestamp_ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session zone
+    shifts it (a naive ``datetime`` literal would be read in the local zone).
+    """
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
 def store_number(c: str | Column) -> Column:

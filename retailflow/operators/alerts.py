@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.functions.columns import timestamp_ntz
 from retailflow.schemas import SCHEMAS
 from retailflow.sources.files import path_exists
 
@@ -51,7 +52,7 @@ def with_alert_ids(messages: DataFrame, run_time: dt.datetime) -> DataFrame:
     return messages.select(
         F.substring(F.sha2(F.concat(F.lit(stamp + "|"), F.col("body")), 256), 1, 32)
         .alias("alert_id"),
-        F.lit(run_time).cast("timestamp_ntz").alias("created_at"),
+        timestamp_ntz(run_time).alias("created_at"),
         "body")
 
 
@@ -70,7 +71,7 @@ def enqueue_alerts(spark: SparkSession, messages: DataFrame, outbox: str,
     Returns the run's messages as stored in the outbox.
     """
     ensure_outbox(spark, outbox)
-    stamp = F.lit(run_time).cast("timestamp_ntz")
+    stamp = timestamp_ntz(run_time)
     rows = with_alert_ids(messages, run_time)
     already = (spark.read.schema(SCHEMAS["alert_outbox"]).parquet(outbox)
                .filter(F.col("created_at") == stamp).select("alert_id").distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.functions.columns import day_start
+from retailflow.functions.columns import day_start, timestamp_ntz
 from retailflow.schemas import (
     FOREIGN_KEYS,
     LENGTH_LIMITS,
@@ -293,7 +293,7 @@ def apply_defaults(df: DataFrame, table: str, load_time: dt.datetime,
         if f.name in df.columns:
             continue
         if f.name == "created_at":
-            value = F.lit(load_time).cast("timestamp_ntz")
+            value = timestamp_ntz(load_time)
         elif f.name == "id":
             value = F.monotonically_increasing_id() + F.lit(first_id)
         elif f.name == "discount_amount" and table == "order_lines":

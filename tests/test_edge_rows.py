@@ -231,3 +231,18 @@ def test_discount_percentage_rounds_exactly_half_away_from_zero(spark):
         "item_total", F.col("quantity") * F.col("unit_price"))
     got = {r.order_id: r.discount_pct for r in sales.high_discount_orders(items).collect()}
     assert got == expected
+
+
+def test_time_windows_ignore_the_session_time_zone(spark, t):
+    from retailflow.functions.columns import day_start
+
+    orders = cur.clean_orders(t["order_headers"])
+    before = sales.hourly_revenue(orders, AS_OF).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        literal = spark.range(1).select(day_start(AS_OF, -7).alias("t")).first().t
+        assert literal == dt.datetime(2024, 1, 23)
+        assert sales.hourly_revenue(orders, AS_OF).collect() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
