@@ -8,6 +8,7 @@ from retailflow.functions.columns import (
     reading_struct,
     stock_status,
     store_number,
+    timestamp_ntz,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "reading_struct",
     "stock_status",
     "store_number",
+    "timestamp_ntz",
 ]
