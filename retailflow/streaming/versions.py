@@ -11,6 +11,8 @@ rewrites exactly that folder.  Two layouts use this:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def stage_changes(spark: SparkSession, df: DataFrame, path: str, batch_id: int)
     return spark.read.parquet(staged)
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids that have a folder in a batch table, from the file listing.
+
+    Every batch writes at least a schema-only file, so an empty snapshot still
+    counts; no Spark job runs.
+    """
+    if not path_exists(spark, path):
+        return []
+    found = {re.search(rf"/{BATCH}=(\d+)/", f) for f in spark.read.parquet(path).inputFiles()}
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The snapshot written by the batch before ``batch_id``, if any.
 
@@ -57,20 +71,15 @@ def snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     """
     if batch_id > 0 and path_exists(spark, batch_path(path, batch_id - 1)):
         return spark.read.parquet(batch_path(path, batch_id - 1))
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
-    last = versions.agg(F.max(BATCH)).first()[0]
-    if last is None:
+    earlier = [b for b in batch_ids(spark, path) if b < batch_id]
+    if not earlier:
         return None
-    return spark.read.parquet(batch_path(path, last))
+    return spark.read.parquet(batch_path(path, earlier[-1]))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot of a snapshot table."""
-    versions = spark.read.parquet(path)
-    last = versions.agg(F.max(BATCH)).first()[0]
-    return spark.read.parquet(batch_path(path, last))
+    return spark.read.parquet(batch_path(path, batch_ids(spark, path)[-1]))
 
 
 def appended_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -161,3 +161,21 @@ def test_consume_alerts_reads_every_copy_once(spark, scratch):
     run_to_end(outbox.consume_alerts(spark, landing, f"{scratch}/sink", f"{scratch}/ck",
                                      max_files=2))
     assert spark.read.parquet(f"{scratch}/sink").count() == 6
+
+
+def test_low_stock_alerts_stream_resumes_state_after_restart(spark, scratch):
+    # made-up menu, contact and readings
+    menu = spark.createDataFrame([("A", "Pie", "mains", D("1.00"), T0)], SCHEMAS["menu_skus"])
+    contacts = spark.createDataFrame([(1, "one@x")], SCHEMAS["store_managers"])
+    landing, target, ck = f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck"
+    land(spark, landing, "stock_logs", [reading(1, "2024-01-05 10:00", 1, "A", 50)])
+    got = stock.run_low_stock_alerts_stream(spark, landing, target, ck, menu, contacts, 1)
+    assert got.count() == 0
+    # after the restart an older low reading arrives: the held newer reading wins
+    land(spark, landing, "stock_logs", [reading(2, "2024-01-04 10:00", 1, "A", 1)])
+    got = stock.run_low_stock_alerts_stream(spark, landing, target, ck, menu, contacts, 1)
+    assert got.count() == 0
+    land(spark, landing, "stock_logs", [reading(3, "2024-01-06 10:00", 1, "A", 2)])
+    got = stock.run_low_stock_alerts_stream(spark, landing, target, ck, menu, contacts, 1)
+    assert [(r.current_stock, r.stock_status, r.email) for r in got.collect()] == [
+        (2, "CRITICAL", "one@x")]
