@@ -81,10 +81,10 @@ def enqueue_alerts(spark: SparkSession, messages: DataFrame, outbox: str,
             .filter(F.col("created_at") == stamp))
 
 
-def first_contact(store_managers: DataFrame) -> DataFrame:
-    """The contact with the smallest store id (ties: smallest email, NULL last)."""
+def store_contacts(store_managers: DataFrame, limit: int = 1) -> DataFrame:
+    """The ``limit`` contacts with the smallest store ids (ties: smallest email, NULL last)."""
     return (store_managers.orderBy(F.col("store_id").asc(), F.col("email").asc_nulls_last())
-            .limit(1))
+            .limit(limit))
 
 
 def with_contacts(rows: DataFrame, store_managers: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def build_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_contact_alert(spark: SparkSession, source_dir: str,
                         outbox: str | None = None) -> DataFrame:
     """Queue a test message for the first store contact."""
-    contact = al.first_contact(read_table(spark, source_dir, "store_managers"))
+    contact = al.store_contacts(read_table(spark, source_dir, "store_managers"))
     outbox = outbox or f"{run_folder(spark, 'store_contact_alert')}/outbox"
     return dispatch(spark, contact, F.lit(al.TEST_NOTE), outbox, _run_time())
 

@@ -85,8 +85,8 @@ def test_enqueue_is_idempotent_per_run_time(spark, scratch):
     assert all(len(r.alert_id) == 32 for r in stored.collect())
 
 
-def test_first_contact_orders_nulls_last(spark):
+def test_store_contacts_order_nulls_last(spark):
     # made-up contacts
     contacts = spark.createDataFrame([(3, "c@x"), (2, None), (2, "b@x")],
                                      "store_id int, email string")
-    assert tuple(al.first_contact(contacts).first()) == (2, "b@x")
+    assert tuple(al.store_contacts(contacts).first()) == (2, "b@x")
