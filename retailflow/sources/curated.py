@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from retailflow.operators import curation as cur
-from retailflow.operators.quality import violating_rows
+from retailflow.operators.quality import apply_defaults, violating_rows
 from retailflow.schemas import SCHEMAS, SOURCE_TABLES
-from retailflow.sources.files import path_exists
+from retailflow.sources.files import path_exists, read_csv_table
 from retailflow.sources.tables import table_path
 
 CURATED = ("skus", "discounts", "items", "orders", "inventory", "stores")
@@ -74,30 +76,52 @@ def curated_counts(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
-                names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
+                names: tuple[str, ...] = SOURCE_TABLES, fmt: str = "parquet",
+                load_time: dt.datetime | None = None) -> DataFrame:
     """Load the extracts, parents first, each all or nothing.
 
-    Each extract is read with its declared schema and validated (required
-    columns, length limits, repeated keys, references to parents that loaded);
-    only a table with no violating row is written.  A rejected or missing table
-    does not stop the others.  Returns ``table_name, status, row_count``.
+    Each extract is read with its declared schema (``fmt="parquet"``:
+    ``<table>.parquet``; ``fmt="csv"``: a headed ``<table>.csv`` bound by column
+    name, with absent columns filled with the table's defaults: load time, no
+    discount, a unique row id).  It is then validated (required columns, length
+    limits, repeated keys, references to parents that loaded); only a table with
+    no violating row is written.  A rejected or missing table does not stop the
+    others.  Returns ``table_name, status, row_count``.
     """
+    load_time = load_time or dt.datetime.now().replace(tzinfo=None)
     loaded: dict[str, DataFrame] = {}
     report = []
     for name in names:
-        path = table_path(source_dir, name)
-        if not path_exists(spark, path):
+        df = _read_extract(spark, source_dir, name, fmt, load_time)
+        if df is None:
             report.append((name, "rejected", None))
             continue
-        df = spark.read.schema(SCHEMAS[name]).parquet(path)
         parents = {p: loaded.get(p, spark.createDataFrame([], SCHEMAS[p]))
                    for p in SOURCE_TABLES if p != name}
-        rows = df.count()
-        if violating_rows(df, name, parents).limit(1).count() == 0:
-            out = f"{target_dir.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(out)
+        out = f"{target_dir.rstrip('/')}/{name}"
+        # Ids filled in from defaults must be written once: validate the stored copy.
+        staged = df.checkpoint() if fmt == "csv" else df
+        rows = staged.count()
+        if violating_rows(staged, name, parents).limit(1).count() == 0:
+            staged.write.mode("overwrite").parquet(out)
             loaded[name] = spark.read.parquet(out)
             report.append((name, "loaded", rows))
         else:
             report.append((name, "rejected", rows))
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
+
+
+def _read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str,
+                  load_time: dt.datetime) -> DataFrame | None:
+    base = source_dir.rstrip("/")
+    if fmt == "parquet":
+        path = table_path(source_dir, name)
+        return spark.read.schema(SCHEMAS[name]).parquet(path) if path_exists(spark, path) else None
+    if fmt == "csv":
+        try:
+            raw = read_csv_table(spark, f"{base}/{name}.csv", name)
+            raw.schema
+        except AnalysisException:
+            return None
+        return apply_defaults(raw, name, load_time)
+    raise ValueError(f"unknown extract format {fmt!r}")

@@ -117,3 +117,24 @@ def test_quarantine_generates_many_copies_exactly(spark, t):
     assert len(judged) == 10
     assert sorted(r.reason or "" for r in judged) == [""] + ["repeated_row"] * 9
     assert {r.quantity for r in judged} == {1}
+
+
+def test_load_tables_from_csv_extracts_fills_defaults(spark, t, scratch):
+    from retailflow.sources.files import write_csv
+
+    src = f"{scratch}/csv"
+    write_csv(t["menu_skus"].filter("sku_id <> ''").drop("created_at"), f"{src}/menu_skus.csv")
+    write_csv(t["promo_codes"].filter("discount_code is not null").drop("created_at"),
+              f"{src}/promo_codes.csv")
+    write_csv(t["order_headers"].drop("created_at"), f"{src}/order_headers.csv")
+    lines = t["order_lines"].filter("sku_id <> 'S9' and (discount_code is null or discount_code = 'D5')")
+    write_csv(lines.drop("id", "created_at"), f"{src}/order_lines.csv")
+    load = dt.datetime(2024, 2, 1)
+    report = {r.table_name: (r.status, r.row_count)
+              for r in load_tables(spark, src, f"{scratch}/out", fmt="csv", load_time=load).collect()}
+    assert report["menu_skus"] == ("loaded", 2)
+    assert report["order_lines"] == ("loaded", lines.count())
+    assert report["stock_logs"] == ("rejected", None)
+    stored = spark.read.parquet(f"{scratch}/out/order_lines").collect()
+    assert len({r.id for r in stored}) == len(stored)
+    assert {r.created_at for r in stored} == {load}
