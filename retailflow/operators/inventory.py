@@ -193,3 +193,33 @@ def stock_snapshot_history(stock_logs: DataFrame, end_date: dt.date | str) -> Da
                     "store_id", "sku_id",
                     F.col("_r.current_stock").alias("current_stock"),
                     F.col("_r.restock_threshold").alias("restock_threshold")))
+
+
+def stock_cover_days(order_headers: DataFrame, order_lines: DataFrame, stock_logs: DataFrame,
+                     as_of: dt.date | str, days: int = 7) -> DataFrame:
+    """Days of stock cover per store and SKU: newest stock over recent daily sales.
+
+    ``avg_daily_units`` is the units sold over the ``days`` calendar days before
+    ``as_of`` (identical repeated rows once, header store read as an integer),
+    divided by ``days``; pairs that sold nothing then are not listed.
+    ``cover_days`` is ``current_stock / avg_daily_units``, NULL when the average
+    is not positive or the stock is unknown.
+    """
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    headers = (order_headers
+               .filter((F.col("order_time") >= day_start(as_of, -days))
+                       & (F.col("order_time") < day_start(as_of)))
+               .transform(distinct_orders)
+               .select("order_id", store_number("store_id").alias("store_id")))
+    units = (order_lines.select("id", "order_id", "sku_id", "quantity")
+             .join(headers, "order_id", "inner")
+             .transform(distinct_lines)
+             .groupBy("store_id", "sku_id")
+             .agg((F.sum("quantity") / F.lit(float(days))).alias("avg_daily_units")))
+    stock = newest_readings(stock_logs).select("store_id", "sku_id", "current_stock")
+    cover = F.when(F.col("avg_daily_units") > 0,
+                   F.col("current_stock") / F.col("avg_daily_units"))
+    return (stock.join(units, ["store_id", "sku_id"], "inner")
+            .select("store_id", "sku_id", "current_stock", "avg_daily_units",
+                    cover.alias("cover_days")))

@@ -50,3 +50,10 @@ def latest_stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFra
 def stock_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-of-day stock per store and SKU, carried forward up to the reporting date."""
     return inv.stock_snapshot_history(read_table(spark, source_dir, "stock_logs"), AS_OF)
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stock cover per store and SKU at the reporting date (last seven days' sales)."""
+    return inv.stock_cover_days(read_table(spark, source_dir, "order_headers"),
+                                read_table(spark, source_dir, "order_lines"),
+                                read_table(spark, source_dir, "stock_logs"), AS_OF)

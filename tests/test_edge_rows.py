@@ -246,3 +246,9 @@ def test_time_windows_ignore_the_session_time_zone(spark, t):
         assert sales.hourly_revenue(orders, AS_OF).collect() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stock_cover_days(t):
+    got = rows(inv.stock_cover_days(t["order_headers"], t["order_lines"], t["stock_logs"], AS_OF),
+               "store_id", "sku_id", "current_stock", "avg_daily_units", "cover_days")
+    assert got == [(1, "S1", 10, 4 / 7, 10 / (4 / 7)), (1, "S2", 0, 3 / 7, 0.0)]
