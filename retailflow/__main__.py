@@ -3,7 +3,7 @@
     spark-submit --py-files retailflow.zip -m retailflow JOB SOURCE_DIR OUTPUT [--format parquet]
 
 or, with the package importable, ``python -m retailflow JOB SOURCE_DIR OUTPUT``.
-``python -m retailflow --list`` prints the job names.
+``python -m retailflow --list`` prints the job names.  OUTPUT must not exist yet.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give JOB SOURCE_DIR OUTPUT; JOB is one of: {', '.join(available)}")
     spark = SparkSession.builder.appName(f"retailflow {args.job}").getOrCreate()
     result = available[args.job](spark, args.source_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output)

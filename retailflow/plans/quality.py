@@ -63,9 +63,9 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                        t["promo_codes"]).checkpoint()
     out = run_folder(spark, "quarantine_invalid_rows")
     judged.filter(F.col("reason").isNull()).drop("reason") \
-        .write.mode("overwrite").parquet(f"{out}/clean")
+        .write.mode("errorifexists").parquet(f"{out}/clean")
     judged.filter(F.col("reason").isNotNull()) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
     clean = spark.read.parquet(f"{out}/clean").select("id", F.lit(None).cast("string")
                                                        .alias("reason"))
     quarantined = spark.read.parquet(f"{out}/quarantine").select("id", "reason")

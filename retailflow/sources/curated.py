@@ -85,8 +85,9 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     name, with absent columns filled with the table's defaults: load time, no
     discount, a unique row id).  It is then validated (required columns, length
     limits, repeated keys, references to parents that loaded); only a table with
-    no violating row is written.  A rejected or missing table does not stop the
-    others.  Returns ``table_name, status, row_count``.
+    no violating row is written, to a new folder ``<target_dir>/<table>``.  A
+    rejected or missing table does not stop the others.  Returns
+    ``table_name, status, row_count``.
     """
     load_time = load_time or dt.datetime.now().replace(tzinfo=None)
     loaded: dict[str, DataFrame] = {}
@@ -103,7 +104,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
         staged = df.checkpoint() if fmt == "csv" else df
         rows = staged.count()
         if violating_rows(staged, name, parents).limit(1).count() == 0:
-            staged.write.mode("overwrite").parquet(out)
+            staged.write.mode("errorifexists").parquet(out)
             loaded[name] = spark.read.parquet(out)
             report.append((name, "loaded", rows))
         else:

@@ -31,9 +31,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV dataset; NULL and '' both become an empty field.
 
     Surrounding spaces are kept (Spark's CSV writer trims them unless told not
-    to) and timestamps keep their microseconds.
+    to) and timestamps keep their microseconds.  An existing ``path`` is an
+    error: nothing already there is replaced.
     """
-    (df.write.mode("overwrite").option("header", True).option("emptyValue", "")
+    (df.write.mode("errorifexists").option("header", True).option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
@@ -102,7 +103,8 @@ def register_tables(spark: SparkSession, database: str, location: str,
 def export_query(spark: SparkSession, sql: str, out_path: str) -> str:
     """Run ``sql`` over the registered tables and store the result as headed CSV.
 
-    Errors are not swallowed: a bad statement or a failed write raises.
+    Errors are not swallowed: a bad statement, an existing ``out_path`` or a
+    failed write raises.
     """
     result = spark.sql(sql)
     write_csv(result, out_path)

@@ -66,10 +66,13 @@ def split_alerts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_split(judged: DataFrame, valid_path: str, dead_letter_path: str) -> None:
-    """Write valid messages and the dead-letter table from one judged frame."""
+    """Write valid messages and the dead-letter table from one judged frame.
+
+    Both paths must be new: nothing already there is replaced.
+    """
     valid, dead = split_alerts(judged)
-    valid.write.mode("overwrite").parquet(valid_path)
-    dead.write.mode("overwrite").parquet(dead_letter_path)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    dead.write.mode("errorifexists").parquet(dead_letter_path)
 
 
 def read_alerts(spark: SparkSession, outbox: str, max_files: int = 10) -> DataFrame:

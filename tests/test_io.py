@@ -50,3 +50,10 @@ def test_export_query_writes_csv_and_raises_on_error(spark, scratch):
     assert [tuple(r) for r in back] == [("1", "x")]
     with pytest.raises(AnalysisException):
         files.export_query(spark, "select * from no_such_table", f"{scratch}/bad")
+
+
+def test_export_never_replaces_an_existing_path(spark, scratch):
+    out = files.export_query(spark, "select 1 as a", f"{scratch}/once")
+    with pytest.raises(AnalysisException):
+        files.export_query(spark, "select 2 as a", out)
+    assert [r.a for r in spark.read.option("header", True).csv(out).collect()] == ["1"]
