@@ -65,14 +65,21 @@ def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, chec
                             trigger: dict | None = None) -> StreamingQuery:
     """The low-stock alert job over readings as they arrive.
 
-    Per batch, the changed keys are re-judged against the static menu and contacts
-    and their alerts replace the held ones in the alert table (a key that is no
-    longer low drops out).
+    Per batch, the keys the batch touched are re-judged against the static menu
+    and contacts and their alerts replace the held ones in the alert table (a key
+    that is no longer low drops out).  Alerts that differ from the held ones are
+    emitted to ``<target>/_emitted/batch_id=<n>``, the alert history a dispatcher
+    can consume; a late reading that loses to the held one emits nothing.
     """
     def step(changed: DataFrame, batch_id: int) -> None:
         changed = versions.stage_changes(spark, changed, target, batch_id)
         alerts = alerts_for_readings(changed, menu_skus, store_managers, low_factor)
         held = versions.snapshot_before(spark, target, batch_id)
+        fresh = alerts
+        if held is not None:
+            same = [alerts[c].eqNullSafe(held[c]) for c in alerts.columns]
+            fresh = alerts.join(held, same, "left_anti")
+        versions.write_batch(fresh, emitted_path(target), batch_id)
         if held is not None:
             keys = changed.select(*KEY)
             alerts = held.join(keys, list(KEY), "left_anti").unionByName(alerts)
@@ -83,6 +90,16 @@ def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, chec
     return start(writer, checkpoint, trigger)
 
 
+def emitted_path(target: str) -> str:
+    """Folder of the alerts each batch emitted, one ``batch_id=<n>`` folder per batch."""
+    return f"{target.rstrip('/')}/_emitted"
+
+
+def read_emitted(spark: SparkSession, target: str) -> DataFrame:
+    """Every emitted alert with the batch that emitted it."""
+    return spark.read.parquet(emitted_path(target))
+
+
 def run_stock_snapshot_merge(spark: SparkSession, landing: str, target: str,
                              checkpoint: str, max_files: int = 10) -> DataFrame:
     run_to_end(stock_snapshot_merge(spark, landing, target, checkpoint, max_files))

@@ -87,6 +87,11 @@ def test_low_stock_alerts_stream_equals_batch(spark, scratch):
     assert sorted(tuple(r[c] for c in key) for r in got.collect()) == [
         (1, "B", "one@x", 3, "CRITICAL"), (1, "B", "uno@x", 3, "CRITICAL"),
         (2, "A", None, 11, "LOW")]
+    emitted = sorted((r.batch_id, r.store_id, r.sku_id, r.stock_status)
+                     for r in stock.read_emitted(spark, f"{scratch}/alerts").collect())
+    # batch 1 re-touched (2, A) with an older reading: nothing new to emit for it
+    assert emitted == [(0, 1, "A", "CRITICAL"), (0, 1, "A", "CRITICAL"), (0, 2, "A", "LOW"),
+                       (1, 1, "B", "CRITICAL"), (1, 1, "B", "CRITICAL")]
 
 
 def header(order_id, when, amount, store="1"):
