@@ -23,12 +23,28 @@ def read_stream(spark: SparkSession, folder: str, table: str,
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint and trigger (default: process what is there)."""
+          name: str | None = None, spark: SparkSession | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint and trigger (default: process what is there).
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its state
+    in.  A query works on its own copy of the session from the moment it starts,
+    so the setting is applied only around the start and the caller's session is
+    left as it was; a restart from an existing checkpoint keeps the count stored
+    there.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_to_end(query: StreamingQuery) -> None:

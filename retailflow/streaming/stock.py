@@ -62,7 +62,8 @@ def newest_reading_state(readings: DataFrame) -> DataFrame:
 def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             menu_skus: DataFrame, store_managers: DataFrame,
                             low_factor: Decimal | str = Decimal("1.2"), max_files: int = 10,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """The low-stock alert job over readings as they arrive.
 
     Per batch, the keys the batch touched are re-judged against the static menu
@@ -87,7 +88,7 @@ def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, chec
 
     state = newest_reading_state(read_stream(spark, landing, "stock_logs", max_files))
     writer = state.writeStream.outputMode("update").foreachBatch(step)
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger, spark=spark, state_partitions=state_partitions)
 
 
 def emitted_path(target: str) -> str:
@@ -108,7 +109,9 @@ def run_stock_snapshot_merge(spark: SparkSession, landing: str, target: str,
 
 def run_low_stock_alerts_stream(spark: SparkSession, landing: str, target: str,
                                 checkpoint: str, menu_skus: DataFrame,
-                                store_managers: DataFrame, max_files: int = 10) -> DataFrame:
+                                store_managers: DataFrame, max_files: int = 10,
+                                state_partitions: int | None = None) -> DataFrame:
     run_to_end(low_stock_alerts_stream(spark, landing, target, checkpoint, menu_skus,
-                                       store_managers, max_files=max_files))
+                                       store_managers, max_files=max_files,
+                                       state_partitions=state_partitions))
     return versions.latest_snapshot(spark, target)

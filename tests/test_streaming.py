@@ -184,3 +184,15 @@ def test_low_stock_alerts_stream_resumes_state_after_restart(spark, scratch):
     got = stock.run_low_stock_alerts_stream(spark, landing, target, ck, menu, contacts, 1)
     assert [(r.current_stock, r.stock_status, r.email) for r in got.collect()] == [
         (2, "CRITICAL", "one@x")]
+
+
+def test_state_partitions_leave_the_session_unchanged(spark, scratch):
+    # made-up menu, contact and reading
+    menu = spark.createDataFrame([("A", "Pie", "mains", D("1.00"), T0)], SCHEMAS["menu_skus"])
+    contacts = spark.createDataFrame([(1, "one@x")], SCHEMAS["store_managers"])
+    land(spark, f"{scratch}/in", "stock_logs", [reading(1, "2024-01-05 10:00", 1, "A", 1)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = stock.run_low_stock_alerts_stream(spark, f"{scratch}/in", f"{scratch}/a", f"{scratch}/ck",
+                                            menu, contacts, 1, state_partitions=3)
+    assert got.count() == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
