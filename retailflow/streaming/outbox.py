@@ -122,10 +122,11 @@ def relay_batch(publish: Callable[[DataFrame, int], None], dead_letters: str,
     """The per-batch relay step for ``foreachBatch``.
 
     Bad messages go to the dead-letter table and valid ones are published as
-    ``alert_id, created_at, subject, body`` with their original body text.  The batch is acknowledged (its offsets
-    committed to the checkpoint) only after this returns, so a publishing error
-    fails the batch and it is replayed on restart: delivery is at least once, and
-    the sink drops repeats by ``alert_id``.
+    ``alert_id, created_at, subject, body`` with their original body text.  The
+    batch is acknowledged (its offsets committed to the checkpoint) only after
+    this returns, so a publishing error fails the batch and it is replayed on
+    restart: delivery is at least once, and the sink drops repeats by
+    ``alert_id``.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         judged = judge_messages(batch).persist()
@@ -145,7 +146,7 @@ def relay_alerts(spark: SparkSession, outbox: str, publish: Callable[[DataFrame,
     """Start the relay over the outbox folder."""
     stream = read_alerts(spark, outbox, max_files)
     writer = stream.writeStream.foreachBatch(relay_batch(publish, dead_letters, subject))
-    return start(writer, checkpoint, trigger, None)
+    return start(writer, checkpoint, trigger)
 
 
 def relay_to_parquet(spark: SparkSession, outbox: str, topic: str, dead_letters: str,
