@@ -163,7 +163,8 @@ def propagate_deletes(tables: dict[str, DataFrame], orders_before: dt.date | str
         gone = F.col("order_time") < day_start(orders_before)
         deleted_ids = headers.filter(gone).select("order_id").distinct()
         headers = headers.filter(~gone | F.col("order_time").isNull())
-        lines = lines.join(deleted_ids, "order_id", "left_anti").select(*tables["order_lines"].columns)
+        lines = (lines.join(deleted_ids, "order_id", "left_anti")
+                 .select(*tables["order_lines"].columns))
     if codes:
         hit = F.col("discount_code").isin(list(codes))
         lines = lines.withColumn("discount_code",
