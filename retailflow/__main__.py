@@ -30,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="retailflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")

@@ -86,6 +86,7 @@ def column_violations(df: DataFrame, table: str) -> DataFrame:
 
 def all_column_violations(tables: dict[str, DataFrame],
                           names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
+    """Column rule violations of every source table, one row per ruled column."""
     out = None
     for n in names:
         v = column_violations(tables[n], n)
@@ -107,6 +108,7 @@ def duplicate_keys(df: DataFrame, table: str, key: str | None = None) -> DataFra
 
 def all_duplicate_keys(tables: dict[str, DataFrame],
                        names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
+    """NULL or repeated primary-key values of every source table."""
     out = None
     for n in names:
         d = duplicate_keys(tables[n], n)
@@ -128,6 +130,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_table: str, column: s
 
 
 def all_orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan child rows of all four declared references."""
     out = None
     for child, col, parent, pcol in FOREIGN_KEYS:
         o = orphan_rows(tables[child], tables[parent], child, col, pcol)
@@ -275,6 +278,7 @@ SEEDED_CODES = (
 
 
 def seeded_codes(spark: SparkSession) -> DataFrame:
+    """The seeded promotion codes as a two-column table (a handful of rows)."""
     schema = T.StructType([T.StructField("discount_code", T.StringType()),
                            T.StructField("discount_amount", T.DecimalType(5, 2))])
     return spark.createDataFrame([(c, Decimal(a)) for c, a in SEEDED_CODES], schema)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Where extract ``name`` lives under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

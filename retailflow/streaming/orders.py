@@ -106,11 +106,13 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
 
 def run_merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files: int = 10) -> DataFrame:
+    """Merge everything now in ``landing``, stop, and return the orders table."""
     run_to_end(merge_order_batches(spark, landing, target, checkpoint, max_files))
     return read_orders(spark, target)
 
 
 def run_daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
                                    checkpoint: str, max_files: int = 10) -> DataFrame:
+    """Process everything now in ``landing``, stop, and return the daily revenue."""
     run_to_end(daily_store_revenue_stream(spark, landing, target, checkpoint, max_files))
     return read_daily_revenue(spark, target)

@@ -114,6 +114,7 @@ class ParquetTopic:
                                    self.path, self.KEY, batch_id)
 
     def read(self) -> DataFrame:
+        """Everything published: one row per alert id."""
         return self.spark.read.parquet(self.path).select("alert_id", "subject", "body")
 
 

@@ -103,6 +103,7 @@ def read_emitted(spark: SparkSession, target: str) -> DataFrame:
 
 def run_stock_snapshot_merge(spark: SparkSession, landing: str, target: str,
                              checkpoint: str, max_files: int = 10) -> DataFrame:
+    """Merge everything now in ``landing``, stop, and return the newest readings."""
     run_to_end(stock_snapshot_merge(spark, landing, target, checkpoint, max_files))
     return versions.latest_snapshot(spark, target)
 
@@ -111,6 +112,7 @@ def run_low_stock_alerts_stream(spark: SparkSession, landing: str, target: str,
                                 checkpoint: str, menu_skus: DataFrame,
                                 store_managers: DataFrame, max_files: int = 10,
                                 state_partitions: int | None = None) -> DataFrame:
+    """Process everything now in ``landing``, stop, and return the current alerts."""
     run_to_end(low_stock_alerts_stream(spark, landing, target, checkpoint, menu_skus,
                                        store_managers, max_files=max_files,
                                        state_partitions=state_partitions))

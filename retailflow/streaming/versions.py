@@ -26,6 +26,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def batch_path(path: str, batch_id: int) -> str:
+    """The folder of one batch."""
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
