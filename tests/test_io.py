@@ -57,3 +57,18 @@ def test_export_never_replaces_an_existing_path(spark, scratch):
     with pytest.raises(AnalysisException):
         files.export_query(spark, "select 2 as a", out)
     assert [r.a for r in spark.read.option("header", True).csv(out).collect()] == ["1"]
+
+
+def test_read_source_table_from_the_catalog(spark):
+    rows = [(1, "O1"), (1, "O1"), (2, None)]
+    spark.createDataFrame(rows, "id bigint, order_id string").createOrReplaceTempView("lines_src")
+    assert sorted(tuple(r) for r in files.read_source_table(spark, "lines_src").collect(),
+                  key=repr) == sorted(rows, key=repr)
+
+
+def test_publish_parquet_replaces_each_dataset(spark, scratch):
+    first = files.publish_parquet({"a": spark.range(3), "b": spark.range(2)}, scratch)
+    assert spark.read.parquet(first["a"]).count() == 3
+    files.publish_parquet({"a": spark.range(1)}, scratch)
+    assert spark.read.parquet(first["a"]).count() == 1
+    assert spark.read.parquet(first["b"]).count() == 2
