@@ -62,8 +62,8 @@ def test_export_never_replaces_an_existing_path(spark, scratch):
 def test_read_source_table_from_the_catalog(spark):
     rows = [(1, "O1"), (1, "O1"), (2, None)]
     spark.createDataFrame(rows, "id bigint, order_id string").createOrReplaceTempView("lines_src")
-    assert sorted(tuple(r) for r in files.read_source_table(spark, "lines_src").collect(),
-                  key=repr) == sorted(rows, key=repr)
+    got = [tuple(r) for r in files.read_source_table(spark, "lines_src").collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
 
 
 def test_publish_parquet_replaces_each_dataset(spark, scratch):
