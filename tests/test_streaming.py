@@ -196,3 +196,20 @@ def test_state_partitions_leave_the_session_unchanged(spark, scratch):
                                             menu, contacts, 1, state_partitions=3)
     assert got.count() == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_relay_runs_continuously(spark, scratch):
+    # made-up outbox messages
+    landing = f"{scratch}/outbox"
+    land(spark, landing, "alert_outbox", [message(1, '{"a": 1}')])
+    topic = outbox.ParquetTopic(spark, f"{scratch}/topic")
+    query = outbox.relay_alerts(spark, landing, topic, f"{scratch}/dead", f"{scratch}/ck",
+                                max_files=1, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert [r.body for r in topic.read().collect()] == ['{"a": 1}']
+        land(spark, landing, "alert_outbox", [message(2, "[]"), message(1, '{"a": 1}')])
+        query.processAllAvailable()
+        assert sorted(r.body for r in topic.read().collect()) == ['[]', '{"a": 1}']
+    finally:
+        query.stop()
