@@ -76,8 +76,10 @@ def daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
     Each batch inserts its new orders into an orders table kept under
     ``<target>/_orders`` (so every order id counts once, however late or often
     it arrives), totals only those new orders per store and day, and adds the
-    totals into the previous daily snapshot.  No streaming state grows with the
-    number of orders; a late order updates the day it belongs to.
+    totals into the held rows of the days it touched.  The daily table is laid
+    out as ``order_date=<day>/batch_id=<n>`` and a batch rewrites only its days,
+    so the work per batch follows the batch, not the history; no streaming state
+    grows with the number of orders, and a late order updates its own day.
     """
     keys = ["store_id", DAY]
     orders_table = f"{target.rstrip('/')}/_orders"
@@ -87,21 +89,29 @@ def daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
         delta = (new.groupBy(*keys)
                  .agg(F.count(F.lit(1)).alias("orders"),
                       F.sum("total_amount").cast(REVENUE).alias("revenue")))
-        held = versions.snapshot_before(spark, target, batch_id)
+        days = [r[DAY] for r in delta.select(DAY).distinct().collect()]
+        if not days:
+            return
+        held = versions.newest_keyed(spark, target, DAY, days, before=batch_id)
         if held is not None:
-            delta = (held.unionByName(delta).groupBy(*keys)
+            delta = (held.select(*keys, "orders", "revenue").unionByName(delta)
+                     .groupBy(*keys)
                      .agg(F.sum("orders").alias("orders"),
                           F.sum("revenue").cast(REVENUE).alias("revenue")))
-        versions.write_batch(delta, target, batch_id)
+        versions.write_keyed_batch(delta.hint("rebalance", DAY), target, DAY, batch_id)
 
     stream = read_stream(spark, landing, "order_headers", max_files)
     return start(stream.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """The current daily snapshot, revenue as double."""
-    return (versions.latest_snapshot(spark, target)
-            .select("store_id", DAY, "orders", F.col("revenue").cast("double").alias("revenue")))
+    """The current daily table: per day, the newest batch's rows; revenue as double."""
+    current = versions.newest_keyed(spark, target, DAY)
+    if current is None:
+        return spark.createDataFrame(
+            [], "store_id string, order_date date, orders bigint, revenue double")
+    return current.select("store_id", DAY, "orders",
+                          F.col("revenue").cast("double").alias("revenue"))
 
 
 def run_merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoint: str,

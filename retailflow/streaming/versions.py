@@ -124,3 +124,35 @@ def read_keyed(spark: SparkSession, path: str, key: str, values: list,
         return spark.read.option("basePath", path).parquet(pattern)
     except AnalysisException:
         return None
+
+
+def newest_keyed(spark: SparkSession, path: str, key: str, values: list | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """Per key value, the rows of the newest batch that wrote it (a keyed snapshot).
+
+    Only the folders of ``values`` are listed (all when None), batches at or after
+    ``before`` are ignored (so a replayed batch never reads its own output), and
+    the newest batch per value is picked from the file listing, so stale versions
+    are never read.  Returns None when nothing matches.
+    """
+    base = path.rstrip("/")
+    if values is not None:
+        names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
+        if not names:
+            return None
+        pattern = f"{base}/{key}={{{','.join(names)}}}"
+    else:
+        pattern = base
+    try:
+        files = spark.read.option("basePath", base).parquet(pattern).inputFiles()
+    except AnalysisException:
+        return None
+    newest: dict[str, int] = {}
+    for f in files:
+        m = re.search(rf"/{key}=([^/]+)/{BATCH}=(\d+)/", f)
+        if m and (before is None or int(m.group(2)) < before):
+            newest[m.group(1)] = max(newest.get(m.group(1), -1), int(m.group(2)))
+    if not newest:
+        return None
+    folders = [f"{base}/{key}={k}/{BATCH}={b}" for k, b in sorted(newest.items())]
+    return spark.read.option("basePath", base).parquet(*folders).drop(BATCH)

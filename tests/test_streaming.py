@@ -213,3 +213,17 @@ def test_relay_runs_continuously(spark, scratch):
         assert sorted(r.body for r in topic.read().collect()) == ['[]', '{"a": 1}']
     finally:
         query.stop()
+
+
+def test_newest_keyed_picks_the_latest_batch_per_day(spark, scratch):
+    path = f"{scratch}/daily"
+    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    frame = lambda rows: spark.createDataFrame(rows, "store_id string, order_date date, orders bigint")
+    versions.write_keyed_batch(frame([("1", day1, 1), ("1", day2, 5)]), path, "order_date", 0)
+    versions.write_keyed_batch(frame([("1", day1, 2)]), path, "order_date", 1)
+    versions.write_keyed_batch(frame([("1", day1, 9)]), path, "order_date", 2)
+    current = versions.newest_keyed(spark, path, "order_date")
+    assert sorted(tuple(r) for r in current.collect()) == [("1", day1, 9), ("1", day2, 5)]
+    before_2 = versions.newest_keyed(spark, path, "order_date", [day1], before=2)
+    assert [tuple(r) for r in before_2.collect()] == [("1", day1, 2)]
+    assert versions.newest_keyed(spark, path, "order_date", [dt.date(2024, 1, 3)]) is None
