@@ -222,8 +222,9 @@ def test_newest_keyed_picks_the_latest_batch_per_day(spark, scratch):
     versions.write_keyed_batch(frame([("1", day1, 1), ("1", day2, 5)]), path, "order_date", 0)
     versions.write_keyed_batch(frame([("1", day1, 2)]), path, "order_date", 1)
     versions.write_keyed_batch(frame([("1", day1, 9)]), path, "order_date", 2)
-    current = versions.newest_keyed(spark, path, "order_date")
+    cols = ("store_id", "order_date", "orders")
+    current = versions.newest_keyed(spark, path, "order_date").select(*cols)
     assert sorted(tuple(r) for r in current.collect()) == [("1", day1, 9), ("1", day2, 5)]
-    before_2 = versions.newest_keyed(spark, path, "order_date", [day1], before=2)
+    before_2 = versions.newest_keyed(spark, path, "order_date", [day1], before=2).select(*cols)
     assert [tuple(r) for r in before_2.collect()] == [("1", day1, 2)]
     assert versions.newest_keyed(spark, path, "order_date", [dt.date(2024, 1, 3)]) is None
