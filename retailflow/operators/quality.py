@@ -10,6 +10,7 @@ collected to the driver except the outcome of an all-or-nothing decision.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -28,6 +29,8 @@ from retailflow.schemas import (
     ruled_columns,
 )
 
+log = logging.getLogger(__name__)
+
 
 def table_row_counts(tables: dict[str, DataFrame],
                      names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
@@ -182,6 +185,9 @@ def propagate_deletes(tables: dict[str, DataFrame], orders_before: dt.date | str
                              .filter(F.col("sku_id").isin(wanted)))
                 .distinct())
         refused = sorted(r.sku_id for r in used.collect())
+        if refused:
+            log.warning("refused to delete SKUs still named by lines or stock readings: %s",
+                        ", ".join(refused))
         allowed = [s for s in wanted if s not in refused]
         if allowed:
             menu = menu.filter(~F.col("sku_id").isin(allowed))
@@ -262,6 +268,8 @@ def append_discount_codes(promo_codes: DataFrame, new_codes: DataFrame) -> Appen
     combined = promo_codes.select(*cols).unionByName(new_codes.select(*cols))
     clashes = duplicate_keys(combined, "promo_codes", "discount_code")
     if clashes.limit(1).count() > 0:
+        log.warning("refused to append promotion codes: the result would hold a NULL or "
+                    "repeated code")
         return AppendOutcome(promo_codes.select(*cols), False, clashes)
     return AppendOutcome(combined, True, clashes)
 

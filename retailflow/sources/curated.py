@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from retailflow.sources.tables import table_path
 
 CURATED = ("skus", "discounts", "items", "orders", "inventory", "stores")
 
+log = logging.getLogger(__name__)
+
 
 def write_curated(spark: SparkSession, sources: dict[str, DataFrame], base_path: str,
                   keep_undiscounted: bool = False, parallel_writes: int = 4) -> DataFrame:
@@ -95,6 +98,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     for name in names:
         df = _read_extract(spark, source_dir, name, fmt, load_time)
         if df is None:
+            log.warning("extract %s is missing; not loaded", name)
             report.append((name, "rejected", None))
             continue
         parents = {p: loaded.get(p, spark.createDataFrame([], SCHEMAS[p]))
@@ -108,6 +112,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
             loaded[name] = spark.read.parquet(out)
             report.append((name, "loaded", rows))
         else:
+            log.warning("extract %s breaks a declared rule; not loaded", name)
             report.append((name, "rejected", rows))
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
 

@@ -138,3 +138,12 @@ def test_load_tables_from_csv_extracts_fills_defaults(spark, t, scratch):
     stored = spark.read.parquet(f"{scratch}/out/order_lines").collect()
     assert len({r.id for r in stored}) == len(stored)
     assert {r.created_at for r in stored} == {load}
+
+
+def test_refusals_are_reported_in_the_log(spark, t, caplog):
+    with caplog.at_level("WARNING", logger="retailflow.operators.quality"):
+        q.propagate_deletes(t, skus=("S1",))
+        q.append_discount_codes(t["promo_codes"], q.seeded_codes(spark))
+    text = caplog.text
+    assert "refused to delete SKUs" in text and "S1" in text
+    assert "refused to append promotion codes" in text
