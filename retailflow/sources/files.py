@@ -88,11 +88,11 @@ def register_tables(spark: SparkSession, database: str, location: str,
     session views.  Running it again gives the same names and no error.
     Returns ``table_name, is_view`` per registered name.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
     for name, path in tables.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
-                  f"LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+                  f"LOCATION {_quoted(path)}")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION {_quoted(path)}")
         spark.sql(f"REFRESH TABLE `{database}`.`{name}`")
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -100,6 +100,11 @@ def register_tables(spark: SparkSession, database: str, location: str,
     return spark.createDataFrame(rows, "table_name string, is_view boolean")
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def export_query(spark: SparkSession, sql: str, out_path: str) -> str:
     """Run ``sql`` over the registered tables and store the result as headed CSV.
 

@@ -33,7 +33,7 @@ def test_csv_subset_of_columns(spark, scratch):
 
 
 def test_register_tables_is_repeatable(spark, scratch):
-    data = f"{scratch}/skus"
+    data = f"{scratch}/it's skus"
     spark.createDataFrame([("S1", 1.0)], "sku_id string, price double").write.parquet(data)
     view = spark.createDataFrame([(1,)], "x int")
     for _ in range(2):
