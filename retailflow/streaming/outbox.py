@@ -103,15 +103,19 @@ class ParquetTopic:
         self.spark, self.path = spark, path
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        fresh = (messages.dropDuplicates(["alert_id"])
-                 .withColumn(self.KEY, F.to_date("created_at")))
-        days = [r[self.KEY] for r in fresh.select(self.KEY).distinct().collect()]
-        held = versions.read_keyed(self.spark, self.path, self.KEY, days)
-        if held is not None:
-            earlier = held.filter(F.col(versions.BATCH) < batch_id).select("alert_id")
-            fresh = fresh.join(earlier, "alert_id", "left_anti")
-        versions.write_keyed_batch(fresh.select("alert_id", "subject", "body", self.KEY),
-                                   self.path, self.KEY, batch_id)
+        distinct = (messages.dropDuplicates(["alert_id"])
+                    .withColumn(self.KEY, F.to_date("created_at")).persist())
+        try:
+            days = [r[self.KEY] for r in distinct.select(self.KEY).distinct().collect()]
+            fresh = distinct
+            held = versions.read_keyed(self.spark, self.path, self.KEY, days)
+            if held is not None:
+                earlier = held.filter(F.col(versions.BATCH) < batch_id).select("alert_id")
+                fresh = fresh.join(earlier, "alert_id", "left_anti")
+            versions.write_keyed_batch(fresh.select("alert_id", "subject", "body", self.KEY),
+                                       self.path, self.KEY, batch_id)
+        finally:
+            distinct.unpersist()
 
     def read(self) -> DataFrame:
         """Everything published: one row per alert id."""
