@@ -158,12 +158,13 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return components(links).withColumnRenamed("item", "line")
 
 
-def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", lost: str | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", lost: str | None = None,
+                        keep_emptied: bool = True) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first by id, then by place in the text.
 
     Lines without a word always stay, and so do texts without lines to drop, nulls too.  Rows that
     are equal in every column keep the same lines.  lost: name of a column to add, with the number
-    of lines that a document lost.
+    of lines that a document lost.  keep_emptied: whether documents stay that lost all their words.
     """
     keyed = docs.select(F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id")).alias("rank"),
                         row_hash(docs).alias("row_key"), text_key(text).alias("text_key"),
@@ -184,6 +185,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
                           StructField("missing", BooleanType())])
     left = (keyed.join(stored(spare, "spare-lines"), ROW, "left").select("row", "text", "missing", "dropped")
             .mapInArrow(without_lines, rebuilt))
+    if not keep_emptied:
+        left = left.filter((F.col("lost") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     columns = [F.when(F.col("missing"), None).otherwise(F.col("text")).alias(text) if name == text
                else F.col(f"row.`{name}`").alias(name) for name in docs.columns]
-    return left.select(*columns, *[F.col("lost").alias(lost)] * (lost is not None))
+    return left.select(*columns, *[F.col("lost").alias(name) for name in (lost,) if name])
