@@ -1,7 +1,8 @@
 """Fuzzy de-duplication of lines over a whole corpus.
 
 A line is compared as its words in lower case, without punctuation.  Its SimHash takes,
-for each of 64 bits, the majority over the hashes of its words.  The bits are cut into
+for each of 64 bits, the majority over the hashes of its word pairs and longer words (short
+words are shared by too many lines).  The bits are cut into
 blocks; two lines that differ in at most ``MAX_DISTANCE`` bits agree in the other blocks,
 so lines that share some choice of blocks are candidates.  Candidates are compared by edit
 similarity, similar lines are linked, and of each connected group of lines only the first
@@ -10,7 +11,7 @@ occurrence in the corpus stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -22,23 +23,30 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 from retailflow.llm.linking import candidate_clusters, components, similar_links
 from retailflow.llm.rows import row_hash, text_key, whole_text
 from retailflow.llm.storage import stored
-from retailflow.llm.words import PUNCTUATION, bounded, powers, mix, scan_words, span_hashes
+from retailflow.llm.words import PUNCTUATION, Words, bounded, mix, scan_words, shingles, span_hashes
 
-SIMILARITY = 0.9
+SIMILARITY = 0.85
 #: Candidates are sure to be found up to this many differing bits.
 MAX_DISTANCE = 3
 #: Three of six blocks hold 32 bits; take more blocks for more than some billion distinct lines.
 BLOCKS = 6
 FAR_BITS = 8
+LONG_WORD = 4
 
 ROW = ["row_key", "text_key"]
 
 
-def simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each run of word hashes that begins at ``first``."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    counts = np.diff(np.r_[first, len(hashes)])
+def simhash(words: Words, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """64-bit SimHash of lines; first: the first word of each line, with the end as last entry."""
+    def votes(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
+        return np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
+
+    pairs, at = shingles(hashes, first, 2)
+    begins = np.searchsorted(at, first[:-1])
+    long = words.end - words.start >= LONG_WORD
+    ones = votes(pairs, begins) + votes(np.where(long, hashes, np.uint64(0)), first[:-1])
+    counts = np.diff(np.r_[begins, len(pairs)]) + np.add.reduceat(long.astype(np.int32), first[:-1])
     return np.packbits(2 * ones > counts[:, None], axis=1).view(np.int64).ravel()
 
 
@@ -58,7 +66,7 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [rows.column("rank"), rows.column("row_key"), rows.column("text_key"),
              pa.array((line - owner - np.searchsorted(breaks, words.texts[:-1])[owner]).astype(np.int32)),
-             pa.array(whole.view(np.int64)), pa.array(simhash(hashes, new) if len(new) else whole.view(np.int64))],
+             pa.array(whole.view(np.int64)), pa.array(simhash(words, hashes, np.r_[new, len(hashes)]) if len(new) else whole.view(np.int64))],
             names=["rank", *ROW, "number", "line", "sketch"])
 
 
@@ -73,7 +81,7 @@ def block_keys(sketch: str, blocks: int = BLOCKS, distance: int = MAX_DISTANCE)
     return F.array(*keys)
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
     """Levenshtein distance, a column of the table at a time as the bits of one whole number."""
     places: dict[str, int] = {}
     for k, c in enumerate(a):
@@ -92,18 +100,18 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def plain_words(line: str) -> str:
+def plain_words(line: str) -> list[str]:
     """The words that lines are compared by."""
-    return "".join(c.lower() if c.isalnum() or ord(c) > 127 else " " for c in line).strip()
+    return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in line).lower().split()
 
 
 def same_wording(similarity: float = SIMILARITY) -> Callable:
-    """Compare lines by edit similarity: one less the edit distance over the longer length."""
+    """Compare lines by edit similarity: one less the edit distance over the longer length, in words."""
     def comparer(column: pa.Array) -> tuple[Callable, Callable]:
-        lines = [" ".join(plain_words(x).split()) for x in column.to_pylist()]
+        lines = [plain_words(x) for x in column.to_pylist()]
         lengths = np.array([len(x) for x in lines])
-        words = scan_words(pa.array(lines), lower=True, between=PUNCTUATION)
-        sketch = simhash(span_hashes(words.data, words.start, words.end), words.first[:-1]).view(np.uint64)
+        words = scan_words(column, lower=True, between=PUNCTUATION)
+        sketch = simhash(words, span_hashes(words.data, words.start, words.end), words.first).view(np.uint64)
 
         def near(i: int) -> np.ndarray:
             longest = np.maximum(lengths[i + 1:], lengths[i])

@@ -3,7 +3,7 @@
 Texts are looked at as one flat array of UTF-8 bytes.  Words are maximal runs of bytes
 outside white space (space and the control characters 9 to 13); a word never spans two
 texts.  Spans of bytes are hashed together with prefix sums, so no Python code runs per
-word, and temporary arrays cover about a megabyte of text at a time.
+word, and temporary arrays cover a quarter of a megabyte of text at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-PIECE = 1 << 20
+PIECE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -53,7 +53,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def bounded(batches: Iterable[pa.RecordBatch], text: str, limit: int = 4 << 20,
+def bounded(batches: Iterable[pa.RecordBatch], text: str, limit: int = 1 << 20,
             rows: int = 5000) -> Iterator[pa.RecordBatch]:
     """The same rows, at most ``rows`` and ``limit`` bytes of text at a time; a longer text comes alone."""
     for batch in batches:
@@ -74,7 +74,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int, cache: dict = {}) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64; up to a megabyte's worth is kept."""
+    """The first ``n`` powers of ``base`` modulo 2**64; the first quarter million are kept."""
     if base not in cache:
         cache[base] = np.cumprod(np.r_[1, np.full(PIECE, base, np.uint64)].astype(np.uint64))
     kept = cache[base]
