@@ -23,7 +23,7 @@ PASSAGE_WORDS = 64
 #: more than ``TRAINING_PASSAGES`` passages.
 TRAINING_DOCUMENTS = 4000
 TRAINING_PASSAGES = 400
-ENCODED, GATES, STEPS, RATE, DECAY = 24, 12, 300, 0.02, 1e-4
+ENCODED, GATES, STEPS, RATE, DECAY = 24, 12, 150, 0.03, 1e-4
 
 #: Kinds of bytes: other, lower, upper, digit, space, line end, stop, symbol, outside ASCII.
 KIND = np.zeros(256, np.int64)
