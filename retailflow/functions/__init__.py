@@ -3,7 +3,6 @@
 from retailflow.functions.columns import (
     as_double,
     day_start,
-    newest_first,
     nonblank,
     reading_struct,
     stock_status,
@@ -14,7 +13,6 @@ from retailflow.functions.columns import (
 __all__ = [
     "as_double",
     "day_start",
-    "newest_first",
     "nonblank",
     "reading_struct",
     "stock_status",

@@ -76,13 +76,7 @@ def stock_status(stock: str | Column, threshold: str | Column,
 def reading_struct(*payload: str) -> Column:
     """A stock reading ordered by (log_time, id) for ``max``: the newest reading wins.
 
-    ``max`` over this struct is an ordinary hash aggregate with a map-side partial
-    step, so even a store and SKU holding a large share of all readings reduces to
+    ``max`` over this struct is a sort aggregate with a map-side partial step, so even a store and SKU holding a large share of all readings reduces to
     one row per map task before the shuffle.
     """
     return F.struct(F.col("log_time"), F.col("id"), *[F.col(c) for c in payload])
-
-
-def newest_first(*cols: str) -> list[Column]:
-    """Descending sort keys, NULLs last."""
-    return [F.col(c).desc_nulls_last() for c in cols]

@@ -68,7 +68,7 @@ def enqueue_alerts(spark: SparkSession, messages: DataFrame, outbox: str,
 
     Only outbox rows created at ``run_time`` can clash, and that filter is pushed
     to the outbox scan, so a rerun reads a sliver of the outbox, not all of it.
-    Returns the run's messages as stored in the outbox.
+    Returns the messages given here as stored in the outbox, not those of other jobs.
     """
     ensure_outbox(spark, outbox)
     stamp = timestamp_ntz(run_time)
@@ -78,7 +78,8 @@ def enqueue_alerts(spark: SparkSession, messages: DataFrame, outbox: str,
     fresh = rows.join(already, "alert_id", "left_anti")
     fresh.write.mode("append").parquet(outbox)
     return (spark.read.schema(SCHEMAS["alert_outbox"]).parquet(outbox)
-            .filter(F.col("created_at") == stamp))
+            .filter(F.col("created_at") == stamp)
+            .join(rows.select("alert_id"), "alert_id", "left_semi"))
 
 
 def store_contacts(store_managers: DataFrame, limit: int = 1) -> DataFrame:

@@ -146,22 +146,6 @@ def value_inventory(inventory: DataFrame, skus: DataFrame) -> DataFrame:
                     "restock_threshold", "created_at", "price", "stock_value"))
 
 
-def curate(sources: dict[str, DataFrame], keep_undiscounted: bool = False,
-           keep_zero: bool = False) -> dict[str, DataFrame]:
-    """The whole curation as lazy plans, keyed by curated dataset name.
-
-    ``sources`` holds ``menu_skus``, ``promo_codes``, ``order_headers``,
-    ``order_lines``, ``stock_logs`` and ``store_managers``.
-    """
-    skus = clean_skus(sources["menu_skus"])
-    discounts = clean_discounts(sources["promo_codes"])
-    items = curated_items(sources["order_lines"], skus, discounts, keep_undiscounted)
-    orders = attach_order_totals(clean_orders(sources["order_headers"]), order_totals(items))
-    inventory = value_inventory(clean_inventory(sources["stock_logs"], keep_zero), skus)
-    return {"skus": skus, "discounts": discounts, "items": items, "orders": orders,
-            "inventory": inventory, "stores": sources["store_managers"]}
-
-
 def published(df: DataFrame) -> DataFrame:
     """The frame as written out: curated money columns as double, others unchanged."""
     return df.select([F.col(c).cast("double").alias(c) if c in _PUBLISHED_DOUBLES

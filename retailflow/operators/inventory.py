@@ -24,7 +24,7 @@ from retailflow.functions.columns import (
     store_number,
 )
 from retailflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from retailflow.operators.sales import distinct_lines, distinct_orders
+from retailflow.operators.sales import distinct_lines
 
 _READING_COLS = ("id", "log_time", "store_id", "sku_id", "current_stock",
                  "restock_threshold", "created_at")
@@ -35,7 +35,7 @@ def latest_inventory(stock_logs: DataFrame, keep_ties: bool = True,
     """Readings at the newest ``log_time`` of each store (not NULL) and SKU.
 
     With ``keep_ties`` every reading at that time is returned, identical copies
-    included: the newest time per key comes from a hash aggregate with map-side
+    included: the newest time per key comes from an aggregate with map-side
     partial maxima, and the readings are then filtered against that key table,
     broadcast when its row count allows.  No reading is shuffled to a task by its
     key, so even a key whose newest readings are a third of the table spreads
@@ -54,7 +54,7 @@ def latest_inventory(stock_logs: DataFrame, keep_ties: bool = True,
 def newest_readings(stock_logs: DataFrame) -> DataFrame:
     """One reading per store (not NULL) and SKU: greatest ``log_time``, then ``id``.
 
-    A hash aggregate of ``max(struct(log_time, id, ...))``: partial maxima are
+    A sort aggregate of ``max(struct(log_time, id, ...))``: partial maxima are
     taken map-side, so key skew costs one row per key per map task.
     """
     payload = [c for c in _READING_COLS if c not in ("id", "log_time", "store_id", "sku_id")]
@@ -129,7 +129,7 @@ def weekend_units(order_headers: DataFrame, order_lines: DataFrame,
     headers = (order_headers
                .filter((F.col("order_time") >= day_start(saturday))
                        & (F.col("order_time") < day_start(saturday, 2)))
-               .transform(distinct_orders)
+               .select("order_id", "order_time", "store_id").distinct()
                .select("order_id", store_number("store_id").alias("store_id")))
     lines = order_lines.select("id", "order_id", "sku_id", "quantity")
     return (lines.join(headers, "order_id", "inner")
@@ -170,15 +170,17 @@ def latest_stock_value_by_store(stock_logs: DataFrame, skus: DataFrame) -> DataF
 
 
 def stock_snapshot_history(stock_logs: DataFrame, end_date: dt.date | str) -> DataFrame:
-    """End-of-day stock per store (not NULL) and SKU, for every day from the pair's
-    first reading day up to ``end_date``, carried forward from the last reading.
+    """End-of-day stock per store (not NULL) and SKU over time, up to ``end_date``.
+
+    One row per pair and day with readings: the stock at the end of ``first_day``
+    holds until ``last_day``, the day before the pair's next reading (or ``end_date``).
 
     The reading that closes a day is the newest before the next midnight
     (greatest ``log_time``, then ``id``); readings after ``end_date`` are not
     read.  Each pair keeps one row per day with readings (a struct ``max``), then
     each such row spans the days until the pair's next reading day; the window
     that finds that next day holds at most one row per calendar day of a pair,
-    however many readings the pair has.  No table is multiplied by another.
+    however many readings the pair has.  There are never more rows than readings.
     """
     if isinstance(end_date, str):
         end_date = dt.date.fromisoformat(end_date)
@@ -189,8 +191,8 @@ def stock_snapshot_history(stock_logs: DataFrame, end_date: dt.date | str) -> Da
     next_day = F.lead("log_date").over(Window.partitionBy("store_id", "sku_id").orderBy("log_date"))
     until = F.coalesce(F.date_sub(next_day, 1), F.lit(end_date))
     return (daily.withColumn("_until", until)
-            .select(F.explode(F.sequence("log_date", "_until")).alias("log_date"),
-                    "store_id", "sku_id",
+            .select("store_id", "sku_id", F.col("log_date").alias("first_day"),
+                    F.col("_until").alias("last_day"),
                     F.col("_r.current_stock").alias("current_stock"),
                     F.col("_r.restock_threshold").alias("restock_threshold")))
 
@@ -210,7 +212,7 @@ def stock_cover_days(order_headers: DataFrame, order_lines: DataFrame, stock_log
     headers = (order_headers
                .filter((F.col("order_time") >= day_start(as_of, -days))
                        & (F.col("order_time") < day_start(as_of)))
-               .transform(distinct_orders)
+               .select("order_id", "order_time", "store_id").distinct()
                .select("order_id", store_number("store_id").alias("store_id")))
     units = (order_lines.select("id", "order_id", "sku_id", "quantity")
              .join(headers, "order_id", "inner")

@@ -123,9 +123,10 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_table: str, column: s
                 parent_column: str | None = None) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent value (exact text).
 
-    A left-anti join against the parent's distinct keys; NULL is never an orphan.
+    A left-anti join against the parent's keys, whose copies do no harm, so adaptive
+    execution can split a key that holds very many rows; NULL is never an orphan.
     """
-    parent_keys = parent.select(F.col(parent_column or column).alias("_key")).distinct()
+    parent_keys = parent.select(F.col(parent_column or column).alias("_key"))
     return (child.filter(F.col(column).isNotNull())
             .join(parent_keys, F.col(column) == F.col("_key"), "left_anti")
             .select(F.lit(f"{child_table}.{column}").alias("reference"),
@@ -167,7 +168,7 @@ def propagate_deletes(tables: dict[str, DataFrame], orders_before: dt.date | str
     promo, menu = tables["promo_codes"], tables["menu_skus"]
     if orders_before is not None:
         gone = F.col("order_time") < day_start(orders_before)
-        deleted_ids = headers.filter(gone).select("order_id").distinct()
+        deleted_ids = headers.filter(gone).select("order_id")
         headers = headers.filter(~gone | F.col("order_time").isNull())
         lines = (lines.join(deleted_ids, "order_id", "left_anti")
                  .select(*tables["order_lines"].columns))
@@ -212,25 +213,27 @@ def quarantine_invalid_rows(order_lines: DataFrame, order_headers: DataFrame,
     others are ``repeated_row``.  Copies are counted by a hash aggregate on ``id``
     (map-side partial counts), so a group of copies never meets in one task; the
     repeated copies are then generated back in chunks of ``copy_chunk`` rows,
-    spread over tasks by a shuffle on (id, chunk).  The header lookup is a join of
-    distinct ids; the menu and code lookups are small dimensions.
+    spread over tasks by a shuffle on (id, chunk).  Lines with unknown orders are
+    found by an anti join on the raw headers, which can split a hot order, and
+    joined back by ``id``; the menu and code lookups are small dimensions.
     """
     cols = order_lines.columns
     payload = [c for c in cols if c != "id"]
     distinct = (order_lines.groupBy("id")
                 .agg(*[F.first(c).alias(c) for c in payload],
                      F.count(F.lit(1)).alias("_copies")))
-    orders = order_headers.select("order_id").distinct().withColumn("_order", F.lit(True))
+    unknown = (distinct.select("id", "order_id").join(order_headers.select("order_id"), "order_id", "left_anti")
+               .select(F.col("id").alias("_id")).withColumn("_unknown", F.lit(True)))
     skus = menu_skus.select("sku_id").distinct().withColumn("_sku", F.lit(True))
     codes = (promo_codes.select("discount_code").filter(F.col("discount_code").isNotNull())
              .distinct().withColumn("_code", F.lit(True)))
-    checked = (distinct.join(orders, "order_id", "left")
+    checked = (distinct.join(unknown, F.col("id").eqNullSafe(F.col("_id")), "left")
                .join(skus, "sku_id", "left")
                .join(codes, "discount_code", "left"))
     missing = (F.col("order_id").isNull() | F.col("sku_id").isNull()
                | F.col("quantity").isNull() | F.col("unit_price").isNull())
     reason = (F.when(missing, F.lit(MISSING_VALUE))
-              .when(F.col("_order").isNull(), F.lit(UNKNOWN_ORDER))
+              .when(F.col("_unknown"), F.lit(UNKNOWN_ORDER))
               .when(F.col("_sku").isNull(), F.lit(UNKNOWN_SKU))
               .when(F.col("discount_code").isNotNull() & F.col("_code").isNull(),
                     F.lit(UNKNOWN_CODE)))

@@ -175,7 +175,7 @@ def order_analytics(order_headers: DataFrame, order_lines: DataFrame,
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with identical repeated rows (same ``id``) kept once.
 
-    ``dropDuplicates`` is a hash aggregate on ``id``: copies collapse map-side
+    ``dropDuplicates`` is a sort aggregate on ``id``: copies collapse map-side
     before the shuffle, so even a line copied a million times costs one row per
     map task, and the shuffle key is the unique ``id``.
     """
@@ -222,9 +222,11 @@ def daily_sku_units(order_headers: DataFrame, order_lines: DataFrame) -> DataFra
     """Units and line count per order date, store (as integer) and SKU.
 
     Identical repeated rows of either table count once; copies are collapsed by
-    map-side partial aggregation before any shuffle.
+    map-side partial aggregation before any shuffle.  Headers are made distinct on
+    all columns used, not by order alone, so that the join deals them out anew and
+    adaptive execution can split an order that holds very many lines.
     """
-    headers = distinct_orders(order_headers).select("order_id", "order_time", "store_id")
+    headers = order_headers.select("order_id", "order_time", "store_id").distinct()
     lines = distinct_lines(order_lines).select("order_id", "sku_id", "quantity")
     return (lines.join(headers, "order_id", "inner")
             .groupBy(F.to_date("order_time").alias("order_date"),

@@ -58,11 +58,11 @@ def low_stock_alert_dispatch(spark: SparkSession, source_dir: str,
 
 def weekend_risk_alert_dispatch(spark: SparkSession, source_dir: str,
                                 outbox: str | None = None,
-                                run_time: dt.datetime | None = None) -> DataFrame:
+                                run_time: dt.datetime | None = None, as_of: str = AS_OF) -> DataFrame:
     """Queue one message per store, SKU and contact at risk of running out."""
     risk = inv.weekend_stock_risk(read_table(spark, source_dir, "order_headers"),
                                   read_table(spark, source_dir, "order_lines"),
-                                  read_table(spark, source_dir, "stock_logs"), AS_OF)
+                                  read_table(spark, source_dir, "stock_logs"), as_of)
     rows = al.with_contacts(risk, read_table(spark, source_dir, "store_managers"))
     outbox = outbox or f"{run_folder(spark, 'weekend_risk_alert_dispatch')}/outbox"
     return dispatch(spark, rows, al.weekend_risk_note(), outbox, run_time or _run_time())
@@ -70,10 +70,10 @@ def weekend_risk_alert_dispatch(spark: SparkSession, source_dir: str,
 
 def revenue_target_alert_dispatch(spark: SparkSession, source_dir: str,
                                   outbox: str | None = None,
-                                  run_time: dt.datetime | None = None) -> DataFrame:
+                                  run_time: dt.datetime | None = None, as_of: str = AS_OF) -> DataFrame:
     """Queue one message per store and contact short of its revenue target."""
     short = sales.revenue_target_alerts(read_table(spark, source_dir, "order_headers"),
-                                        read_table(spark, source_dir, "store_targets"), AS_OF)
+                                        read_table(spark, source_dir, "store_targets"), as_of)
     rows = al.with_contacts(short, read_table(spark, source_dir, "store_managers"))
     outbox = outbox or f"{run_folder(spark, 'revenue_target_alert_dispatch')}/outbox"
     return dispatch(spark, rows, al.revenue_shortfall_note(), outbox, run_time or _run_time())

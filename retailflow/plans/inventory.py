@@ -34,11 +34,11 @@ def low_stock_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     return inv.low_stock_digest(low_stock_alerts(spark, source_dir))
 
 
-def weekend_stock_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekend_stock_risk(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Pairs whose stock is below last weekend's average daily units."""
     return inv.weekend_stock_risk(read_table(spark, source_dir, "order_headers"),
                                   read_table(spark, source_dir, "order_lines"),
-                                  read_table(spark, source_dir, "stock_logs"), AS_OF)
+                                  read_table(spark, source_dir, "stock_logs"), as_of)
 
 
 def latest_stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def latest_stock_value_by_store(spark: SparkSession, source_dir: str) -> DataFra
     return inv.latest_stock_value_by_store(read_table(spark, source_dir, "stock_logs"), skus)
 
 
-def stock_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_snapshot_history(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """End-of-day stock per store and SKU, carried forward up to the reporting date."""
-    return inv.stock_snapshot_history(read_table(spark, source_dir, "stock_logs"), AS_OF)
+    return inv.stock_snapshot_history(read_table(spark, source_dir, "stock_logs"), as_of)
 
 
-def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_cover_days(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Days of stock cover per store and SKU at the reporting date (last seven days' sales)."""
     return inv.stock_cover_days(read_table(spark, source_dir, "order_headers"),
                                 read_table(spark, source_dir, "order_lines"),
-                                read_table(spark, source_dir, "stock_logs"), AS_OF)
+                                read_table(spark, source_dir, "stock_logs"), as_of)

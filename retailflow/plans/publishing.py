@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.operators import inventory as inv
-from retailflow.operators import sales
+from retailflow.schemas import SOURCE_TABLES
 from retailflow.session import run_folder
 from retailflow.sources.curated import CURATED, write_curated
 from retailflow.sources import files
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import read_table, read_tables, table_path
 
 CURATION_INPUTS = ("menu_skus", "promo_codes", "order_headers", "order_lines", "stock_logs",
                    "store_managers")
@@ -19,31 +18,47 @@ DATABASE = "retail"
 EXPORT_SQL = ("SELECT category, sum(item_total) AS revenue, count(*) AS line_rows "
               "FROM {database}.items GROUP BY category ORDER BY revenue DESC")
 
-
-def curate_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write the six curated datasets; one row count per dataset."""
+# Views over the raw extracts: newest readings with their stock status, and order lines with
+# their order and menu item.
+VIEWS = {
+    "low_inventory_view": """
+SELECT r.store_id, r.sku_id, m.item_name, m.category, r.current_stock, r.restock_threshold, r.log_time,
+       CASE WHEN r.current_stock <= r.restock_threshold THEN 'CRITICAL'
+            WHEN r.current_stock <= r.restock_threshold * 1.2 THEN 'LOW' ELSE 'NORMAL' END AS stock_status
+FROM {stock_logs} r
+JOIN (SELECT store_id, sku_id, max(log_time) AS newest FROM {stock_logs} GROUP BY store_id, sku_id) n
+  ON r.store_id = n.store_id AND r.sku_id = n.sku_id AND r.log_time = n.newest
+JOIN {menu_skus} m ON r.sku_id = m.sku_id""",
+    "order_analytics_view": """
+SELECT o.order_id, o.customer_id, o.store_id, o.order_time, dayofweek(o.order_time) AS day_of_week,
+       hour(o.order_time) AS hour_of_day, o.total_amount, l.sku_id, m.item_name, m.category, l.quantity,
+       l.unit_price, l.discount_code, l.discount_amount,
+       CAST(l.quantity * l.unit_price - l.discount_amount AS DOUBLE) AS item_total
+FROM {order_headers} o JOIN {order_lines} l ON o.order_id = l.order_id JOIN {menu_skus} m ON l.sku_id = m.sku_id""",
+}
+
+
+def curate_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build and write the six curated datasets; one row count per dataset.
+
+    A later run to the same ``target`` replaces them; without one, each run has a new folder.
+    """
     sources = read_tables(spark, source_dir, CURATION_INPUTS)
-    return write_curated(spark, sources, f"{run_folder(spark, 'curate_tables')}/curated")
+    return write_curated(spark, sources, target or f"{run_folder(spark, 'curate_tables')}/curated")
 
 
-def _register(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
-    base = run_folder(spark, "register_tables")
+def _register(spark: SparkSession, source_dir: str, database: str, target: str | None = None) -> DataFrame:
+    base = target or run_folder(spark, "register_tables")
     write_curated(spark, read_tables(spark, source_dir, CURATION_INPUTS), f"{base}/curated")
     tables = {n: f"{base}/curated/{n}" for n in CURATED}
-    views = {
-        "low_inventory_view": inv.low_inventory(read_table(spark, source_dir, "stock_logs"),
-                                                read_table(spark, source_dir, "menu_skus")),
-        "order_analytics_view": sales.order_analytics(
-            read_table(spark, source_dir, "order_headers"),
-            read_table(spark, source_dir, "order_lines"),
-            read_table(spark, source_dir, "menu_skus")),
-    }
+    paths = {n: f"parquet.`{table_path(source_dir, n)}`" for n in SOURCE_TABLES}
+    views = {name: text.format(**paths) for name, text in VIEWS.items()}
     return files.register_tables(spark, database, f"{base}/{database}.db", tables, views)
 
 
-def register_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def register_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Curate, then make the six datasets and two analytic views queryable by name."""
-    return _register(spark, source_dir, DATABASE)
+    return _register(spark, source_dir, DATABASE, target)
 
 
 def export_query_result(spark: SparkSession, source_dir: str) -> DataFrame:

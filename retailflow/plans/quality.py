@@ -57,21 +57,19 @@ def propagate_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge every order line; write clean and quarantined lines; return id and reason."""
+    """Judge every order line; write clean and quarantined lines; return id and reason.
+
+    Both tables come from one pass, as the folders ``clean=true`` and ``clean=false``.
+    """
     t = read_tables(spark, source_dir, SOURCE_TABLES)
     judged = q.quarantine_invalid_rows(t["order_lines"], t["order_headers"], t["menu_skus"],
-                                       t["promo_codes"]).checkpoint()
-    out = run_folder(spark, "quarantine_invalid_rows")
-    judged.filter(F.col("reason").isNull()).drop("reason") \
-        .write.mode("errorifexists").parquet(f"{out}/clean")
-    judged.filter(F.col("reason").isNotNull()) \
-        .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").select("id", F.lit(None).cast("string")
-                                                       .alias("reason"))
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("id", "reason")
-    return clean.unionByName(quarantined)
-
-
-def load_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+                                       t["promo_codes"])
+    out = f"{run_folder(spark, 'quarantine_invalid_rows')}/order_lines"
+    (judged.withColumn("clean", F.col("reason").isNull())
+     .write.mode("errorifexists").partitionBy("clean").parquet(out))
+    return spark.read.parquet(out).select("id", "reason")
+
+
+def load_source_extracts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Validate and load the five extracts, parents first, each all or nothing."""
-    return load_tables(spark, source_dir, run_folder(spark, "load_source_extracts"))
+    return load_tables(spark, source_dir, target or run_folder(spark, "load_source_extracts"))

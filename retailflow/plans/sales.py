@@ -56,16 +56,16 @@ def curated_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return cur.published(cur.value_inventory(inventory, skus))
 
 
-def recent_sku_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def recent_sku_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Units per store and SKU over the seven days before the reporting date."""
-    return sales.recent_sku_sales(_orders(spark, source_dir), _items(spark, source_dir), AS_OF)
+    return sales.recent_sku_sales(_orders(spark, source_dir), _items(spark, source_dir), as_of)
 
 
-def top_skus_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_skus_per_store(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The five best-selling SKUs per store over the last seven days, with names."""
     skus = cur.clean_skus(read_table(spark, source_dir, "menu_skus"))
     return sales.top_skus_per_store(_orders(spark, source_dir), _items(spark, source_dir),
-                                    skus, AS_OF)
+                                    skus, as_of)
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def high_discount_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.high_discount_orders(_items(spark, source_dir))
 
 
-def hourly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_revenue(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct orders and revenue per hour of day over the last seven days."""
-    return sales.hourly_revenue(_orders(spark, source_dir), AS_OF)
+    return sales.hourly_revenue(_orders(spark, source_dir), as_of)
 
 
-def hourly_revenue_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_revenue_approx(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """As hourly_revenue, with an approximate distinct order count."""
-    return sales.hourly_revenue(_orders(spark, source_dir), AS_OF, approximate=True)
+    return sales.hourly_revenue(_orders(spark, source_dir), as_of, approximate=True)
 
 
 def running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,9 +93,9 @@ def running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.running_revenue(_orders(spark, source_dir))
 
 
-def high_value_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def high_value_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Customers with at least five orders and 500 spent in the last thirty days."""
-    return sales.high_value_customers(_orders(spark, source_dir), AS_OF)
+    return sales.high_value_customers(_orders(spark, source_dir), as_of)
 
 
 def most_discounted_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,10 +128,10 @@ def daily_sku_units(spark: SparkSession, source_dir: str) -> DataFrame:
                                  read_table(spark, source_dir, "order_lines"))
 
 
-def revenue_target_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_target_alerts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Stores short of their daily revenue target on the reporting date."""
     return sales.revenue_target_alerts(read_table(spark, source_dir, "order_headers"),
-                                       read_table(spark, source_dir, "store_targets"), AS_OF)
+                                       read_table(spark, source_dir, "store_targets"), as_of)
 
 
 def daily_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- End-of-day stock per store and SKU from the first reading day to 2024-01-30, carried forward.
+-- End-of-day stock per store and SKU until 2024-01-30, one row per day with readings and how long it holds.
 WITH daily AS (
     SELECT * FROM (
         SELECT store_id, sku_id, CAST(log_time AS DATE) AS log_date, current_stock,
@@ -13,10 +13,6 @@ spans AS (
     SELECT *, coalesce(CAST(lead(log_date) OVER (PARTITION BY store_id, sku_id ORDER BY log_date)
                             - INTERVAL 1 DAY AS DATE), DATE '2024-01-30') AS until
     FROM daily
-),
-calendar AS (
-    SELECT CAST(g AS DATE) AS log_date
-    FROM generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2024-01-30', INTERVAL 1 DAY) AS t(g)
 )
-SELECT c.log_date, s.store_id, s.sku_id, s.current_stock, s.restock_threshold
-FROM spans s JOIN calendar c ON c.log_date BETWEEN s.log_date AND s.until
+SELECT store_id, sku_id, log_date AS first_day, until AS last_day, current_stock, restock_threshold
+FROM spans

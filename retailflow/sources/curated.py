@@ -6,6 +6,8 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,26 +91,35 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     discount, a unique row id).  It is then validated (required columns, length
     limits, repeated keys, references to parents that loaded); only a table with
     no violating row is written, to a new folder ``<target_dir>/<table>``.  A
-    rejected or missing table does not stop the others.  Returns
+    rejected, unreadable or missing table does not stop the others; rows that refer to
+    a table that did not load are violations.  Returns
     ``table_name, status, row_count``.
     """
     load_time = load_time or dt.datetime.now().replace(tzinfo=None)
     loaded: dict[str, DataFrame] = {}
     report = []
     for name in names:
-        df = _read_extract(spark, source_dir, name, fmt, load_time)
-        if df is None:
-            log.warning("extract %s is missing; not loaded", name)
-            report.append((name, "rejected", None))
-            continue
         parents = {p: loaded.get(p, spark.createDataFrame([], SCHEMAS[p]))
                    for p in SOURCE_TABLES if p != name}
         out = f"{target_dir.rstrip('/')}/{name}"
-        # Ids filled in from defaults must be written once: validate the stored copy.
-        staged = df.checkpoint() if fmt == "csv" else df
-        rows = staged.count()
-        if violating_rows(staged, name, parents).limit(1).count() == 0:
-            staged.write.mode("errorifexists").parquet(out)
+        rows = None
+        try:
+            df = _read_extract(spark, source_dir, name, fmt, load_time)
+            if df is None:
+                log.warning("extract %s is missing; not loaded", name)
+                report.append((name, "rejected", None))
+                continue
+            # Ids filled in from defaults must be written once: validate the stored copy.
+            staged = df.checkpoint() if fmt == "csv" else df
+            rows = staged.count()
+            clean = violating_rows(staged, name, parents).limit(1).count() == 0
+            if clean:
+                staged.write.mode("errorifexists").parquet(out)
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("extract %s can't be read; not loaded: %s", name, str(error).splitlines()[0])
+            report.append((name, "rejected", rows))
+            continue
+        if clean:
             loaded[name] = spark.read.parquet(out)
             report.append((name, "loaded", rows))
         else:

@@ -11,17 +11,19 @@ from pyspark.sql.utils import AnalysisException
 from retailflow.schemas import SCHEMAS
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV extract and bind its columns by header name to ``table``'s types.
 
     Every field is read as text and then cast by name, so the file's column order
     does not matter and a file may hold a subset of the columns (in declared
     order on output).  An empty field is NULL; a value that does not fit its type
-    fails the read.
+    fails the read.  A quote inside a quoted field is doubled.  multi_line: whether
+    fields may hold line breaks; such a file is read by a single task.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
+           .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
+           .option("multiLine", multi_line).csv(path))
     present = set(raw.columns)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                         for f in SCHEMAS[table].fields if f.name in present])
@@ -34,7 +36,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     to) and timestamps keep their microseconds.  An existing ``path`` is an
     error: nothing already there is replaced.
     """
-    (df.write.mode("errorifexists").option("header", True).option("emptyValue", "")
+    (df.write.mode("errorifexists").option("header", True).option("emptyValue", "").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
@@ -80,12 +82,12 @@ def read_source_table(spark: SparkSession, name: str, jdbc: Mapping[str, object]
 
 
 def register_tables(spark: SparkSession, database: str, location: str,
-                    tables: Mapping[str, str], views: Mapping[str, DataFrame]) -> DataFrame:
+                    tables: Mapping[str, str], views: Mapping[str, str]) -> DataFrame:
     """Create ``database`` if absent and make tables and views queryable by name.
 
     ``tables`` maps a name to a Parquet folder, registered as an external table in
-    the database (re-pointed if it already exists); ``views`` are registered as
-    session views.  Running it again gives the same names and no error.
+    the database (re-pointed if it already exists); ``views`` maps a name to the
+    SQL text of a view, kept in the database and worked out when read.  Running it again gives the same names and no error.
     Returns ``table_name, is_view`` per registered name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
@@ -94,8 +96,8 @@ def register_tables(spark: SparkSession, database: str, location: str,
                   f"LOCATION {_quoted(path)}")
         spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION {_quoted(path)}")
         spark.sql(f"REFRESH TABLE `{database}`.`{name}`")
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    for name, text in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {text}")
     rows = [(n, False) for n in tables] + [(n, True) for n in views]
     return spark.createDataFrame(rows, "table_name string, is_view boolean")
 

@@ -32,13 +32,55 @@ def _json_value_udf():
     """
     def check(bodies: pd.Series) -> pd.Series:
         import json
+        import re
+
+        # Numbers are only recognised, not converted: their length has no limit.
+        decoder = json.JSONDecoder(parse_int=len)
+        skip = re.compile(r"[ \t\n\r]*").match
+        name = re.compile(r'[ \t\n\r]*(?=")').match
+        colon = re.compile(r"[ \t\n\r]*:[ \t\n\r]*").match
+
+        def field(body: str, at: int) -> int:
+            """Where the value of the field that begins at ``at`` begins."""
+            if not (found := name(body, at)):
+                raise ValueError("a field needs a name")
+            _, at = decoder.raw_decode(body, found.end())
+            if not (found := colon(body, at)):
+                raise ValueError("a field needs a value")
+            return found.end()
+
+        def nests(body: str) -> bool:
+            """Whether a deeply nested body is one JSON value: open brackets are kept in a list."""
+            closing, at = [], skip(body).end()
+            while True:
+                if body[at:at + 1] in ("[", "{"):
+                    closing.append("]" if body[at] == "[" else "}")
+                    at = skip(body, at + 1).end()
+                    if body[at:at + 1] != closing[-1]:
+                        at = field(body, at) if closing[-1] == "}" else at
+                        continue
+                else:
+                    _, at = decoder.raw_decode(body, at)
+                at = skip(body, at).end()
+                while closing and body[at:at + 1] == closing[-1]:
+                    closing.pop()
+                    at = skip(body, at + 1).end()
+                if not closing:
+                    return at == len(body)
+                if body[at:at + 1] != ",":
+                    return False
+                at = skip(body, at + 1).end()
+                at = field(body, at) if closing[-1] == "}" else at
 
         def parses(body: object) -> bool:
             if not isinstance(body, str):
                 return False
             try:
-                json.loads(body)
-            except (ValueError, RecursionError):
+                try:
+                    decoder.decode(body)
+                except RecursionError:
+                    return nests(body)
+            except ValueError:
                 return False
             return True
 

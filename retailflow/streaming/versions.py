@@ -83,16 +83,6 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(batch_path(path, batch_ids(spark, path)[-1]))
 
 
-def appended_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of an append table written by batches before ``batch_id``.
-
-    The batch filter prunes partitions, so a replayed batch never sees its own rows.
-    """
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col(BATCH) < batch_id).drop(BATCH)
-
-
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an append table."""
     return spark.read.parquet(path).drop(BATCH)

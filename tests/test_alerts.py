@@ -30,19 +30,33 @@ def outbox_rows(spark, bodies):
         [(f"{i:032x}", t, b) for i, b in enumerate(bodies)], SCHEMAS["alert_outbox"])
 
 
-def python_valid(body):
-    if body is None:
-        return False
-    try:
-        json.loads(body)
-        return True
-    except ValueError:
-        return False
+# One answer for each of BODIES.
+VALID = [True, True, True, True, True, True, True, True, True, True, True, True, True,
+         False, False, False, False, False, False, False, False]
 
 
-def test_validity_matches_python_json(spark):
+def test_validity_of_bodies(spark):
     judged = judge_messages(outbox_rows(spark, BODIES)).orderBy("alert_id").collect()
-    assert [r.is_valid for r in judged] == [python_valid(b) for b in BODIES]
+    assert [r.is_valid for r in judged] == VALID
+
+
+def test_long_numbers_and_deep_nesting_are_valid(spark):
+    deep = 20_000
+    bodies = ["9" * 5000, "[" * deep + "]" * deep, '{"a": ' * deep + "1" + " }" * deep,
+              "[" * deep + '1, {"b": [2]}, "]"' + "]" * deep,
+              "[" * deep + "]" * (deep - 1), "[" * deep + "1 2" + "]" * deep, '{"a": ' * deep + "1" + "]" * deep,
+              "[" * deep + "1," + "]" * deep, "[" * deep + "]" * deep + "]"]
+    judged = judge_messages(outbox_rows(spark, bodies)).orderBy("alert_id").collect()
+    assert [r.is_valid for r in judged] == [True] * 4 + [False] * 5
+
+
+def test_jobs_that_share_an_outbox_get_their_own_messages(spark, scratch):
+    run, box = dt.datetime(2024, 1, 30, 9, 0), f"{scratch}/shared"
+    for _ in range(2):
+        for name in ("a", "b"):
+            sent = al.enqueue_alerts(spark, spark.createDataFrame([(name,)], "body string"), box, run)
+            assert [r.body for r in sent.collect()] == [name]
+    assert spark.read.parquet(box).count() == 2
 
 
 def test_split_keeps_every_row_once(spark):

@@ -35,13 +35,12 @@ def test_csv_subset_of_columns(spark, scratch):
 def test_register_tables_is_repeatable(spark, scratch):
     data = f"{scratch}/it's skus"
     spark.createDataFrame([("S1", 1.0)], "sku_id string, price double").write.parquet(data)
-    view = spark.createDataFrame([(1,)], "x int")
     for _ in range(2):
         out = files.register_tables(spark, "test_registry", f"{scratch}/db",
-                                    {"skus": data}, {"some_view": view})
+                                    {"skus": data}, {"some_view": "SELECT count(*) AS x FROM test_registry.skus"})
         assert sorted(tuple(r) for r in out.collect()) == [("skus", False), ("some_view", True)]
     assert spark.sql("select count(*) from test_registry.skus").first()[0] == 1
-    assert spark.sql("select x from some_view").first()[0] == 1
+    assert spark.sql("select x from test_registry.some_view").first()[0] == 1
 
 
 def test_export_query_writes_csv_and_raises_on_error(spark, scratch):
