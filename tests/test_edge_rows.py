@@ -187,8 +187,10 @@ def test_results_do_not_depend_on_partitioning(spark, t, curated):
 
 
 def test_stock_snapshot_history_carries_forward(t):
-    got = rows(inv.stock_snapshot_history(t["stock_logs"], "2024-01-30"),
-               "log_date", "store_id", "sku_id", "current_stock")
+    history = inv.stock_snapshot_history(t["stock_logs"], "2024-01-30")
+    assert history.count() <= t["stock_logs"].count()
+    days = history.selectExpr("explode(sequence(first_day, last_day)) log_date", "*")
+    got = rows(days, "log_date", "store_id", "sku_id", "current_stock")
     day = dt.date.fromisoformat
     assert got == [(day("2024-01-28"), 1, "S1", 50), (day("2024-01-29"), 1, "S1", 10),
                    (day("2024-01-29"), 1, "S2", 0), (day("2024-01-29"), 2, "S1", 12),
