@@ -33,15 +33,24 @@ BLOCKS = 6
 FAR_BITS = 8
 LONG_WORD = 4
 
+#: The bits of each byte value as eight counters of a byte each, which hold sums of up to 255 values.
+COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
 ROW = ["row_key", "text_key"]
 
 
+def votes(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each run of values, how many of them have each of the 64 bits set."""
+    pieces = -(-np.diff(np.r_[begins, len(values)]) // 255)
+    first = np.cumsum(pieces) - pieces
+    cuts = np.repeat(begins - 255 * first, pieces) + 255 * np.arange(pieces.sum())
+    octets = values.view(np.uint8).reshape(-1, 8)
+    counts = np.column_stack([np.add.reduceat(COUNTERS[octets[:, k]], cuts) for k in range(8)]).view(np.uint8)
+    return np.add.reduceat(counts, first, axis=0, dtype=np.int32)
+
+
 def simhash(words: Words, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """64-bit SimHash of lines; first: the first word of each line, with the end as last entry."""
-    def votes(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
-        return np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
-
     pairs, at = shingles(hashes, first, 2)
     begins = np.searchsorted(at, first[:-1])
     long = words.end - words.start >= LONG_WORD
@@ -62,7 +71,7 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = span_hashes(words.data, words.start, words.end)
         number = np.arange(len(hashes)) - np.repeat(new, np.diff(np.r_[new, len(hashes)]))
         whole = np.add.reduceat(mix(hashes + number.astype(np.uint64)), new) if len(new) else hashes
-        rows = batch.take(pa.array(owner))
+        rows = batch.select(["rank", *ROW]).take(pa.array(owner))
         yield pa.RecordBatch.from_arrays(
             [rows.column("rank"), rows.column("row_key"), rows.column("text_key"),
              pa.array((line - owner - np.searchsorted(breaks, words.texts[:-1])[owner]).astype(np.int32)),
