@@ -140,6 +140,7 @@ def similar_links(members: DataFrame, comparer: Comparer) -> DataFrame:
 
     members: ``item``, ``group`` and ``text``, each item once.
     """
+    members = stored(members, "clustered-texts")
     sizes = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / CHUNK_ROWS), F.ceil(F.sum(F.length("text")) / CHUNK_CHARS), F.lit(1)).cast("int").alias("chunks"))
     own = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
@@ -160,5 +161,3 @@ def similar_links(members: DataFrame, comparer: Comparer) -> DataFrame:
         return pa.table({"a": rows["item"].take(pa.array(a)), "b": rows["item"].take(pa.array(b))})
 
     return dealt.groupBy("group", "left", "right").applyInArrow(compare, f"a {kind}, b {kind}")
-
-
