@@ -25,6 +25,8 @@ from retailflow.llm.storage import stored
 #: may be similar, and from two numbers to whether they are.
 Comparer = Callable[[pa.Array], tuple[Callable[[int], np.ndarray], Callable[[int, int], bool]]]
 
+#: Links that a task takes at least when it writes labels, so that few links make few files.
+LINKS_PER_TASK = 20_000
 CHUNK_ROWS = 400
 CHUNK_CHARS = 8_000_000
 
@@ -72,6 +74,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     kind = links.schema["a"].dataType.simpleString()
     links = stored(links.mapInArrow(contracted, f"a {kind}, b {kind}").distinct(), "links")
+    tasks = 1 + links.count() // LINKS_PER_TASK
     edges = links.select(F.col("a").alias("item"), F.col("b").alias("other")).union(links.select("b", "a"))
     labels = stored(edges.groupBy("item").agg(F.least("item", F.min("other")).alias("group"))
                     .withColumn("moved", F.lit(True)), "labels")
@@ -82,7 +85,7 @@ def components(links: DataFrame) -> DataFrame:
                    .groupBy("item").agg(F.min("group").alias("group"), F.max("was").alias("was")))
         further = labels.select(F.col("item").alias("group"), F.col("group").alias("further"))
         labels = stored(nearest.join(further, "group").select(
-            "item", F.col("further").alias("group"), (F.col("further") != F.col("was")).alias("moved")), "labels")
+            "item", F.col("further").alias("group"), (F.col("further") != F.col("was")).alias("moved")).coalesce(tasks), "labels")
     return labels.select("item", "group")
 
 
