@@ -161,8 +161,9 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Groups ``(line, group)`` of different but similar lines; docs: ``row_key``, ``text_key``, ``text``."""
     distinct = stored(lines.groupBy("line", "sketch").agg(F.min(F.struct(*ROW, "number")).alias("at")), "distinct-lines")
     sketches = distinct.select("sketch").distinct()
-    clusters = candidate_clusters(sketches.select(F.explode(block_keys("sketch")).alias("bucket"),
-                                                  F.col("sketch").alias("item"), "sketch"), FAR_BITS)
+    bits = sketches.select(F.col("sketch").alias("item"), F.unhex(F.lpad(F.hex("sketch"), 16, "0")).alias("sketch"))
+    clusters = candidate_clusters(sketches.select(F.explode(block_keys("sketch")).alias("bucket"), F.col("sketch").alias("item")),
+                                  bits, FAR_BITS)
     grouped = (distinct.join(clusters.withColumnRenamed("item", "sketch"), "sketch", "left")
                .select("line", "at", F.coalesce("group", "sketch").alias("group")))
     shared = stored(grouped.groupBy("group").count().filter("count > 1").select("group"), "shared")

@@ -1,7 +1,8 @@
-"""Groups of similar texts from hashed buckets, without ever listing all pairs of a bucket.
+"""Groups of similar texts from hashed buckets, returning only links that connect something new.
 
-1. ``candidate_clusters``: items are sorted by bucket, and each is linked to the next ones
-   of its bucket unless their bit sketches lie far apart.  Connected items form a cluster.
+1. ``candidate_clusters``: the bit sketches of all items of a bucket are compared, and items
+   are linked unless theirs lie far apart.  Connected items form a cluster.  Large buckets
+   are cut into chunks as clusters are in the next step.
 2. ``similar_links``: the texts of a cluster are compared exactly.  A large cluster is cut
    into chunks, and each pair of chunks is compared in a task of its own, so every two
    texts of a cluster meet while no task holds more than two chunks.  Only links that join
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
@@ -28,6 +29,7 @@ Comparer = Callable[[pa.Array], tuple[Callable[[int], np.ndarray], Callable[[int
 #: Links that a task takes at least when it writes labels, so that few links make few files.
 LINKS_PER_TASK = 20_000
 CHUNK_ROWS = 400
+CHUNK_SKETCHES = 2000
 CHUNK_CHARS = 8_000_000
 
 
@@ -89,53 +91,75 @@ def components(links: DataFrame) -> DataFrame:
     return labels.select("item", "group")
 
 
-def neighbours(far_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Link each row to the two before it that are in its bucket, in rows sorted by bucket.
+def sketch_bits(column: pa.Array) -> np.ndarray:
+    """Binary values of one length, a multiple of eight bytes, as rows of 64-bit numbers."""
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].reshape(len(column), -1).view(np.uint64)
 
-    The two first and last rows come back unlinked (``a`` is null), for links across partitions.
-    """
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, last = ["a", "b", "bucket", "sketch"], None
 
-        def loose(rows: pa.Table) -> pa.RecordBatch:
-            item = rows["item"].combine_chunks()
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(len(item), item.type), item, rows["bucket"].combine_chunks(), rows["sketch"].combine_chunks()], names=names)
+def close_links(rows: pa.Table, far_bits: int) -> pa.RecordBatch:
+    """Links that connect the rows of each part whose sketches differ in at most ``far_bits`` bits.
 
+    Every two rows of a part are compared, unless they are connected already.
+    """
+    part, item = rows["part"].to_numpy(), rows["item"].combine_chunks()
+    sketch = sketch_bits(rows["sketch"].combine_chunks())
+    begin = np.searchsorted(part, part)
+    groups, label, found = Groups(len(part)), np.arange(len(part)), []
+    at, back = np.arange(len(part)), 1
+    while len(at := at[at - back >= begin[at]]):
+        apart = at[label[at] != label[at - back]]
+        near = apart[np.bitwise_count(sketch[apart] ^ sketch[apart - back]).sum(axis=1, dtype=np.int64) <= far_bits]
+        for i in near.tolist():
+            if groups.top(i) != groups.top(i - back):
+                groups.join(i, i - back)
+                found.append((i - back, i))
+        if len(near):
+            label = np.array(groups.root)
+            while (label != label[label]).any():
+                label = label[label]
+        back += 1
+    a, b = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ((), ())))
+    return pa.RecordBatch.from_arrays([item.take(a), item.take(b)], names=["a", "b"])
+
+
+def linked_parts(far_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``close_links`` to rows sorted by part, each part as a whole."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_rows = None
         for batch in batches:
+            if not len(batch):
+                continue
             rows = pa.Table.from_batches([batch])
-            if last is None:
-                yield loose(rows.slice(0, 2))
-            else:
-                rows = pa.concat_tables([last, rows])
-            bucket, sketch = rows["bucket"].to_numpy(), rows["sketch"].to_numpy()
-            new, item = 0 if last is None else len(last), rows["item"].combine_chunks()
-            for back in (1, 2):
-                at = np.arange(max(new, back), len(bucket))
-                at = at[(bucket[at] == bucket[at - back]) & (np.bitwise_count((sketch[at] ^ sketch[at - back]).view(np.uint64)) <= far_bits)]
-                yield pa.RecordBatch.from_arrays([item.take(pa.array(at - back)), item.take(pa.array(at)),
-                                                  pa.array(bucket[at]), pa.array(sketch[at])], names=names)
-            last = rows.slice(max(0, len(rows) - 2))
-        if last is not None:
-            yield loose(last)
+            if open_rows is not None:
+                rows = pa.concat_tables([open_rows, rows])
+            part = rows["part"].to_numpy()
+            last = int(np.searchsorted(part, part[-1]))
+            if last:
+                yield close_links(rows.slice(0, last), far_bits)
+            open_rows = rows.slice(last)
+        if open_rows is not None:
+            yield close_links(open_rows, far_bits)
     return link
 
 
-def candidate_clusters(buckets: DataFrame, far_bits: int) -> DataFrame:
-    """Clusters ``(item, group)`` of items that share a bucket; items alone in theirs are left out.
+def candidate_clusters(buckets: DataFrame, sketches: DataFrame, far_bits: int) -> DataFrame:
+    """Clusters ``(item, group)`` of items that share a bucket; items without a near one in theirs are left out.
 
-    buckets: ``bucket``, ``item`` and ``sketch`` (64 bits as a long), each item once per bucket.
-    Rows are sorted by bucket over all partitions, so a bucket of any size is split between tasks,
-    and each item is linked to those next to it unless more than ``far_bits`` bits differ.
+    buckets: ``bucket`` and ``item``, each item once per bucket.  sketches: ``item`` and ``sketch``
+    (binary, of one length).  Every two items of a bucket meet; they are linked if at most
+    ``far_bits`` bits of their sketches differ.
     """
     kind = buckets.schema["item"].dataType.simpleString()
-    order = ["bucket", "sketch", "item"]
-    found = stored(buckets.select("item", "bucket", "sketch").repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(neighbours(far_bits), f"a {kind}, b {kind}, bucket bigint, sketch bigint"), "neighbours")
-    ends = found.filter("a is null").select("b", "bucket").distinct()
-    before = F.lag("b").over(Window.partitionBy("bucket").orderBy("b"))
-    across = ends.withColumn("a", before).filter("a is not null").select("a", "b")
-    return components(found.filter("a is not null").select("a", "b").union(across).distinct())
+    shared = stored(buckets.groupBy("bucket").count().filter("count > 1")
+                    .select("bucket", F.ceil(F.col("count") / CHUNK_SKETCHES).cast("int").alias("chunks")), "shared-buckets")
+    own = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
+    dealt = (buckets.join(shared, "bucket").join(sketches, "item")
+             .select("item", "sketch", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+             .select("item", "sketch", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
+    links = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(linked_parts(far_bits), f"a {kind}, b {kind}")
+    return components(links)
 
 
 def similar_links(members: DataFrame, comparer: Comparer) -> DataFrame:

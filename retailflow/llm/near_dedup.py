@@ -82,10 +82,10 @@ def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
         for k in range(BAND_REGISTERS):
             bands = mix(bands * STEPS[1] + held[:, k * BANDS:(k + 1) * BANDS])
-        bits = np.packbits((mix(held[:, :64]) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
+        bits = np.packbits((mix(held[:, :64]) & np.uint64(1)).astype(np.uint8), axis=1)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS),
                                          pa.array(bands.view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(texts)), lists, pa.array(bits)],
+        yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(texts)), lists, pa.array([x.tobytes() for x in bits], pa.binary())],
                                          names=["item", "bands", "sketch"])
 
 
@@ -114,9 +114,9 @@ def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts that are in no class with another text are left out, and so are texts without words.
     """
     texts = docs.select(text_key(text).alias("item"), whole_text(text).alias("text"))
-    signs = stored(texts.mapInArrow(signed, "item binary, bands array<bigint>, sketch bigint")
+    signs = stored(texts.mapInArrow(signed, "item binary, bands array<bigint>, sketch binary")
                    .groupBy("item").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "signatures")
-    clusters = candidate_clusters(signs.select(F.explode("bands").alias("bucket"), "item", "sketch"), FAR_BITS)
+    clusters = candidate_clusters(signs.select(F.explode("bands").alias("bucket"), "item"), signs.select("item", "sketch"), FAR_BITS)
     members = texts.dropDuplicates(["item"]).join(clusters, "item")
     return components(similar_links(members, same_runs()))
 

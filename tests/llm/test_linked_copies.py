@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from retailflow.llm import line_dedup, near_dedup
+from retailflow.llm import line_dedup, linking, near_dedup
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "st", "r", "l") for c in ("a", "os", "im", "ed", "y")]
 
@@ -89,3 +89,13 @@ def test_edit_distance():
     for _ in range(300):
         a, b = ([draw.choice("abc") for _ in range(draw.randrange(6))] for _ in range(2))
         assert line_dedup.edit_distance(a, b) == plain_distance(a, b)
+
+
+def test_all_items_of_a_bucket_meet(spark, monkeypatch):
+    far = [0, 0x0F0F, 0xF0F0 << 16, 1]
+    rows = [(k, x.to_bytes(8, "little")) for k, x in enumerate(far)]
+    sketches = spark.createDataFrame(rows, "item long, sketch binary")
+    for size in (2000, 1):
+        monkeypatch.setattr(linking, "CHUNK_SKETCHES", size)
+        found = linking.candidate_clusters(sketches.selectExpr("7L bucket", "item"), sketches, 3)
+        assert {(r["item"], r["group"]) for r in found.collect()} == {(0, 0), (3, 0)}
