@@ -1,66 +1,71 @@
 """Fuzzy de-duplication of lines over a whole corpus.
 
-A line is compared as its words in lower case, without punctuation.  Its SimHash takes,
-for each of 64 bits, the majority over the hashes of its word pairs and longer words (short
-words are shared by too many lines).  The bits are cut into
-blocks; two lines that differ in at most ``MAX_DISTANCE`` bits agree in the other blocks,
-so lines that share some choice of blocks are candidates.  Candidates are compared by edit
-similarity, similar lines are linked, and of each connected group of lines only the first
-occurrence in the corpus stays.
+A line is compared as its words in lower case, without punctuation.  Its signature has the
+smallest of its word pairs under each of ``BANDS * BAND_REGISTERS`` orders; a pair that
+repeats counts as another one each time.  An edit changes at most two pairs, so lines with
+an edit similarity of 0.85 have at least half of their pairs in common and agree in
+all registers of some band with a probability of about 0.99.  Such lines are candidates.
+Candidates are compared by edit similarity, similar lines are linked, and of each connected
+group of lines only the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from retailflow.llm.linking import candidate_clusters, components, similar_links
 from retailflow.llm.rows import row_hash, text_key, whole_text
 from retailflow.llm.storage import stored
-from retailflow.llm.words import PUNCTUATION, Words, bounded, mix, scan_words, shingles, span_hashes
+from retailflow.llm.words import PUNCTUATION, bounded, mix, powers, scan_words, shingles, span_hashes
 
 SIMILARITY = 0.85
-#: Candidates are sure to be found up to this many differing bits.
-MAX_DISTANCE = 3
-#: Three of six blocks hold 32 bits; take more blocks for more than some billion distinct lines.
-BLOCKS = 6
-FAR_BITS = 8
-LONG_WORD = 4
+#: Shorter lines are only similar to equal ones, as one edit is too much.
+LEAST_WORDS = 6
+BANDS, BAND_REGISTERS = 32, 3
+#: Of 192 sketch bits, half differ between unrelated lines and a quarter at half the pairs in common.
+FAR_BITS = 72
+#: Words are counted in so many bins before edit distances are worked out.
+BINS = 64
 
-#: The bits of each byte value as eight counters of a byte each, which hold sums of up to 255 values.
-COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+#: Odd factors that put hashes into independent orders.
+ORDERS = powers(0xD1342543DE82EF95, BANDS * BAND_REGISTERS + 1)[1:]
 
 ROW = ["row_key", "text_key"]
 
 
-def votes(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """For each run of values, how many of them have each of the 64 bits set."""
-    pieces = -(-np.diff(np.r_[begins, len(values)]) // 255)
-    first = np.cumsum(pieces) - pieces
-    cuts = np.repeat(begins - 255 * first, pieces) + 255 * np.arange(pieces.sum())
-    octets = values.view(np.uint8).reshape(-1, 8)
-    counts = np.column_stack([np.add.reduceat(COUNTERS[octets[:, k]], cuts) for k in range(8)]).view(np.uint8)
-    return np.add.reduceat(counts, first, axis=0, dtype=np.int32)
+def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band hashes (32 bits each) and sketches (bytes) of lines.
 
-
-def simhash(words: Words, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of lines; first: the first word of each line, with the end as last entry."""
+    first: the first word of each line, with the end as last entry; each line has a word.
+    """
     pairs, at = shingles(hashes, first, 2)
     begins = np.searchsorted(at, first[:-1])
-    long = words.end - words.start >= LONG_WORD
-    ones = votes(pairs, begins) + votes(np.where(long, hashes, np.uint64(0)), first[:-1])
-    counts = np.diff(np.r_[begins, len(pairs)]) + np.add.reduceat(long.astype(np.int32), first[:-1])
-    return np.packbits(2 * ones > counts[:, None], axis=1).view(np.int64).ravel()
+    line = np.repeat(np.arange(len(begins), dtype=np.uint64), np.diff(np.r_[begins, len(pairs)]))
+    own = pairs + mix(line + np.uint64(1))
+    order = np.argsort(own)
+    new = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
+    times = np.empty(len(pairs), np.uint64)
+    times[order] = np.arange(len(pairs)) - np.repeat(new, np.diff(np.r_[new, len(pairs)]))
+    pairs = mix(pairs + times)
+    least = mix(np.column_stack([np.minimum.reduceat(pairs * factor, begins) for factor in ORDERS]))
+    bands = np.zeros((len(begins), BANDS), np.uint64)
+    for k in range(BAND_REGISTERS):
+        bands = mix(bands * ORDERS[0] + least[:, k::BAND_REGISTERS])
+    bits = np.concatenate([least & np.uint64(1), least >> np.uint64(1) & np.uint64(1)], axis=1)
+    return (bands >> np.uint64(32)).astype(np.uint32).view(np.int32), np.packbits(bits.astype(np.uint8), axis=1)
 
 
 def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line with a word: its row, its number in the text, a hash of its words and its SimHash."""
+    """For each line with a word: its row, its number in the text, a hash of its words and its signature.
+
+    Lines with too few words to be similar to others have none.
+    """
     for batch in bounded(batches, "text"):
         words = scan_words(batch.column("text"), lower=True, between=PUNCTUATION)
         breaks = np.flatnonzero(words.data == 10)
@@ -71,23 +76,19 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = span_hashes(words.data, words.start, words.end)
         number = np.arange(len(hashes)) - np.repeat(new, np.diff(np.r_[new, len(hashes)]))
         whole = np.add.reduceat(mix(hashes + number.astype(np.uint64)), new) if len(new) else hashes
+        sizes = np.diff(np.r_[new, len(hashes)])
+        long = sizes >= LEAST_WORDS
+        bands, sketches = [None] * len(new), [None] * len(new)
+        if long.any():
+            found = signatures(hashes[np.repeat(long, sizes)], np.r_[0, np.cumsum(sizes[long])])
+            for k, band, sketch in zip(np.flatnonzero(long).tolist(), *found):
+                bands[k], sketches[k] = band, sketch.tobytes()
         rows = batch.select(["rank", *ROW]).take(pa.array(owner))
         yield pa.RecordBatch.from_arrays(
             [rows.column("rank"), rows.column("row_key"), rows.column("text_key"),
              pa.array((line - owner - np.searchsorted(breaks, words.texts[:-1])[owner]).astype(np.int32)),
-             pa.array(whole.view(np.int64)), pa.array(simhash(words, hashes, np.r_[new, len(hashes)]) if len(new) else whole.view(np.int64))],
-            names=["rank", *ROW, "number", "line", "sketch"])
-
-
-def block_keys(sketch: str, blocks: int = BLOCKS, distance: int = MAX_DISTANCE) -> Column:
-    """A key for each choice of ``blocks - distance`` blocks, made of the bits of these blocks."""
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:])]
-    keys = []
-    for k, chosen in enumerate(combinations(masks, blocks - distance)):
-        mask = sum(chosen)
-        keys.append(F.xxhash64(F.lit(k), F.col(sketch).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))))
-    return F.array(*keys)
+             pa.array(whole.view(np.int64)), pa.array(bands, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
+            names=["rank", *ROW, "number", "line", "bands", "sketch"])
 
 
 def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
@@ -119,14 +120,15 @@ def same_wording(similarity: float = SIMILARITY) -> Callable:
     def comparer(column: pa.Array) -> tuple[Callable, Callable]:
         lines = [plain_words(x) for x in column.to_pylist()]
         lengths = np.array([len(x) for x in lines])
-        words = scan_words(column, lower=True, between=PUNCTUATION)
-        sketch = simhash(words, span_hashes(words.data, words.start, words.end), words.first).view(np.uint64)
+        bins = np.fromiter((hash(word) % BINS for line in lines for word in line), np.int64, lengths.sum())
+        counts = np.bincount(np.repeat(np.arange(len(lines)) * BINS, lengths) + bins, minlength=len(lines) * BINS)
+        counts = counts.reshape(-1, BINS).astype(np.int32)
 
         def near(i: int) -> np.ndarray:
-            longest = np.maximum(lengths[i + 1:], lengths[i])
-            alike = (np.abs(lengths[i + 1:] - lengths[i]) <= (1 - similarity) * longest + 1e-9) & (
-                np.bitwise_count(sketch[i + 1:] ^ sketch[i]) <= FAR_BITS)
-            return np.flatnonzero(alike) + i + 1
+            """Lines whose word counts don't rule out similarity: each edit adds, removes or swaps one word."""
+            added = np.maximum(counts[i + 1:] - counts[i], 0).sum(axis=1)
+            least = np.maximum(added, added - lengths[i + 1:] + lengths[i])
+            return np.flatnonzero(least <= (1 - similarity) * np.maximum(lengths[i + 1:], lengths[i]) + 1e-9) + i + 1
 
         def similar(i: int, j: int) -> bool:
             return edit_distance(lines[i], lines[j]) <= (1 - similarity) * max(lengths[i], lengths[j]) + 1e-9
@@ -159,15 +161,12 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Groups ``(line, group)`` of different but similar lines; docs: ``row_key``, ``text_key``, ``text``."""
-    distinct = stored(lines.groupBy("line", "sketch").agg(F.min(F.struct(*ROW, "number")).alias("at")), "distinct-lines")
-    sketches = distinct.select("sketch").distinct()
-    bits = sketches.select(F.col("sketch").alias("item"), F.unhex(F.lpad(F.hex("sketch"), 16, "0")).alias("sketch"))
-    clusters = candidate_clusters(sketches.select(F.explode(block_keys("sketch")).alias("bucket"), F.col("sketch").alias("item")),
-                                  bits, FAR_BITS)
-    grouped = (distinct.join(clusters.withColumnRenamed("item", "sketch"), "sketch", "left")
-               .select("line", "at", F.coalesce("group", "sketch").alias("group")))
-    shared = stored(grouped.groupBy("group").count().filter("count > 1").select("group"), "shared")
-    members = stored(grouped.join(shared, "group"), "members")
+    distinct = stored(lines.filter("sketch is not null").groupBy("line").agg(
+        F.min(F.struct(*ROW, "number")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-lines")
+    buckets = (distinct.select(F.col("line").alias("item"), F.posexplode("bands").alias("band", "hash"))
+               .select("item", F.expr("shiftleft(cast(band as bigint), 32) + hash").alias("bucket")))
+    clusters = candidate_clusters(buckets, distinct.select(F.col("line").alias("item"), "sketch"), FAR_BITS)
+    members = stored(distinct.select("line", "at").join(clusters.withColumnRenamed("item", "line"), "line"), "members")
     wanted = (members.groupBy("at.row_key", "at.text_key")
               .agg(F.collect_list(F.struct(F.col("at.number").alias("number"), "line")).alias("wanted")))
     texts = (docs.dropDuplicates(ROW).join(stored(wanted, "wanted"), ROW).select("text", "wanted")
@@ -190,7 +189,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
                         F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text]).alias("row"))
     rank = keyed.schema["rank"].dataType.simpleString()
     lines = stored(keyed.select("rank", *ROW, "text").mapInArrow(
-        hashed_lines, f"rank {rank}, row_key bigint, text_key binary, number int, line bigint, sketch bigint"), "lines")
+        hashed_lines, f"rank {rank}, row_key bigint, text_key binary, number int, line bigint, bands array<int>, sketch binary"), "lines")
     first = F.struct("rank", *ROW, "number")
     seen = lines.groupBy("line").agg(F.min(first).alias("first"), F.count("*").alias("times"))
     groups = line_groups(keyed.select(*ROW, "text"), lines)

@@ -91,6 +91,18 @@ def test_edit_distance():
         assert line_dedup.edit_distance(a, b) == plain_distance(a, b)
 
 
+def test_lines_at_the_limit_of_similarity_are_found(spark):
+    draw, lines = random.Random(3), []
+    for seed in range(400):
+        line = invented(seed, draw.choice([7, 14, 20, 40]))
+        places = draw.sample(range(len(line)), int(0.15 * len(line)))
+        lines += [" ".join(line), " ".join(changed(line, places, f"v{seed}x"))]
+    table = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.lost for r in line_dedup.drop_repeated_lines(table, lost="lost").collect()}
+    assert not any(found[k] for k in range(0, 800, 2))
+    assert sum(found[k] for k in range(1, 800, 2)) >= 0.97 * 400
+
+
 def test_all_items_of_a_bucket_meet(spark, monkeypatch):
     far = [0, 0x0F0F, 0xF0F0 << 16, 1]
     rows = [(k, x.to_bytes(8, "little")) for k, x in enumerate(far)]
