@@ -55,16 +55,21 @@ def placed(texts: DataFrame) -> DataFrame:
 
 
 def linked(spans: DataFrame) -> DataFrame:
-    """Strong spans, and weak ones with a complementary part within the scope."""
+    """Strong spans, and weak ones with a complementary part within the scope, counted from end to start.
+
+    A part is in every cell of the text that it touches, and looked for up to the scope on both sides.
+    """
     secret = F.col("kind").isin(SECRETS)
-    parts = spans.withColumns({"secret": secret, "cell": F.floor(F.col("start") / SCOPE)})
-    near = parts.select("text_key", F.explode(F.array(F.col("cell") - 1, "cell", F.col("cell") + 1)).alias("cell"),
-                        F.col("start").alias("other"), F.col("secret").alias("other_secret")).distinct()
-    weak = parts.filter(F.col("kind").isin(list(WEAK))).alias("p")
+    cells = lambda low, high: F.explode(F.sequence(F.floor(low / SCOPE), F.floor(high / SCOPE))).alias("cell")
+    start, end = F.col("start"), F.col("end")
+    near = spans.select("text_key", cells(start - SCOPE, end + SCOPE), start.alias("from"), end.alias("to"), secret.alias("other_secret"))
+    weak = (spans.filter(F.col("kind").isin(list(WEAK)))
+            .select("text_key", "kind", "start", "end", secret.alias("secret"), cells(start, end)).alias("p"))
+    gap = F.greatest("p.start", "n.from") - F.least("p.end", "n.to")
     beside = ((F.col("p.text_key") == F.col("n.text_key")) & (F.col("p.cell") == F.col("n.cell"))
-              & (F.abs(F.col("p.start") - F.col("n.other")) <= SCOPE) & (F.col("p.secret") != F.col("n.other_secret")))
+              & (gap <= SCOPE) & (F.col("p.secret") != F.col("n.other_secret")))
     return (spans.filter(F.col("kind").isin(list(STRONG)))
-            .union(weak.join(near.alias("n"), beside, "left_semi").select("text_key", "kind", "start", "end")))
+            .union(weak.join(near.alias("n"), beside, "left_semi").select("text_key", "kind", "start", "end").distinct()))
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
