@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Every distinct run of five words is an element whose weight grows with the logarithm of
-how often the text repeats it.  An element arrives at each register of a signature after
-an exponential waiting time with its weight as rate, in order of time; a register keeps
-the element that arrives first.  An element is given up as soon as its next arrival is
-later than what all registers hold.  Two texts agree in a register with the probability
-Jaccard similarity of their weighted elements.
+Every distinct run of five words is an element.  All weigh the same however often the text
+repeats them, as texts are compared by their sets of runs in the end.  An element arrives at
+each register of a signature after an exponential waiting time with its weight as rate, in
+order of time; a register keeps the element that arrives first.  An element is given up as
+soon as its next arrival is later than what all registers hold.  Two texts agree in a
+register with the probability Jaccard similarity of their elements.
 
 Texts that agree in all registers of some band are candidates.  Candidates are compared
 exactly by their sets of word runs, and texts with a similarity of at least 0.8 are linked;
@@ -38,8 +38,8 @@ FAR_BITS = 22
 STEPS = powers(0xD1342543DE82EF95, REGISTERS + 1)
 
 
-def elements(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word runs of each text, ordered by text: (text number, hash, times it occurs)."""
+def elements(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct word runs of each text, ordered by text: (text number, hash)."""
     words = scan_words(column, lower=True)
     run, at = shingles(span_hashes(words.data, words.start, words.end), words.first, size)
     owner = words.owner[at]
@@ -47,8 +47,7 @@ def elements(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     run, owner = run[order], owner[order]
     new = np.ones(len(run), bool)
     new[1:] = (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])
-    begins = np.flatnonzero(new)
-    return owner[begins], run[begins], np.diff(np.r_[begins, len(run)])
+    return owner[new], run[new]
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -76,9 +75,9 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts
 def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band hashes and a 64-bit sketch for each text that has a word."""
     for batch in bounded(batches, "text", rows=2000):
-        owner, element, times = elements(batch.column("text"), SHINGLE_WORDS)
+        owner, element = elements(batch.column("text"), SHINGLE_WORDS)
         texts, number = np.unique(owner, return_inverse=True)
-        held = signatures(number, element, 1 + np.log(times), len(texts))
+        held = signatures(number, element, np.ones(len(element)), len(texts))
         bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
         for k in range(BAND_REGISTERS):
             bands = mix(bands * STEPS[1] + held[:, k * BANDS:(k + 1) * BANDS])
@@ -92,7 +91,7 @@ def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def same_runs(similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> Callable:
     """Compare texts by their sets of word runs: common runs over all runs of the two."""
     def comparer(column: pa.Array) -> tuple[Callable, Callable]:
-        owner, run, _ = elements(column, size)
+        owner, run = elements(column, size)
         kinds, number = np.unique(run, return_inverse=True)
         edges = np.searchsorted(owner, np.arange(len(column) + 1))
         sizes = np.diff(edges)

@@ -59,6 +59,15 @@ def test_one_document_of_each_class_stays(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes_of_all_pairs(texts).values()))
 
 
+def test_repeated_passages_hide_no_copies(spark):
+    rows = []
+    for seed in range(12):
+        passage, rest = " ".join(invented(seed, 60)), " ".join(invented(seed + 50, 60))
+        rows += [(2 * seed, f"{passage} {rest}"), (2 * seed + 1, f"{passage} " * 1000 + rest)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {k: k - k % 2 for k in range(24)}
+
+
 def test_no_documents(documents):
     _, table = documents
     assert near_dedup.near_duplicates(table.limit(0)).count() == 0
