@@ -1,10 +1,11 @@
 """Benchmark decontamination that also catches re-parameterised questions.
 
 Texts and benchmark items are read as templates: a number, a name or a unit of measure
-becomes a placeholder of its type, called a slot; other words stay, in lower case.  Runs of
-template words are hashed and joined between corpus and benchmark.  Matches that lie on one
-diagonal (the same distance between place in the text and place in the item) belong to one
-copy.  A copy counts if it covers enough of the item and its slots are filled consistently:
+becomes a placeholder of its type, called a slot; other words stay, in lower case.  Slots of one
+type in a row are one slot, so ``48`` may become ``1,200`` and one name two.  Runs of template words are hashed and joined between corpus and
+benchmark.  Matches that lie on one diagonal (the same distance between place in the text and
+place in the item), or on neighbouring ones as words are added or left out, belong to one copy.
+A copy counts if it covers enough of the item and its slots are filled consistently:
 wherever the item repeats a value, the text repeats what stands for it.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.rows import text_key, whole_text
@@ -26,6 +27,8 @@ WINDOW_WORDS = 8
 COVERAGE = 0.4
 #: Windows need this many words that aren't slots.
 LEAST_WORDS = 4
+#: Diagonals up to this far apart belong to one copy.
+GAP = 4
 #: Size of the map of benchmark hashes by which windows are sifted before the join.
 SIEVE_BITS = 1 << 22
 
@@ -45,8 +48,11 @@ def known(words: list[str]) -> np.ndarray:
     return np.sort(span_hashes(found.data, found.start, found.end))
 
 
-def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Window hashes, the word each begins with, values of all slots (0 elsewhere), first word of each text."""
+def templates(column: pa.Array, capitals: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Window hashes, the word each begins with, values of all slots (0 elsewhere), first word of each text.
+
+    Words are counted with each row of slots as one.  capitals: whether capitals tell names.
+    """
     plain = scan_words(column, between=PUNCTUATION)
     lower = scan_words(column, lower=True, between=PUNCTUATION)
     value = span_hashes(lower.data, lower.start, lower.end)
@@ -60,24 +66,32 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     opening[1:] |= stops[plain.start[1:]] > stops[plain.end[:-1]]
     number = ((initial >= 48) & (initial <= 57)) | np.isin(value, known(NUMBERS))
     unit = np.isin(value, known(UNITS))
-    name = (capital & ~opening) | np.isin(value, known(FIRST_NAMES))
+    name = (capital & ~opening & capitals) | np.isin(value, known(FIRST_NAMES))
     kind = np.select([number, unit, name], [1, 2, 3], 0)
+    begins = np.ones(len(kind), bool)
+    begins[1:] = (kind[1:] == 0) | (kind[1:] != kind[:-1])
+    begins[lower.first[:-1][np.diff(lower.first) > 0]] = True
+    at = np.flatnonzero(begins)
+    number = np.arange(len(kind)) - np.repeat(at, np.diff(np.r_[at, len(kind)]))
+    slots = np.where(kind[at] > 0, np.add.reduceat(mix(value + number.astype(np.uint64)), at), np.uint64(0))
+    first = np.r_[0, np.cumsum(begins)][lower.first]
+    kind, value = kind[at], value[at]
     word = np.where(kind > 0, mix(kind.astype(np.uint64)), value)
-    windows, at = shingles(word, lower.first, WINDOW_WORDS)
+    windows, at = shingles(word, first, WINDOW_WORDS)
     literal = np.r_[0, np.cumsum(kind == 0)]
     ends = np.minimum(at + WINDOW_WORDS, len(word))
     enough = literal[ends] - literal[at] >= LEAST_WORDS
-    return windows[enough], at[enough], np.where(kind > 0, value, np.uint64(0)), lower.first
+    return mix(windows[enough] + np.uint64(capitals)), at[enough], slots, first
 
 
 def template_windows(sieve: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows of each text: its key, the window's hash and place, and the values of its slots.
+    """Windows of each text: its key, whether capitals tell names, the window's hash and place, and the values of its slots.
 
     sieve: bits of the hashes looked for; other windows are left out.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            window, at, slots, first = templates(batch.column("text"))
+        for batch, capitals in ((batch, x) for batch in bounded(batches, "text") for x in (True,)):
+            window, at, slots, first = templates(batch.column("text"), capitals)
             if sieve is not None:
                 place = window % np.uint64(SIEVE_BITS)
                 wanted = (sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
@@ -87,8 +101,8 @@ def template_windows(sieve: np.ndarray | None) -> Callable[[Iterator[pa.RecordBa
             values = padded[at[:, None] + np.arange(WINDOW_WORDS)]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS), pa.array(values.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(owner)), pa.array(window.view(np.int64)),
-                 pa.array((at - first[owner]).astype(np.int64)), lists], names=["key", "window", "place", "slots"])
+                [batch.column("key").take(pa.array(owner)), pa.array(np.full(len(at), capitals)), pa.array(window.view(np.int64)),
+                 pa.array((at - first[owner]).astype(np.int64)), lists], names=["key", "capitals", "window", "place", "slots"])
     return windows
 
 
@@ -102,24 +116,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id:
     items = benchmark.select(F.struct(F.col(item_id).alias("id"), text_key(item_text).alias("text")).alias("key"),
                              whole_text(item_text).alias("text")).distinct()
     kind = items.schema["key"].dataType.simpleString()
-    wanted = stored(items.mapInArrow(template_windows(None), f"key {kind}, window bigint, place bigint, slots array<bigint>"),
+    wanted = stored(items.mapInArrow(template_windows(None), f"key {kind}, capitals boolean, window bigint, place bigint, slots array<bigint>"),
                     "benchmark-windows")
-    sizes = wanted.groupBy("key").agg(F.countDistinct("place").alias("windows"))
-    wanted = stored(wanted.join(sizes, "key").select(F.col("key").alias("item"), "windows", "window", F.col("place").alias("item_place"),
+    sizes = wanted.groupBy("key", "capitals").agg(F.countDistinct("place").alias("windows"))
+    wanted = stored(wanted.join(sizes, ["key", "capitals"]).select(F.col("key").alias("item"), "windows", "window", F.col("place").alias("item_place"),
                                                      F.col("slots").alias("item_slots")), "benchmark-windows")
     places = wanted.select(F.expr(f"cast(window & {SIEVE_BITS - 1} as int)").alias("place")).distinct().toPandas()["place"]
     bits = np.zeros(SIEVE_BITS, np.uint8)
     bits[places.to_numpy(np.int64)] = 1
     texts = docs.select(text_key(text).alias("key"), whole_text(text).alias("text"))
     found = texts.mapInArrow(template_windows(np.packbits(bits, bitorder="little")),
-                             "key binary, window bigint, place bigint, slots array<bigint>")
+                             "key binary, capitals boolean, window bigint, place bigint, slots array<bigint>")
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    copies = (found.dropDuplicates(["key", "place"]).join(wanted, "window")
-              .groupBy("key", "item", "windows", (F.col("place") - F.col("item_place")).alias("diagonal"))
-              .agg(F.countDistinct("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled")))
+    # The hash of a window tells the two readings apart, so only windows of one reading join.
+    copy = ["key", "item", "capitals", "windows"]
+    diagonals = (found.dropDuplicates(["key", "capitals", "place"]).join(wanted, "window")
+                 .groupBy(*copy, (F.col("place") - F.col("item_place")).alias("diagonal"))
+                 .agg(F.collect_set("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled")))
+    near = Window.partitionBy("key", "item", "capitals").orderBy("diagonal")
+    merged = (diagonals.withColumn("apart", (F.col("diagonal") - F.lag("diagonal").over(near) > GAP).cast("int"))
+              .withColumn("part", F.coalesce(F.sum("apart").over(near), F.lit(0))))
+    union = lambda name: F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
     consistent = F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda x: x["item_slots"])))
-    return (copies.filter(consistent & (F.col("matched") >= COVERAGE * F.col("windows")))
-            .groupBy(F.col("key").alias("text_key")).agg(F.sort_array(F.collect_set("item.id")).alias("items")))
+    whole = consistent & (F.size("matched") >= COVERAGE * F.col("windows"))
+    # A passage that the item repeats can also match beside its own diagonal, so one diagonal is enough.
+    copies = (merged.withColumn("alone", whole).groupBy(*copy, "part")
+              .agg(union("matched"), union("filled"), F.max("alone").alias("alone")).filter(F.col("alone") | whole))
+    return copies.groupBy(F.col("key").alias("text_key")).agg(F.sort_array(F.collect_set("item.id")).alias("items"))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:

@@ -25,6 +25,16 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_copies_of_other_lengths_are_found(spark):
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    texts = [QUESTION.replace("48", "1,200"), QUESTION.replace("Natalia", "Mary Ann"), QUESTION.replace("half as", "only half as"),
+             QUESTION.replace("then she", "then later she").replace("did", "then did"),
+             QUESTION.replace("48", "3.50"), QUESTION.replace("48", "1,200", 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r["items"] for r in decontamination.benchmark_overlap(docs, items).collect()}
+    assert found == {0: [7], 1: [7], 2: [7], 3: [7], 4: [7], 5: None}
+
+
 def test_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500), ("c", 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
