@@ -2,7 +2,9 @@
 
 Texts and benchmark items are read as templates: a number, a name or a unit of measure
 becomes a placeholder of its type, called a slot; other words stay, in lower case.  Slots of one
-type in a row are one slot, so ``48`` may become ``1,200`` and one name two.  Runs of template words are hashed and joined between corpus and
+type in a row are one slot, so ``48`` may become ``1,200`` and one name two.  Each text is read
+twice: with capitals inside sentences as names, and without regard to case, for copies in
+capitals or title case.  Runs of template words are hashed and joined between corpus and
 benchmark.  Matches that lie on one diagonal (the same distance between place in the text and
 place in the item), or on neighbouring ones as words are added or left out, belong to one copy.
 A copy counts if it covers enough of the item and its slots are filled consistently:
@@ -90,7 +92,7 @@ def template_windows(sieve: np.ndarray | None) -> Callable[[Iterator[pa.RecordBa
     sieve: bits of the hashes looked for; other windows are left out.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, capitals in ((batch, x) for batch in bounded(batches, "text") for x in (True,)):
+        for batch, capitals in ((batch, x) for batch in bounded(batches, "text") for x in (True, False)):
             window, at, slots, first = templates(batch.column("text"), capitals)
             if sieve is not None:
                 place = window % np.uint64(SIEVE_BITS)

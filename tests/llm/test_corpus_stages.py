@@ -19,7 +19,7 @@ def test_reworded_questions_are_found(spark):
         (1, f"Some page. {QUESTION} More text."), (2, f"Intro.\n{other}"), (3, other.replace("96 were", "12 were")), (4, "1 2 3 4 5 6 7 8 9 10 " * 9),
         (5, None), (6, ""), (None, QUESTION.upper()), (9, "Nothing of it. " * 20_000)], "doc_id long, text string").selectExpr("*", "1 items", "2 key")
     found = {r.doc_id: r["items"] for r in decontamination.benchmark_overlap(docs.drop("items"), items).collect()}
-    assert found == {1: [7], 2: [7], 3: None, 4: None, 5: None, 6: None, None: found[None], 9: None}
+    assert found == {1: [7], 2: [7], 3: None, 4: None, 5: None, 6: None, None: [7], 9: None}
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and {3, 4, 5, 6, 9} <= {r.doc_id for r in kept.collect()}
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
@@ -29,7 +29,7 @@ def test_copies_of_other_lengths_are_found(spark):
     items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
     texts = [QUESTION.replace("48", "1,200"), QUESTION.replace("Natalia", "Mary Ann"), QUESTION.replace("half as", "only half as"),
              QUESTION.replace("then she", "then later she").replace("did", "then did"),
-             QUESTION.replace("48", "3.50"), QUESTION.replace("48", "1,200", 1)]
+             QUESTION.title().replace("48", "3.50"), QUESTION.replace("48", "1,200", 1)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r["items"] for r in decontamination.benchmark_overlap(docs, items).collect()}
     assert found == {0: [7], 1: [7], 2: [7], 3: [7], 4: [7], 5: None}
