@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import (decontamination, distribution_rules, license_scan, line_dedup, mixing, near_dedup,
-                            quality_classifier, secret_scan, token_counts, web_archive)
+                            quality_classifier, secret_scan, simhash_dedup, token_counts, web_archive, whitening)
 from retailflow.session import run_folder
 
 
@@ -69,3 +69,13 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return web_archive.read_archive(spark, path, payloads=False).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of each document and the component of linked fingerprints it is in."""
+    return simhash_dedup.simhash_components(table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding on the leading principal components, scaled to unit variance."""
+    return whitening.whitening_report(table(spark, source_dir, "embeddings"))

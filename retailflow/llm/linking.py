@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
@@ -26,7 +26,7 @@ from retailflow.llm.storage import stored
 #: may be similar, and from two numbers to whether they are.
 Comparer = Callable[[pa.Array], tuple[Callable[[int], np.ndarray], Callable[[int, int], bool]]]
 
-#: Links that a task takes at least when it writes labels, so that few links make few files.
+#: Links that a task takes at least when it writes links or moves, so that few links make few files.
 LINKS_PER_TASK = 20_000
 CHUNK_ROWS = 400
 CHUNK_SKETCHES = 2000
@@ -71,24 +71,32 @@ def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame) -> DataFrame:
     """Connected groups of ``links(a, b)``: one row ``(item, group)`` per linked item.
 
-    ``group`` is the smallest item of the group.  Every pass takes the smallest label among
-    neighbours and then the label of that label, so long chains need few passes.
+    ``group`` is an item of the group, the same for all of it.  In each pass every item moves to
+    the first of itself and its neighbours, and links are replaced by links between the places
+    that their ends moved to.  Links within one place vanish, so each pass handles a fraction of
+    the links before it.  After the first pass the order is random, or a chain of rising items
+    would get shorter by one item a pass.  At the end the moves are followed, last to first.
     """
     kind = links.schema["a"].dataType.simpleString()
-    links = stored(links.mapInArrow(contracted, f"a {kind}, b {kind}").distinct(), "links")
-    tasks = 1 + links.count() // LINKS_PER_TASK
-    edges = links.select(F.col("a").alias("item"), F.col("b").alias("other")).union(links.select("b", "a"))
-    labels = stored(edges.groupBy("item").agg(F.least("item", F.min("other")).alias("group"))
-                    .withColumn("moved", F.lit(True)), "labels")
-    while labels.filter("moved").limit(1).count():
-        offers = edges.join(labels.select(F.col("item").alias("other"), "group"), "other").select("item", "group")
-        nearest = (offers.select("item", "group", F.lit(None).cast(kind).alias("was"))
-                   .union(labels.select("item", "group", F.col("group").alias("was")))
-                   .groupBy("item").agg(F.min("group").alias("group"), F.max("was").alias("was")))
-        further = labels.select(F.col("item").alias("group"), F.col("group").alias("further"))
-        labels = stored(nearest.join(further, "group").select(
-            "item", F.col("further").alias("group"), (F.col("further") != F.col("was")).alias("moved")).coalesce(tasks), "labels")
-    return labels.select("item", "group")
+    left = stored(links.mapInArrow(contracted, f"a {kind}, b {kind}").distinct(), "links")
+    moves: list[DataFrame] = []
+    while number := left.count():
+        def ranked(item: str) -> Column:
+            return F.struct((F.xxhash64(F.lit(len(moves)), item) if moves else F.lit(0)).alias("rank"), F.col(item).alias("item"))
+
+        tasks = 1 + number // LINKS_PER_TASK
+        ends = left.select(F.col("a").alias("item"), F.col("b").alias("other")).union(left.select("b", "a"))
+        moved = stored(ends.groupBy("item").agg(F.min(ranked("other")).alias("near"))
+                       .select("item", F.least(ranked("item"), "near")["item"].alias("group")).coalesce(tasks), "moves")
+        left = stored(left.join(moved.toDF("a", "x"), "a").join(moved.toDF("b", "y"), "b").filter("x <> y")
+                      .select(F.col("x").alias("a"), F.col("y").alias("b"))
+                      .mapInArrow(contracted, f"a {kind}, b {kind}").distinct().coalesce(tasks), "links")
+        moves.append(moved)
+    groups = moves.pop() if moves else left.toDF("item", "group")
+    while moves:
+        groups = (moves.pop().join(groups.toDF("group", "further"), "group", "left")
+                  .select("item", F.coalesce("further", "group").alias("group")))
+    return groups
 
 
 def sketch_bits(column: pa.Array) -> np.ndarray:
