@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import curation as cur
 from retailflow.operators import inventory as inv
+from retailflow.operators import stockouts
 from retailflow.sources.tables import read_table
 
 AS_OF = "2024-01-30"
@@ -57,3 +58,15 @@ def stock_cover_days(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
     return inv.stock_cover_days(read_table(spark, source_dir, "order_headers"),
                                 read_table(spark, source_dir, "order_lines"),
                                 read_table(spark, source_dir, "stock_logs"), as_of)
+
+
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each change of stock between two readings beside the units sold in between."""
+    return stockouts.stock_reconciliation(read_table(spark, source_dir, "order_headers"),
+                                          read_table(spark, source_dir, "order_lines"),
+                                          read_table(spark, source_dir, "stock_logs"))
+
+
+def stockout_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each store ran out of each item and when it was back in stock."""
+    return stockouts.stockout_periods(read_table(spark, source_dir, "stock_logs"))

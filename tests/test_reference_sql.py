@@ -3,11 +3,11 @@
 import pytest
 
 from retailflow import plans
-from retailflow.plans import alerts, inventory, publishing, quality, sales
+from retailflow.plans import alerts, dashboard, inventory, publishing, quality, sales
 from tests import oracle
 
 JOBS = {}
-for module in (sales, inventory, quality, publishing, alerts):
+for module in (sales, inventory, dashboard, quality, publishing, alerts):
     for name in plans.reference_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
