@@ -19,14 +19,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from retailflow.plans import alerts, dashboard, inventory, publishing, quality, sales
+from retailflow.plans import alerts, dashboard, inventory, nightly, publishing, quality, sales
 from retailflow.streaming.outbox import ParquetTopic, relay_alerts
 
 
 def jobs() -> dict:
     """Every batch job by name."""
     found = {}
-    for module in (sales, inventory, dashboard, quality, publishing, alerts):
+    for module in (sales, inventory, dashboard, quality, publishing, alerts, nightly):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_")

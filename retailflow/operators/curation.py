@@ -150,3 +150,12 @@ def published(df: DataFrame) -> DataFrame:
     """The frame as written out: curated money columns as double, others unchanged."""
     return df.select([F.col(c).cast("double").alias(c) if c in _PUBLISHED_DOUBLES
                       else F.col(c) for c in df.columns])
+
+
+def exact_money(df: DataFrame) -> DataFrame:
+    """A published dataset with its money columns as decimals again.
+
+    Amounts have two decimals, so the doubles convert back without loss.
+    """
+    return df.select([F.col(c).cast(T.DecimalType(21, 2)).alias(c) if c in _PUBLISHED_DOUBLES
+                      else F.col(c) for c in df.columns])

@@ -12,6 +12,7 @@ from retailflow.operators import inventory as inv
 from retailflow.operators import sales
 from retailflow.session import run_folder
 from retailflow.sources.tables import read_table
+from retailflow.streaming import outbox as relay
 from retailflow.streaming.outbox import judge_messages, write_split
 
 AS_OF = "2024-01-30"
@@ -86,3 +87,8 @@ def split_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     write_split(judged, f"{out}/valid", f"{out}/dead_letters")
     return (spark.read.parquet(f"{out}/valid")
             .unionByName(spark.read.parquet(f"{out}/dead_letters")))
+
+
+def alert_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages and unreadable messages per day and store of the alert outbox."""
+    return relay.alert_monitor(read_table(spark, source_dir, "alert_outbox"))

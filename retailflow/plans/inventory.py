@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retailflow.functions.columns import day_start
 from retailflow.operators import curation as cur
+from retailflow.operators import forecast, sales, stockouts
 from retailflow.operators import inventory as inv
-from retailflow.operators import stockouts
 from retailflow.sources.tables import read_table
 
 AS_OF = "2024-01-30"
+# First day of the forecast: the last full week before the end of the extracts.
+FORECAST_FROM = "2024-01-24"
 
 
 def latest_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,3 +74,10 @@ def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def stockout_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each store ran out of each item and when it was back in stock."""
     return stockouts.stockout_periods(read_table(spark, source_dir, "stock_logs"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: str = FORECAST_FROM, days: int = 7) -> DataFrame:
+    """Expected units per store, SKU and day for the week from ``as_of`` on."""
+    headers = read_table(spark, source_dir, "order_headers").filter(F.col("order_time") < day_start(as_of))
+    units = sales.daily_sku_units(headers, read_table(spark, source_dir, "order_lines"))
+    return forecast.demand_forecast(units, as_of, int(days))

@@ -24,21 +24,22 @@ from retailflow.streaming.sources import read_stream, run_to_end, start
 RELAY_SUBJECT = "SQS to SNS Alert"
 
 
-def _json_value_udf():
-    """Build the validity UDF from nested functions.
+def _body_readers():
+    """Build the functions that read message bodies, and the UDFs over them.
 
     Nested functions are shipped to the Python workers by value, so executors
     need only the standard library and pandas, not this package.
     """
-    def check(bodies: pd.Series) -> pd.Series:
+    def readers():
         import json
         import re
 
         # Numbers are only recognised, not converted: their length has no limit.
-        decoder = json.JSONDecoder(parse_int=len)
+        decoder = json.JSONDecoder(parse_int=str)
         skip = re.compile(r"[ \t\n\r]*").match
         name = re.compile(r'[ \t\n\r]*(?=")').match
         colon = re.compile(r"[ \t\n\r]*:[ \t\n\r]*").match
+        token = re.compile(r'"(?:[^"\\]|\\.)*"|[][{}:,]|[^][{}:," \t\n\r]+', re.DOTALL).finditer
 
         def field(body: str, at: int) -> int:
             """Where the value of the field that begins at ``at`` begins."""
@@ -72,25 +73,58 @@ def _json_value_udf():
                 at = skip(body, at + 1).end()
                 at = field(body, at) if closing[-1] == "}" else at
 
-        def parses(body: object) -> bool:
+        def outer_fields(body: str) -> dict:
+            """The fields of a valid, deeply nested object; nested values are left out as None."""
+            found, depth, key, before = {}, 0, None, ""
+            for part in token(body):
+                text = part[0]
+                if depth == 1 and body.lstrip()[:1] == "{":
+                    if before in ("{", ",") and text[0] == '"':
+                        key = decoder.decode(text)
+                    elif before == ":":
+                        found[key] = None if text in ("{", "[") else decoder.decode(text)
+                depth += (text in ("{", "[")) - (text in ("}", "]"))
+                before = text
+            return found
+
+        def value(body: object) -> tuple[bool, object]:
+            """Whether a body is one JSON value, and the value; whole numbers come as text."""
             if not isinstance(body, str):
-                return False
+                return False, None
             try:
                 try:
-                    decoder.decode(body)
+                    return True, decoder.decode(body)
                 except RecursionError:
-                    return nests(body)
+                    return (True, outer_fields(body)) if nests(body) else (False, None)
             except ValueError:
-                return False
-            return True
+                return False, None
 
-        return bodies.map(parses).astype(bool)
+        return value
 
-    return F.pandas_udf(check, T.BooleanType())
+    def valid(bodies: pd.Series) -> pd.Series:
+        value = readers()
+        return bodies.map(lambda body: value(body)[0]).astype(bool)
 
+    def stores(bodies: pd.Series) -> pd.Series:
+        import re
+
+        value, number = readers(), re.compile("[0-9]{1,9}").fullmatch
+
+        def store(body: object) -> str | None:
+            fine, found = value(body)
+            if not fine:
+                return None
+            text = found.get("store_id") if isinstance(found, dict) else None
+            return text if isinstance(text, str) and number(text) else ""
+
+        return bodies.map(store)
+
+    return F.pandas_udf(valid, T.BooleanType()), F.pandas_udf(stores, T.StringType())
 
-# Whether each body is exactly one JSON value (see the module docstring).
-is_json_value = _json_value_udf()
+
+# Whether each body is exactly one JSON value (see the module docstring), and the digits of its
+# store: NULL for a body that is none, '' for one without a store.
+is_json_value, store_digits = _body_readers()
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -101,6 +135,20 @@ def judge_messages(messages: DataFrame) -> DataFrame:
                                F.when(quick_no, F.lit(False)).otherwise(is_json_value(body)))
 
 
+def alert_monitor(messages: DataFrame) -> DataFrame:
+    """Messages and unreadable messages per day and store; copies of a message count once.
+
+    The store is the message's top-level field ``store_id`` (the last one if repeated)
+    when it is text or a number of one to nine digits, else NULL.  Bodies are valid as
+    in :func:`judge_messages`.
+    """
+    store = F.when(F.trim("body") != "", store_digits("body"))
+    return (messages.select("alert_id", "created_at", "body").dropDuplicates(["alert_id"])
+            .select(F.to_date("created_at").alias("alert_date"), store.alias("_store"))
+            .groupBy("alert_date", F.when(F.col("_store") != "", F.col("_store")).cast("int").alias("store_id"))
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("_store").isNull()).alias("invalid")))
+
+
 def split_alerts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, dead letters) from judged messages; together they hold every row once."""
     judged = messages if "is_valid" in messages.columns else judge_messages(messages)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import alerts as al
 from retailflow.schemas import SCHEMAS
-from retailflow.streaming.outbox import judge_messages, split_alerts
+from retailflow.streaming.outbox import alert_monitor, judge_messages, split_alerts
 
 # Made-up outbox bodies covering each kind of good and bad message.
 BODIES = [
@@ -104,3 +104,22 @@ def test_store_contacts_order_nulls_last(spark):
     contacts = spark.createDataFrame([(3, "c@x"), (2, None), (2, "b@x")],
                                      "store_id int, email string")
     assert tuple(al.store_contacts(contacts).first()) == (2, "b@x")
+
+
+def test_monitor_reads_one_field_of_any_body(spark):
+    """The bodies are made up to show every kind of store and of broken message."""
+    deep = '{"a": ' + "[" * 3000 + '{"store_id": 1}' + "]" * 3000 + ', "store_id": 8}'
+    day, next_day = dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 2)
+    bodies = {
+        7: ['{"store_id": "7"}', ' {"x": {"store_id": 1}, "store_id": 007.0, "store_id": 7}'.replace("007.0", "1"), '{"\\u0073tore_id": 7, "n": NaN}',
+            '{"store_id": "0000007"}'],
+        8: [deep],
+        None: ['{"store_id": 1.0}', '{"store_id": -1}', '{"store_id": "1 "}', '{"store_id": "1234567890"}', '{"store_id": "٣"}', '{"store_id": [1]}',
+               '{"store_id": 3, "store_id": null}', "[1, 2]", "null", "12", '"store_id"', '{"Store_id": 1}', '{"store_id": true}'],
+    }
+    broken = [None, "", "  ", "{'store_id': 1}", '{"store_id": 1} x', deep[:-1]]
+    rows = [(f"{store}-{k}", day, body) for store, found in bodies.items() for k, body in enumerate(found)]
+    rows += [(f"broken-{k}", day, body) for k, body in enumerate(broken)] + [("next", next_day, bodies[7][0])]
+    table = spark.createDataFrame(rows * 2, SCHEMAS["alert_outbox"])
+    found = {(r["alert_date"].day, r["store_id"]): (r["alerts"], r["invalid"]) for r in alert_monitor(table).collect()}
+    assert found == {(1, 7): (4, 0), (1, 8): (1, 0), (1, None): (13 + 6, 6), (2, 7): (1, 0)}
