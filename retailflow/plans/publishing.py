@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.schemas import SOURCE_TABLES
 from retailflow.session import run_folder
@@ -72,7 +73,10 @@ def export_query_result(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.option("header", True).csv(out)
 
 
-def read_source_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalogue the order lines extract and read it back in full from the catalog."""
-    read_table(spark, source_dir, "order_lines").createOrReplaceTempView("source_order_lines")
-    return files.read_source_table(spark, "source_order_lines")
+def read_source_table(spark: SparkSession, source_dir: str, num_partitions: int = 8) -> DataFrame:
+    """Catalogue the order lines extract and read it back in full, in even ranges of ``id``."""
+    lines = read_table(spark, source_dir, "order_lines")
+    lines.createOrReplaceTempView("source_order_lines")
+    bounds = lines.agg(F.min("id").alias("least"), F.max("id").alias("most")).first()
+    return files.read_source_table(spark, "source_order_lines", "id", bounds["least"] or 0, (bounds["most"] or 0) + 1,
+                                   int(num_partitions))

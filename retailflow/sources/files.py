@@ -62,23 +62,30 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
      .jdbc(url, table, properties=dict(properties or {})))
 
 
-def read_source_table(spark: SparkSession, name: str, jdbc: Mapping[str, object] | None = None
-                      ) -> DataFrame:
-    """Full parallel scan of a catalogued source table.
-
-    Without ``jdbc`` the table is read from the session catalog and split by
-    Spark's file splits.  With ``jdbc`` (keys ``url``, ``column``, ``lower_bound``,
-    ``upper_bound``, ``num_partitions`` and optional ``properties``) it is read
-    over JDBC in ``num_partitions`` ranges of a numeric column; rows outside the
-    bounds belong to the first or last range.
+def read_source_table(spark: SparkSession, name: str, column: str | None = None, lower_bound: int = 0,
+                      upper_bound: int = 0, num_partitions: int = 1, url: str | None = None,
+                      properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Full parallel scan of a source table, in ``num_partitions`` ranges of a whole-number ``column``.
+
+    The ranges divide the numbers from ``lower_bound`` to ``upper_bound`` evenly; rows
+    outside the bounds belong to the first or last range and rows without a number to the
+    first.  Bounds and count never change which rows are read.
+
+    With ``url`` the table is read from a relational database, one query per range.
+    Otherwise it comes from the session catalog: files are scanned in parallel anyway, and
+    the rows are dealt out so that each partition of the result is one range.  Without a
+    ``column`` the catalogued table is read as it is stored.
     """
-    if jdbc is None:
-        return spark.table(name)
-    return spark.read.jdbc(str(jdbc["url"]), name, column=str(jdbc["column"]),
-                           lowerBound=int(jdbc["lower_bound"]),
-                           upperBound=int(jdbc["upper_bound"]),
-                           numPartitions=int(jdbc["num_partitions"]),
-                           properties=dict(jdbc.get("properties") or {}))
+    if url is not None:
+        return spark.read.jdbc(url, name, column=column, lowerBound=lower_bound, upperBound=upper_bound,
+                               numPartitions=num_partitions, properties=dict(properties or {}))
+    table = spark.table(name)
+    if column is None:
+        return table
+    width = max(-(-(upper_bound - lower_bound) // num_partitions), 1)
+    number = F.floor((F.col(column).cast("decimal(38,0)") - F.lit(lower_bound)) / F.lit(width))
+    within = F.greatest(F.lit(0), F.least(F.lit(num_partitions - 1), F.coalesce(number, F.lit(0)))).cast("int")
+    return table.repartitionById(num_partitions, within)
 
 
 def register_tables(spark: SparkSession, database: str, location: str,

@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.schemas import SCHEMAS
+from retailflow.sources.files import path_exists
 from retailflow.streaming import versions
 from retailflow.streaming.sources import read_stream, run_to_end, start
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["order_headers"].fields]
 DAY = "order_date"
-# Revenue is kept exact in the daily snapshots and turned into double on output.
+# Revenue is kept exact in the daily table and turned into double on output.
 REVENUE = T.DecimalType(38, 2)
 
 
@@ -82,43 +83,32 @@ def daily_store_revenue_stream(spark: SparkSession, landing: str, target: str,
 
     Each batch inserts its new orders into an orders table kept under
     ``<target>/_orders`` (so every order id counts once, however late or often
-    it arrives), totals only those new orders per store and day, and adds the
-    totals into the held rows of the days it touched.  The daily table is laid
-    out as ``order_date=<day>/batch_id=<n>`` and a batch rewrites only its days,
-    so the work per batch follows the batch, not the history; no streaming state
-    grows with the number of orders, and a late order updates its own day.
+    it arrives) and totals the days it touched anew from there.  Both tables are laid
+    out by day and a batch reads and replaces only its own days, so the work follows
+    the batch, not the history, no streaming state grows with the number of orders,
+    and a replayed batch gives the same totals.
     """
-    keys = ["store_id", DAY]
     orders_table = f"{target.rstrip('/')}/_orders"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = insert_new_orders(spark, batch, orders_table, batch_id)
-        delta = (new.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("orders"),
-                      F.sum("total_amount").cast(REVENUE).alias("revenue")))
-        days = [r[DAY] for r in delta.select(DAY).distinct().collect()]
-        if not days:
-            return
-        held = versions.newest_keyed(spark, target, DAY, days, before=batch_id)
+        days = [r[DAY] for r in new.select(DAY).distinct().collect()]
+        held = versions.read_keyed(spark, orders_table, DAY, days)
         if held is not None:
-            delta = (held.select(*keys, "orders", "revenue").unionByName(delta)
-                     .groupBy(*keys)
-                     .agg(F.sum("orders").alias("orders"),
-                          F.sum("revenue").cast(REVENUE).alias("revenue")))
-        versions.write_keyed_batch(delta.hint("rebalance", DAY), target, DAY, batch_id)
+            totals = (held.groupBy("store_id", DAY)
+                      .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(REVENUE).alias("revenue")))
+            versions.replace_parts(totals.hint("rebalance", DAY), target, DAY)
 
     stream = read_stream(spark, landing, "order_headers", max_files)
     return start(stream.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """The current daily table: per day, the newest batch's rows; revenue as double."""
-    current = versions.newest_keyed(spark, target, DAY)
-    if current is None:
-        return spark.createDataFrame(
-            [], "store_id string, order_date date, orders bigint, revenue double")
-    return current.select("store_id", DAY, "orders",
-                          F.col("revenue").cast("double").alias("revenue"))
+    """The current daily table; revenue as double."""
+    columns = f"store_id string, orders bigint, revenue {REVENUE.simpleString()}, {DAY} date"
+    daily = (spark.read.schema(columns).parquet(target) if path_exists(spark, target)
+             else spark.createDataFrame([], columns))
+    return daily.select("store_id", DAY, "orders", F.col("revenue").cast("double").alias("revenue"))
 
 
 def run_merge_order_batches(spark: SparkSession, landing: str, target: str, checkpoint: str,

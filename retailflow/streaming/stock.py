@@ -27,36 +27,26 @@ def _newest_per_key(readings: DataFrame) -> DataFrame:
             .select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in SNAPSHOT_COLUMNS[2:]]))
 
 
-def merge_newest(held: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Held newest readings updated with a batch of readings: newer wins per key."""
-    fresh = _newest_per_key(incoming.filter(F.col("store_id").isNotNull()))
-    if held is None:
-        return fresh
-    return _newest_per_key(held.select(*SNAPSHOT_COLUMNS).unionByName(fresh))
-
-
-def stock_snapshot_merge(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                         max_files: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert streamed readings into a table of the newest reading per store and SKU.
+def newest_reading_state(readings: DataFrame) -> DataFrame:
+    """Streaming state: one newest reading per store (not NULL) and SKU.
 
-    Each batch merges into the previous snapshot and writes snapshot ``batch_id``;
-    the table is as large as the number of store and SKU pairs, not the stream.
+    The state holds one row per key, so it is bounded without a watermark.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        held = versions.snapshot_before(spark, target, batch_id)
-        versions.write_batch(merge_newest(held, batch), target, batch_id)
-
-    stream = read_stream(spark, landing, "stock_logs", max_files)
-    return start(stream.writeStream.foreachBatch(step), checkpoint, trigger)
+    return _newest_per_key(readings.filter(F.col("store_id").isNotNull()))
 
 
-def newest_reading_state(readings: DataFrame) -> DataFrame:
-    """Streaming state: one newest reading per store (not NULL) and SKU.
+def stock_snapshot_merge(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                         max_files: int = 10, trigger: dict | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Upsert streamed readings into a table of the newest reading per store and SKU.
 
-    In update mode each batch emits exactly the keys whose reading changed.  The
-    state holds one row per key, so it is bounded without a watermark.
+    The newest readings are the stream's state.  After each batch the table, as large
+    as the number of store and SKU pairs, is written whole, to two folders in turn.
     """
-    return _newest_per_key(readings.filter(F.col("store_id").isNotNull()))
+    state = newest_reading_state(read_stream(spark, landing, "stock_logs", max_files))
+    writer = state.writeStream.outputMode("complete").foreachBatch(
+        lambda table, batch_id: versions.write_version(table, target, batch_id))
+    return start(writer, checkpoint, trigger, spark=spark, state_partitions=state_partitions)
 
 
 def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -73,9 +63,11 @@ def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, chec
     can consume; a late reading that loses to the held one emits nothing.
     """
     def step(changed: DataFrame, batch_id: int) -> None:
-        changed = versions.stage_changes(spark, changed, target, batch_id)
+        # Written once, as the batch comes out of the state and is used several times.
+        versions.write_version(changed, f"{target.rstrip('/')}/_changes", batch_id)
+        changed = versions.read_version(spark, f"{target.rstrip('/')}/_changes")
         alerts = alerts_for_readings(changed, menu_skus, store_managers, low_factor)
-        held = versions.snapshot_before(spark, target, batch_id)
+        held = versions.read_version(spark, target, before=batch_id)
         fresh = alerts
         if held is not None:
             same = [alerts[c].eqNullSafe(held[c]) for c in alerts.columns]
@@ -84,7 +76,7 @@ def low_stock_alerts_stream(spark: SparkSession, landing: str, target: str, chec
         if held is not None:
             keys = changed.select(*KEY)
             alerts = held.join(keys, list(KEY), "left_anti").unionByName(alerts)
-        versions.write_batch(alerts, target, batch_id)
+        versions.write_version(alerts, target, batch_id)
 
     state = newest_reading_state(read_stream(spark, landing, "stock_logs", max_files))
     writer = state.writeStream.outputMode("update").foreachBatch(step)
@@ -102,10 +94,12 @@ def read_emitted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_stock_snapshot_merge(spark: SparkSession, landing: str, target: str,
-                             checkpoint: str, max_files: int = 10) -> DataFrame:
+                             checkpoint: str, max_files: int = 10,
+                             state_partitions: int | None = None) -> DataFrame:
     """Merge everything now in ``landing``, stop, and return the newest readings."""
-    run_to_end(stock_snapshot_merge(spark, landing, target, checkpoint, max_files))
-    return versions.latest_snapshot(spark, target)
+    run_to_end(stock_snapshot_merge(spark, landing, target, checkpoint, max_files,
+                                    state_partitions=state_partitions))
+    return versions.read_version(spark, target)
 
 
 def run_low_stock_alerts_stream(spark: SparkSession, landing: str, target: str,
@@ -116,4 +110,4 @@ def run_low_stock_alerts_stream(spark: SparkSession, landing: str, target: str,
     run_to_end(low_stock_alerts_stream(spark, landing, target, checkpoint, menu_skus,
                                        store_managers, max_files=max_files,
                                        state_partitions=state_partitions))
-    return versions.latest_snapshot(spark, target)
+    return versions.read_version(spark, target)

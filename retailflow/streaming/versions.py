@@ -1,18 +1,13 @@
-"""Tables written once per micro-batch, as ``<path>/batch_id=<n>`` folders.
+"""Tables that a stream writes batch by batch, safe to replay.
 
-A batch writes its folder with overwrite, so replaying batch ``n`` after a failure
-rewrites exactly that folder.  Two layouts use this:
-
-* snapshot tables, where folder ``n`` holds the whole table after batch ``n``
-  (small keyed tables such as newest stock per store and SKU);
-* append tables, where folder ``n`` holds the rows batch ``n`` added and the table
-  is the union of all folders (large tables such as merged orders).
+* Append tables have one ``batch_id=<n>`` folder per batch with the rows it added
+  (merged orders, published messages).  A replayed batch rewrites its own folder.
+* Small keyed tables (newest stock, current alerts) are written whole after each batch,
+  to two folders in turn.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +16,8 @@ from pyspark.sql.utils import AnalysisException
 from retailflow.sources.files import path_exists
 
 BATCH = "batch_id"
+# Set in the rows of a table version, but not in the one that ends it.
+ROW = "_is_row"
 # Folder value Spark uses for a NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,48 +36,41 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(batch_path(path, batch_id))
 
 
-def stage_changes(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch's changed rows under ``<path>/_changes`` and read them back.
-
-    The batch's rows come out of a stateful operator; writing them once per batch
-    id (overwrite on replay) lets the merge use them twice without recomputing
-    the state and cuts the lineage.  Folders starting with ``_`` are not read as
-    part of the table.
-    """
-    staged = batch_path(f"{path.rstrip('/')}/_changes", batch_id)
-    df.write.mode("overwrite").parquet(staged)
-    return spark.read.parquet(staged)
-
-
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids that have a folder in a batch table, from the file listing.
-
-    Every batch writes at least a schema-only file, so an empty snapshot still
-    counts; no Spark job runs.
-    """
-    if not path_exists(spark, path):
-        return []
-    found = {re.search(rf"/{BATCH}=(\d+)/", f) for f in spark.read.parquet(path).inputFiles()}
-    return sorted(int(m.group(1)) for m in found if m)
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders of a two-version table by the batch that wrote them."""
+    found = {}
+    for slot in range(2):
+        folder = f"{path.rstrip('/')}/slot={slot}"
+        if path_exists(spark, folder):
+            batch = spark.read.parquet(folder).agg(F.max(BATCH)).first()[0]
+            if batch is not None:
+                found[batch] = folder
+    return found
 
 
-def snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the batch before ``batch_id``, if any.
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a whole small table after batch ``batch_id``, in place of the version before the last.
 
-    Batch ``n`` starts only after batch ``n - 1`` committed, so that folder is
-    complete whenever it exists; otherwise the newest earlier snapshot is used.
+    The version that the batch built on stays as it is, so a batch that fails can be
+    replayed from it, and never more than two versions exist.  Every version ends with a
+    row that holds only the batch number, so an empty table is known by it too.
     """
-    if batch_id > 0 and path_exists(spark, batch_path(path, batch_id - 1)):
-        return spark.read.parquet(batch_path(path, batch_id - 1))
-    earlier = [b for b in batch_ids(spark, path) if b < batch_id]
-    if not earlier:
+    spark = df.sparkSession
+    earlier = [batch for batch in versions(spark, path) if batch < batch_id]
+    kept = versions(spark, path)[max(earlier)] if earlier else ""
+    slot = 1 if kept.endswith("slot=0") else 0
+    last = spark.createDataFrame([(batch_id,)], f"{BATCH} bigint")
+    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(ROW, F.lit(True))
+     .unionByName(last, allowMissingColumns=True)
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/slot={slot}"))
+
+
+def read_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest version, or the newest from before a batch; None if there is none."""
+    found = {batch: folder for batch, folder in versions(spark, path).items() if before is None or batch < before}
+    if not found:
         return None
-    return spark.read.parquet(batch_path(path, earlier[-1]))
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot of a snapshot table."""
-    return spark.read.parquet(batch_path(path, batch_ids(spark, path)[-1]))
+    return spark.read.parquet(found[max(found)]).filter(ROW).drop(BATCH, ROW)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -116,33 +106,7 @@ def read_keyed(spark: SparkSession, path: str, key: str, values: list,
         return None
 
 
-def newest_keyed(spark: SparkSession, path: str, key: str, values: list | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """Per key value, the rows of the newest batch that wrote it (a keyed snapshot).
-
-    Only the folders of ``values`` are listed (all when None), batches at or after
-    ``before`` are ignored (so a replayed batch never reads its own output), and
-    the newest batch per value is picked from the file listing, so stale versions
-    are never read.  Returns None when nothing matches.
-    """
-    base = path.rstrip("/")
-    if values is not None:
-        names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
-        if not names:
-            return None
-        pattern = f"{base}/{key}={{{','.join(names)}}}"
-    else:
-        pattern = base
-    try:
-        files = spark.read.option("basePath", base).parquet(pattern).inputFiles()
-    except AnalysisException:
-        return None
-    newest: dict[str, int] = {}
-    for f in files:
-        m = re.search(rf"/{key}=([^/]+)/{BATCH}=(\d+)/", f)
-        if m and (before is None or int(m.group(2)) < before):
-            newest[m.group(1)] = max(newest.get(m.group(1), -1), int(m.group(2)))
-    if not newest:
-        return None
-    folders = [f"{base}/{key}={k}/{BATCH}={b}" for k, b in sorted(newest.items())]
-    return spark.read.option("basePath", base).parquet(*folders).drop(BATCH)
+def replace_parts(df: DataFrame, path: str, key: str) -> None:
+    """Replace the ``<path>/<key>=<value>`` folders of the key values that ``df`` holds."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from retailflow.schemas import SCHEMAS
 from retailflow.sources import files
@@ -65,6 +66,20 @@ def test_read_source_table_from_the_catalog(spark):
     assert sorted(got, key=repr) == sorted(rows, key=repr)
 
 
+@pytest.mark.parametrize("bounds", [(0, 10, 4), (3, 4, 1), (-5, 10 ** 12, 3), (7, 2, 5), (0, 0, 2)])
+def test_ranges_of_a_source_table_never_change_its_rows(spark, bounds):
+    rows = [(k, f"O{k}") for k in (1, 1, 2, 5, 9, 10, 11, -3, 2 ** 62, None)]
+    spark.createDataFrame(rows, "id bigint, order_id string").repartition(3).createOrReplaceTempView("lines_src")
+    table = files.read_source_table(spark, "lines_src", "id", *bounds)
+    assert sorted(map(tuple, table.collect()), key=repr) == sorted(rows, key=repr)
+    low, high, count = bounds
+    parts = {r["id"]: r["part"] for r in table.withColumn("part", F.spark_partition_id()).collect() if r["id"] is not None}
+    assert set(parts.values()) <= set(range(count))
+    assert [parts[k] for k in sorted(parts)] == sorted(parts.values())
+    if bounds == (0, 10, 4):
+        assert parts == {-3: 0, 1: 0, 2: 0, 5: 1, 9: 3, 10: 3, 11: 3, 2 ** 62: 3}
+
+
 def test_publish_parquet_replaces_each_dataset(spark, scratch):
     first = files.publish_parquet({"a": spark.range(3), "b": spark.range(2)}, scratch)
     assert spark.read.parquet(first["a"]).count() == 3

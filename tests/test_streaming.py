@@ -1,6 +1,7 @@
 """Streaming jobs over landing folders built batch by batch in the tests."""
 
 import datetime as dt
+import os
 import time
 from decimal import Decimal as D
 
@@ -53,13 +54,38 @@ def test_stock_snapshot_merge_late_rows_restart_and_replay(spark, scratch):
     assert snapshot_rows(got) == [(1, "A", 6, 8), (1, "B", 2, 7), (2, "A", 7, 1)]
 
 
-def test_replayed_batch_is_harmless(spark, scratch):
-    target = f"{scratch}/snap"
-    batch = spark.createDataFrame([reading(1, "2024-01-02 10:00", 1, "A", 5)], SCHEMAS["stock_logs"])
-    for _ in range(2):   # the same batch id written twice, as after a failure
-        held = versions.snapshot_before(spark, target, 0)
-        versions.write_batch(stock.merge_newest(held, batch), target, 0)
-    assert snapshot_rows(versions.latest_snapshot(spark, target)) == [(1, "A", 1, 5)]
+def test_table_versions(spark, scratch):
+    """A replayed batch builds on the version before it; an empty table is a version too."""
+    table = lambda *rows: spark.createDataFrame([(x,) for x in rows], "a int")
+    read = lambda **when: sorted(r.a for r in versions.read_version(spark, f"{scratch}/t", **when).collect())
+    assert versions.read_version(spark, f"{scratch}/t") is None
+    versions.write_version(table(1, 2), f"{scratch}/t", 0)
+    for _ in range(2):
+        assert read(before=1) == [1, 2]
+        versions.write_version(table(), f"{scratch}/t", 1)
+        assert read() == []
+    for batch in (2, 5, 7):
+        versions.write_version(table(batch), f"{scratch}/t", batch)
+        assert read() == [batch]
+    assert read(before=7) == [5]
+
+
+def test_versions_stay_few_after_many_batches(spark, scratch):
+    """Made-up readings and orders over twenty batches."""
+    menu = spark.createDataFrame([("A", "Pie", "mains", D("1.00"), T0)], SCHEMAS["menu_skus"])
+    contacts = spark.createDataFrame([(1, "one@x")], SCHEMAS["store_managers"])
+    for k in range(20):
+        land(spark, f"{scratch}/in", "stock_logs", [reading(k, f"2024-01-05 10:{k:02}", 1, "A", k % 3)])
+        land(spark, f"{scratch}/orders", "order_headers", [header(f"O{k}", f"2024-01-0{1 + k % 2} 10:00", "1.00")])
+    newest = stock.run_stock_snapshot_merge(spark, f"{scratch}/in", f"{scratch}/snap", f"{scratch}/ck1", 1, state_partitions=1)
+    assert snapshot_rows(newest) == [(1, "A", 19, 1)]
+    stock.run_low_stock_alerts_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck2", menu, contacts, 1, state_partitions=1)
+    daily = orders.run_daily_store_revenue_stream(spark, f"{scratch}/orders", f"{scratch}/daily", f"{scratch}/ck3", 1)
+    assert sorted(tuple(r) for r in daily.collect()) == [("1", dt.date(2024, 1, day), 10, 10.0) for day in (1, 2)]
+    folders = lambda name: sorted(x for x in os.listdir(f"{scratch}/{name}") if "=" in x)
+    assert folders("snap") == folders("alerts") == folders("alerts/_changes") == ["slot=0", "slot=1"]
+    assert folders("daily") == ["order_date=2024-01-01", "order_date=2024-01-02"]
+    assert all(name.startswith(("part-", ".part-")) for name in os.listdir(f"{scratch}/daily/order_date=2024-01-01"))
 
 
 def test_low_stock_alerts_stream_equals_batch(spark, scratch):
@@ -213,18 +239,3 @@ def test_relay_runs_continuously(spark, scratch):
         assert sorted(r.body for r in topic.read().collect()) == ['[]', '{"a": 1}']
     finally:
         query.stop()
-
-
-def test_newest_keyed_picks_the_latest_batch_per_day(spark, scratch):
-    path = f"{scratch}/daily"
-    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    frame = lambda rows: spark.createDataFrame(rows, "store_id string, order_date date, orders bigint")
-    versions.write_keyed_batch(frame([("1", day1, 1), ("1", day2, 5)]), path, "order_date", 0)
-    versions.write_keyed_batch(frame([("1", day1, 2)]), path, "order_date", 1)
-    versions.write_keyed_batch(frame([("1", day1, 9)]), path, "order_date", 2)
-    cols = ("store_id", "order_date", "orders")
-    current = versions.newest_keyed(spark, path, "order_date").select(*cols)
-    assert sorted(tuple(r) for r in current.collect()) == [("1", day1, 9), ("1", day2, 5)]
-    before_2 = versions.newest_keyed(spark, path, "order_date", [day1], before=2).select(*cols)
-    assert [tuple(r) for r in before_2.collect()] == [("1", day1, 2)]
-    assert versions.newest_keyed(spark, path, "order_date", [dt.date(2024, 1, 3)]) is None
