@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -343,3 +343,31 @@ def violating_rows(df: DataFrame, table: str, loaded_parents: dict[str, DataFram
             out = out.unionByName(orphans.select(F.col("row_id").cast(df.schema[key].dataType)
                                                  .alias(key)))
     return out
+
+
+def curation_audit(order_lines: DataFrame, skus: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per entry date, which order lines curation keeps, drops or counts twice, and their value.
+
+    Every stored line has one outcome, the first that applies: ``missing_value``,
+    ``no_code``, ``unknown_sku``, ``unknown_code`` or ``kept``.  A kept line gives one
+    curated line for each match in the clean menu and codes.  ``skus`` and ``discounts``
+    are the clean tables; both are first reduced to the number of rows per key.
+    """
+    def matches(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    def missing(name: str) -> Column:
+        return F.col(name).isNull() | (F.col(name) == F.lit("" if name.endswith("_id") else 0))
+
+    value = F.coalesce(F.col("quantity") * F.col("unit_price"), F.lit(0))
+    outcome = (F.when(missing("order_id") | missing("sku_id") | missing("quantity") | missing("unit_price"), "missing_value")
+               .when(F.col("discount_code").isNull() | (F.col("discount_code") == ""), "no_code")
+               .when(F.col("of_sku").isNull(), "unknown_sku").when(F.col("of_code").isNull(), "unknown_code").otherwise("kept"))
+    copies = F.when(F.col("outcome") == "kept", F.col("of_sku") * F.col("of_code")).otherwise(0)
+    return (order_lines.join(matches(skus, "sku_id", "of_sku"), "sku_id", "left")
+            .join(matches(discounts.select(F.col("discount_code")), "discount_code", "of_code"), "discount_code", "left")
+            .select(F.to_date("created_at").alias("entry_date"), outcome.alias("outcome"), value.alias("value"), "of_sku", "of_code")
+            .withColumn("copies", copies)
+            .groupBy("entry_date", "outcome")
+            .agg(F.count(F.lit(1)).alias("source_lines"), F.sum("value").cast("double").alias("source_value"),
+                 F.sum("copies").alias("curated_lines"), F.sum(F.col("value") * F.col("copies")).cast("double").alias("curated_value")))

@@ -8,13 +8,19 @@ hold up the others.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import store_number
+from retailflow.functions.columns import as_double, store_number
+from retailflow.operators.inventory import newest_readings
 from retailflow.operators.sales import distinct_lines
 
 PAIR = ("store_id", "sku_id")
+# Losses below this many units are rounding errors.
+LEAST_LOSS = 1e-6
 
 
 def stock_readings(stock_logs: DataFrame) -> DataFrame:
@@ -111,3 +117,50 @@ def stockout_periods(stock_logs: DataFrame) -> DataFrame:
     back = F.lead("since").over(Window.partitionBy(*PAIR).orderBy("since"))
     return (merged.withColumn("back_at", back).filter("is_out")
             .select(*PAIR, F.col("since").alias("out_from"), "back_at", "readings"))
+
+
+def stockout_lost_sales(changes: DataFrame, skus: DataFrame) -> DataFrame:
+    """Estimate the units and revenue each store lost on each item while it was out of stock.
+
+    ``changes`` comes from :func:`stock_reconciliation`, ``skus`` is the clean menu.  From a
+    reading without stock to the next reading an item is out of stock.  Lost are the units
+    that would have sold at the rate of the time in stock, less those that sold anyway;
+    unknown (NULL) for an item that was never in stock.
+    """
+    is_out = F.col("previous_stock") <= 0
+    hours = F.timestamp_diff("MICROSECOND", "from_time", "to_time") / F.lit(3.6e9)
+    pairs = (changes.groupBy(*PAIR)
+             .agg(*[F.coalesce(F.sum(F.when(kind, value)), F.lit(0)).alias(name) for name, kind, value in (
+                 ("hours_out", is_out, hours), ("hours_in", ~is_out, hours),
+                 ("units_out", is_out, F.col("units_sold")), ("units_in", ~is_out, F.col("units_sold")))])
+             .filter("hours_out > 0"))
+    lost = F.try_divide(F.col("units_in").cast("double"), "hours_in") * F.col("hours_out") - F.col("units_out")
+    return (pairs.join(skus.select("sku_id", "price"), "sku_id", "inner")
+            .withColumn("lost_units", F.when(lost < LEAST_LOSS, 0.0).otherwise(lost))
+            .select(*PAIR, "hours_out", "hours_in", "units_out", "units_in", "lost_units",
+                    (F.col("lost_units") * as_double("price")).alias("lost_revenue")))
+
+
+def restock_thresholds(daily_units: DataFrame, stock_logs: DataFrame, skus: DataFrame, as_of: dt.date | str,
+                       days: int = 56, share: float = 0.95) -> DataFrame:
+    """A restock threshold per store and item that covers a day's sales on most days, beside the one in use.
+
+    ``daily_units`` is the sales series.  The threshold is the smallest whole number that
+    sales don't exceed on at least ``share`` of the ``days`` dates before ``as_of``; dates
+    without sales count as 0.  Pairs with sales on these dates or any reading are listed.
+
+    Only the few highest days can exceed a threshold, so a pair's days are ranked and the
+    first one below the cut is taken.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    exceeding = days - math.ceil(days * share - 1e-9)
+    recent = daily_units.filter(
+        F.col("store_id").isNotNull() & (F.col("order_date") >= F.lit(as_of - dt.timedelta(days=days)))
+        & (F.col("order_date") < F.lit(as_of)))
+    highest = F.sort_array(F.collect_list(F.greatest(F.coalesce("units", F.lit(0)), F.lit(0))), asc=False)
+    sold = recent.groupBy(*PAIR).agg(F.coalesce(F.get(highest, F.lit(exceeding)), F.lit(0)).alias("recommended_threshold"))
+    current = newest_readings(stock_logs).select(*PAIR, F.col("restock_threshold").alias("current_threshold"))
+    return (sold.join(current, list(PAIR), "full")
+            .join(skus.select("sku_id"), "sku_id", "left_semi")
+            .select(*PAIR, F.coalesce("recommended_threshold", F.lit(0)).cast("bigint").alias("recommended_threshold"),
+                    "current_threshold"))

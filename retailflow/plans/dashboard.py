@@ -25,3 +25,14 @@ def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of each first-order week who order again in later weeks."""
     return customers.customer_retention(read_table(spark, source_dir, "order_headers"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they ordered."""
+    return customers.customer_segments(read_table(spark, source_dir, "order_headers"))
+
+
+def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales, discount, new and returning customers per promotion code."""
+    return customers.promotion_performance(read_table(spark, source_dir, "order_headers"),
+                                           read_table(spark, source_dir, "order_lines"))

@@ -81,3 +81,17 @@ def demand_forecast(spark: SparkSession, source_dir: str, as_of: str = FORECAST_
     headers = read_table(spark, source_dir, "order_headers").filter(F.col("order_time") < day_start(as_of))
     units = sales.daily_sku_units(headers, read_table(spark, source_dir, "order_lines"))
     return forecast.demand_forecast(units, as_of, int(days))
+
+
+def stockout_lost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue each store lost on each item while it was out of stock."""
+    return stockouts.stockout_lost_sales(stock_reconciliation(spark, source_dir),
+                                         cur.clean_skus(read_table(spark, source_dir, "menu_skus")))
+
+
+def restock_thresholds(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Restock thresholds that cover a day's sales on 95% of days, beside those in use."""
+    headers = read_table(spark, source_dir, "order_headers").filter(F.col("order_time") < day_start(as_of))
+    return stockouts.restock_thresholds(sales.daily_sku_units(headers, read_table(spark, source_dir, "order_lines")),
+                                        read_table(spark, source_dir, "stock_logs"),
+                                        cur.clean_skus(read_table(spark, source_dir, "menu_skus")), as_of)

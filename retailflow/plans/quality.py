@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import quality as q
+from retailflow.operators.curation import clean_discounts, clean_skus
 from retailflow.schemas import SOURCE_TABLES
 from retailflow.session import run_folder
 from retailflow.sources.curated import load_tables
@@ -73,3 +74,10 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_source_extracts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Validate and load the five extracts, parents first, each all or nothing."""
     return load_tables(spark, source_dir, target or run_folder(spark, "load_source_extracts"))
+
+
+def curation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which order lines curation keeps, drops or counts twice, per entry date."""
+    return q.curation_audit(read_table(spark, source_dir, "order_lines"),
+                            clean_skus(read_table(spark, source_dir, "menu_skus")),
+                            clean_discounts(read_table(spark, source_dir, "promo_codes")))
