@@ -3,8 +3,8 @@
 Texts and benchmark items are read as templates: a number, a name or a unit of measure
 becomes a placeholder of its type, called a slot; other words stay, in lower case.  Slots of one
 type in a row are one slot, so ``48`` may become ``1,200`` and one name two.  Each text is read
-twice: with capitals inside sentences as names, and without regard to case, for copies in
-capitals or title case.  Runs of template words are hashed and joined between corpus and
+twice: with capitalised words as names, but for common words that open a sentence, and without
+regard to case, for copies in capitals or title case.  Runs of template words are hashed and joined between corpus and
 benchmark.  Matches that lie on one diagonal (the same distance between place in the text and
 place in the item), or on neighbouring ones as words are added or left out, belong to one copy.
 A copy counts if it covers enough of the item and its slots are filled consistently:
@@ -14,6 +14,7 @@ wherever the item repeats a value, the text repeats what stands for it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,13 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "week weeks month months year years cent cents dollar dollars euro euros usd eur gbp percent degrees mph kmh").split()
 NUMBERS = ("one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty sixty seventy eighty "
            "ninety hundred thousand million dozen half twice").split()
-#: Names are told by a capital inside a sentence; these are also known as its first word.
+#: A capital tells a name, but for these words at the start of a sentence.
+OPENINGS = ("a about after all an and another any are as at because before both but by can could did do does during each either "
+            "every find first for from given had has have he her here his how i if in is it its just last later let many more most "
+            "my next no not now of on once only or our out over please she should since so some suppose that the their then there "
+            "these they this those through to today together tomorrow under until use was we were what when where which while who "
+            "whose why will with without would write yesterday yet you your").split()
+#: These are names in the reading without capitals too.
 FIRST_NAMES = ("james john robert michael david william mary patricia jennifer linda elizabeth susan sarah anna emma olivia "
                "sophia tom tim bob alice jack jane peter paul mark lisa kate alex sam ben maria jose carlos natalia").split()
 
@@ -50,16 +57,35 @@ def known(words: list[str]) -> np.ndarray:
     return np.sort(span_hashes(found.data, found.start, found.end))
 
 
-def templates(column: pa.Array, capitals: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Window hashes, the word each begins with, values of all slots (0 elsewhere), first word of each text.
+class Templates(NamedTuple):
+    """Template words of a batch of texts, each row of slots counting as one word.
 
-    Words are counted with each row of slots as one.  capitals: whether capitals tell names.
+    word: hashes.  slots: hashes of what fills a slot, 0 elsewhere.  first: the first word of each text.
     """
+
+    word: np.ndarray
+    slots: np.ndarray
+    first: np.ndarray
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of ``size`` words with enough that aren't slots: hash, first word, number of words.
+
+        A text with fewer words is a single run.
+        """
+        windows, at = shingles(self.word, self.first, size)
+        ends = np.minimum(at + size, self.first[np.searchsorted(self.first, at, "right")])
+        literal = np.r_[0, np.cumsum(self.slots == 0)]
+        enough = literal[ends] - literal[at] >= LEAST_WORDS
+        return windows[enough], at[enough], (ends - at)[enough]
+
+
+def templates(column: pa.Array, capitals: bool) -> Templates:
+    """Read texts as templates; capitals: whether capitals tell names."""
     plain = scan_words(column, between=PUNCTUATION)
     lower = scan_words(column, lower=True, between=PUNCTUATION)
     value = span_hashes(lower.data, lower.start, lower.end)
     if not len(value):
-        return value, lower.start, value, lower.first
+        return Templates(value, value, lower.first)
     initial = plain.data[plain.start]
     capital = (initial >= 65) & (initial <= 90)
     opening = np.zeros(len(value), bool)
@@ -68,7 +94,7 @@ def templates(column: pa.Array, capitals: bool) -> tuple[np.ndarray, np.ndarray,
     opening[1:] |= stops[plain.start[1:]] > stops[plain.end[:-1]]
     number = ((initial >= 48) & (initial <= 57)) | np.isin(value, known(NUMBERS))
     unit = np.isin(value, known(UNITS))
-    name = (capital & ~opening & capitals) | np.isin(value, known(FIRST_NAMES))
+    name = (capital & ~(opening & np.isin(value, known(OPENINGS))) & capitals) | np.isin(value, known(FIRST_NAMES))
     kind = np.select([number, unit, name], [1, 2, 3], 0)
     begins = np.ones(len(kind), bool)
     begins[1:] = (kind[1:] == 0) | (kind[1:] != kind[:-1])
@@ -76,35 +102,36 @@ def templates(column: pa.Array, capitals: bool) -> tuple[np.ndarray, np.ndarray,
     at = np.flatnonzero(begins)
     number = np.arange(len(kind)) - np.repeat(at, np.diff(np.r_[at, len(kind)]))
     slots = np.where(kind[at] > 0, np.add.reduceat(mix(value + number.astype(np.uint64)), at), np.uint64(0))
-    first = np.r_[0, np.cumsum(begins)][lower.first]
-    kind, value = kind[at], value[at]
-    word = np.where(kind > 0, mix(kind.astype(np.uint64)), value)
-    windows, at = shingles(word, first, WINDOW_WORDS)
-    literal = np.r_[0, np.cumsum(kind == 0)]
-    ends = np.minimum(at + WINDOW_WORDS, len(word))
-    enough = literal[ends] - literal[at] >= LEAST_WORDS
-    return mix(windows[enough] + np.uint64(capitals)), at[enough], slots, first
+    word = np.where(kind[at] > 0, mix(kind[at].astype(np.uint64)), value[at])
+    return Templates(word, slots, np.r_[0, np.cumsum(begins)][lower.first])
+
+
+WINDOWS = "capitals boolean, window bigint, place bigint, words int, slots array<bigint>"
 
 
-def template_windows(sieve: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows of each text: its key, whether capitals tell names, the window's hash and place, and the values of its slots.
+def template_windows(sizes: list[int], sieve: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Windows of each text: its key, whether capitals tell names, the window's hash, place and length, and the values of its slots.
 
-    sieve: bits of the hashes looked for; other windows are left out.
+    sizes: lengths of the windows.  sieve: bits of the hashes looked for; other windows are left out.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, capitals in ((batch, x) for batch in bounded(batches, "text") for x in (True, False)):
-            window, at, slots, first = templates(batch.column("text"), capitals)
-            if sieve is not None:
-                place = window % np.uint64(SIEVE_BITS)
-                wanted = (sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                window, at = window[wanted], at[wanted]
-            owner = np.searchsorted(first, at, "right") - 1
-            padded = np.r_[slots, np.zeros(WINDOW_WORDS, np.uint64)].view(np.int64)
-            values = padded[at[:, None] + np.arange(WINDOW_WORDS)]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(owner)), pa.array(np.full(len(at), capitals)), pa.array(window.view(np.int64)),
-                 pa.array((at - first[owner]).astype(np.int64)), lists], names=["key", "capitals", "window", "place", "slots"])
+            read = templates(batch.column("text"), capitals)
+            padded = np.r_[read.slots, np.zeros(WINDOW_WORDS, np.uint64)].view(np.int64)
+            for size in sizes:
+                window, at, words = read.windows(size)
+                window = mix(window + np.uint64(capitals))
+                if sieve is not None:
+                    place = window % np.uint64(SIEVE_BITS)
+                    wanted = (sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    window, at, words = window[wanted], at[wanted], words[wanted]
+                owner = np.searchsorted(read.first, at, "right") - 1
+                values = np.where(np.arange(WINDOW_WORDS) < words[:, None], padded[at[:, None] + np.arange(WINDOW_WORDS)], 0)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS), pa.array(values.ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(owner)), pa.array(np.full(len(at), capitals)), pa.array(window.view(np.int64)),
+                     pa.array((at - read.first[owner]).astype(np.int64)), pa.array(words.astype(np.int32)), lists],
+                    names=["key", "capitals", "window", "place", "words", "slots"])
     return windows
 
 
@@ -112,27 +139,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id:
                  item_text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Texts that hold benchmark items: ``(text_key, items)``, one row per text that holds any.
 
-    ``items`` are the ids of the items, sorted, each once.  Items without a window of enough words
-    can't be found.  Null texts and items hold nothing.
+    ``items`` are the ids of the items, sorted, each once.  Items shorter than a window are looked for
+    as a whole; items with fewer than ``LEAST_WORDS`` words that aren't slots can't be found.  Null
+    texts and items hold nothing.  Repeated texts have one row, and repeated items count once.
     """
     items = benchmark.select(F.struct(F.col(item_id).alias("id"), text_key(item_text).alias("text")).alias("key"),
                              whole_text(item_text).alias("text")).distinct()
     kind = items.schema["key"].dataType.simpleString()
-    wanted = stored(items.mapInArrow(template_windows(None), f"key {kind}, capitals boolean, window bigint, place bigint, slots array<bigint>"),
+    wanted = stored(items.mapInArrow(template_windows([WINDOW_WORDS]), f"key {kind}, {WINDOWS}"),
                     "benchmark-windows")
     sizes = wanted.groupBy("key", "capitals").agg(F.countDistinct("place").alias("windows"))
-    wanted = stored(wanted.join(sizes, ["key", "capitals"]).select(F.col("key").alias("item"), "windows", "window", F.col("place").alias("item_place"),
+    wanted = stored(wanted.join(sizes, ["key", "capitals"]).select(F.col("key").alias("item"), "windows", "window", "words", F.col("place").alias("item_place"),
                                                      F.col("slots").alias("item_slots")), "benchmark-windows")
     places = wanted.select(F.expr(f"cast(window & {SIEVE_BITS - 1} as int)").alias("place")).distinct().toPandas()["place"]
+    sizes = {row["words"] for row in wanted.select("words").distinct().collect()} | {WINDOW_WORDS}
     bits = np.zeros(SIEVE_BITS, np.uint8)
     bits[places.to_numpy(np.int64)] = 1
     texts = docs.select(text_key(text).alias("key"), whole_text(text).alias("text"))
-    found = texts.mapInArrow(template_windows(np.packbits(bits, bitorder="little")),
-                             "key binary, capitals boolean, window bigint, place bigint, slots array<bigint>")
+    found = texts.mapInArrow(template_windows(sorted(sizes), np.packbits(bits, bitorder="little")), f"key binary, {WINDOWS}")
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
     # The hash of a window tells the two readings apart, so only windows of one reading join.
     copy = ["key", "item", "capitals", "windows"]
-    diagonals = (found.dropDuplicates(["key", "capitals", "place"]).join(wanted, "window")
+    diagonals = (found.dropDuplicates(["key", "capitals", "place", "words"]).join(wanted, ["window", "words"])
                  .groupBy(*copy, (F.col("place") - F.col("item_place")).alias("diagonal"))
                  .agg(F.collect_set("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled")))
     near = Window.partitionBy("key", "item", "capitals").orderBy("diagonal")

@@ -1,6 +1,7 @@
 """Decontamination, mixing, classification, archives and the whole pipeline."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -35,6 +36,39 @@ def test_copies_of_other_lengths_are_found(spark):
     assert found == {0: [7], 1: [7], 2: [7], 3: [7], 4: [7], 5: None}
 
 
+def test_renamed_questions_and_short_items_are_found(spark):
+    question = ("{0} picks 12 apples from the old tree behind the house. {0} gives 5 of them to a neighbour who bakes pies. "
+                "How many apples are left for {0} to eat?")
+    short = "Which river runs through the old capital?"
+    items = spark.createDataFrame([(1, question.format("Priya")), (2, short), (3, "Why 12 of 5?")], "item_id long, text string")
+    texts = {10: question.format("Chen"), 11: f"Exercises. {question.format('Emma').replace('12', '30')} More.", 12: question.format("Anna Lee"),
+             14: f"A quiz follows. {short} And more words after it, of another kind.",
+             15: "Which river runs past the old capital? Nobody who lives there knows it.", 16: "Why 12 of 5?"}
+    docs = spark.createDataFrame(list(texts.items()) * 2, "doc_id long, text string")
+    found = {r.doc_id: r["items"] for r in decontamination.benchmark_overlap(docs, items).collect()}
+    assert found == {10: [1], 11: [1], 12: [1], 14: [2], 15: None, 16: None}
+    assert decontamination.benchmark_overlap(docs.limit(0), items).count() == 0
+
+
+def test_random_renamings(spark):
+    """Names and numbers are drawn anew; a copy counts only if equal ones stay equal."""
+    draw, names = random.Random(8), ["Priya", "Chen", "Olu", "Zofia", "Mateusz", "Ingrid"]
+    words = "buys sells finds carries paints near the market with a friend before lunch while rain falls on every roof".split()
+    items, docs, expected = [], [], {}
+    for k in range(40):
+        body = [draw.choice(words) for _ in range(30)]
+        for place in (4, 12, 20):
+            body[place] = "{n}"
+        template = "{a} " + " ".join(body[:15]) + ". {a} " + " ".join(body[15:]) + "."
+        items.append((k, template.format(a=draw.choice(names), n=draw.randrange(100, 200))))
+        docs.append((2 * k, "Before it. " + template.format(a=draw.choice(names), n=draw.randrange(200, 900))))
+        docs.append((2 * k + 1, template.replace("{n}", "7", 1).format(a=draw.choice(names), n=9)))
+        expected |= {2 * k: [k], 2 * k + 1: None}
+    found = decontamination.benchmark_overlap(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r["items"] for r in found.collect()} == expected
+
+
 def test_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500), ("c", 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
