@@ -1,6 +1,7 @@
 """Web archives (WARC 1.1) written in deterministic shards, and read back.
 
-Pages are sorted by id over all partitions.  Each task writes its pages as separately
+Pages are sorted by id over all shards, which have equally many pages each; the same pages and the
+same number of shuffle partitions give the same files.  Each task writes its pages as separately
 compressed records and starts a new file when one has reached its size.  Files get temporary
 names of their own for every attempt; what a finished job lists is moved to its final name,
 and a manifest of these files commits the archive.  Files that the manifest doesn't name are
@@ -15,14 +16,16 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.rows import whole_text
@@ -113,6 +116,32 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(max(1, min(files.count(), 10_000)))
 
 
+def shard_starts(keys: DataFrame, order: list[str], shards: int) -> list[Row]:
+    """The first key of each shard but the first, so that shards have equally many rows.
+
+    Sorted partitions are counted, one number a partition, which gives each row its exact
+    place among all rows: the result doesn't depend on how the rows were partitioned.
+    """
+    placed = (keys.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()).checkpoint())
+    parts = placed.groupBy("part").agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    size = max(-(-placed.count() // shards), 1)
+    place = F.col("place") - F.col("first") + F.col("before")
+    starts = placed.join(F.broadcast(parts), "part").filter((place > 0) & (place % size == 0))
+    return starts.orderBy(*order).select(*order).collect()
+
+
+def shard_number(starts: list[Row]) -> Callable[[pd.DataFrame], pd.Series]:
+    """Tell the shard of each key, given as a table of its columns."""
+    first = [tuple(row) for row in starts]
+
+    def number(keys: pd.DataFrame) -> pd.Series:
+        return pd.Series([bisect_right(first, key) for key in keys.itertuples(index=False, name=None)], dtype="int32")
+    return number
+
+
 def write_archive(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html",
                   date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``pages`` as archive files into the new folder ``path`` and return the manifest.
@@ -124,13 +153,20 @@ def write_archive(pages: DataFrame, path: str, id: str = "page_id", url: str = "
     payload = whole_text(html)
     rows = pages.select(F.col(id).alias("id"), F.col(url).cast("string").alias("url"), F.sha1(payload).alias("digest"),
                         F.octet_length(payload).cast("long").alias("size"), payload.cast("binary").alias("payload"))
-    shared = stored(rows.filter(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
+    # Keys without nulls, by which pages are sorted.
+    order = ["known", "key", "digest", "address"]
+    rows = (rows.withColumn("known", F.col("id").isNotNull()).withColumn("key", F.coalesce("id", F.lit(0).cast(pages.schema[id].dataType)))
+            .withColumn("address", F.coalesce("url", F.lit(""))))
+    keys = stored(rows.select("id", "size", *order), "page-keys")
+    shared = stored(keys.filter(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
                     .agg(F.max("id").alias("holder"), F.count("*").alias("pages")).filter("pages > 1").drop("pages"), "shared-payloads")
     revisit = F.col("holder").isNotNull() & ~F.col("id").eqNullSafe(F.col("holder"))
     ready = rows.join(shared, "digest", "left").select(
-        "id", "url", "digest", "size", F.when(~revisit, F.col("payload")).alias("payload"), F.when(revisit, F.col("holder")).cast("string").alias("refers_to"))
-    order = ["id", "digest", "url"]
-    ready = ready.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.col("id").cast("string"))
+        "id", "url", "size", *order, F.when(~revisit, F.col("payload")).alias("payload"), F.when(revisit, F.col("holder")).cast("string").alias("refers_to"))
+    shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = shard_starts(keys.select(*order), order, shards)
+    shard = F.pandas_udf(shard_number(starts), "int")(F.struct(*order))
+    ready = ready.repartitionById(len(starts) + 1, shard).sortWithinPartitions(*order, "url").withColumn("id", F.col("id").cast("string"))
     system, folder = located(path)
     writing = f"{path}/writing-{uuid4().hex}"
     system.create_dir(located(writing)[1], recursive=True)

@@ -1,6 +1,7 @@
 """Decontamination, mixing, classification, archives and the whole pipeline."""
 
 import hashlib
+import os
 import random
 
 import pytest
@@ -118,6 +119,19 @@ def test_archives_read_back(spark, scratch):
     assert web_archive.read_archive(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_of_the_same_pages_are_equal(spark, scratch):
+    draw = random.Random(6)
+    rows = [(draw.choice([None, *range(400)]), draw.choice([None, "http://a", "http://b"]), "x" * draw.randrange(2000)) for _ in range(900)]
+    written = []
+    for run in range(2):
+        draw.shuffle(rows)
+        pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3 + 8 * run)
+        web_archive.write_archive(pages, f"{scratch}/{run}", file_bytes=20_000)
+        names = sorted(x for x in os.listdir(f"{scratch}/{run}") if x.endswith(".gz"))
+        written.append({name: open(f"{scratch}/{run}/{name}", "rb").read() for name in names})
+    assert written[0] == written[1] and len({name[:11] for name in written[0]}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     result = corpus_pipeline.run(spark, sf001)
