@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.schemas import SOURCE_TABLES
 from retailflow.session import run_folder
 from retailflow.sources.curated import CURATED, write_curated
-from retailflow.sources import files
+from retailflow.sources import files, incremental
 from retailflow.sources.tables import read_table, read_tables, table_path
 
 CURATION_INPUTS = ("menu_skus", "promo_codes", "order_headers", "order_lines", "stock_logs",
                    "store_managers")
 DATABASE = "retail"
+# Ends of the runs that incremental_curation makes; the last one takes in all the rest.
+ARRIVAL_RUNS = (dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 1), None)
+# The column whose sum is reported per curated dataset.
+AMOUNTS = {"orders": "order_total", "items": "item_total", "inventory": "stock_value"}
 
 # Report exported by export_query_result: revenue per category over curated lines.
 EXPORT_SQL = ("SELECT category, sum(item_total) AS revenue, count(*) AS line_rows "
@@ -48,6 +54,24 @@ def curate_tables(spark: SparkSession, source_dir: str, target: str | None = Non
     return write_curated(spark, sources, target or f"{run_folder(spark, 'curate_tables')}/curated")
 
 
+def incremental_curation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build the curated datasets in three runs, each from the rows that arrived since the last.
+
+    Returns ``run, table_name, row_count, amount`` after each run.  With a ``target`` that
+    finished runs have filled, only what they lack is taken in.
+    """
+    sources = read_tables(spark, source_dir, CURATION_INPUTS)
+    base = target or f"{run_folder(spark, 'incremental_curation')}/curated"
+    report = []
+    for run, until in enumerate(ARRIVAL_RUNS, 1):
+        incremental.curate_arrivals(spark, sources, base, until)
+        for name in CURATED:
+            amount = F.sum(F.col(AMOUNTS[name]).cast("decimal(21,2)")) if name in AMOUNTS else F.lit(None)
+            row = incremental.read_curated(spark, base, name).agg(F.count(F.lit(1)).alias("rows"), amount.cast("double").alias("amount")).first()
+            report.append((run, name, row["rows"], row["amount"]))
+    return spark.createDataFrame(report, "run int, table_name string, row_count bigint, amount double")
+
+
 def _register(spark: SparkSession, source_dir: str, database: str, target: str | None = None) -> DataFrame:
     base = target or run_folder(spark, "register_tables")
     write_curated(spark, read_tables(spark, source_dir, CURATION_INPUTS), f"{base}/curated")
