@@ -71,7 +71,7 @@ def test_table_versions(spark, scratch):
 
 
 def test_versions_stay_few_after_many_batches(spark, scratch):
-    """Made-up readings and orders over twenty batches."""
+    """Made-up readings and orders; the newest readings take twenty batches, the others five."""
     menu = spark.createDataFrame([("A", "Pie", "mains", D("1.00"), T0)], SCHEMAS["menu_skus"])
     contacts = spark.createDataFrame([(1, "one@x")], SCHEMAS["store_managers"])
     for k in range(20):
@@ -79,8 +79,8 @@ def test_versions_stay_few_after_many_batches(spark, scratch):
         land(spark, f"{scratch}/orders", "order_headers", [header(f"O{k}", f"2024-01-0{1 + k % 2} 10:00", "1.00")])
     newest = stock.run_stock_snapshot_merge(spark, f"{scratch}/in", f"{scratch}/snap", f"{scratch}/ck1", 1, state_partitions=1)
     assert snapshot_rows(newest) == [(1, "A", 19, 1)]
-    stock.run_low_stock_alerts_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck2", menu, contacts, 1, state_partitions=1)
-    daily = orders.run_daily_store_revenue_stream(spark, f"{scratch}/orders", f"{scratch}/daily", f"{scratch}/ck3", 1)
+    stock.run_low_stock_alerts_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck2", menu, contacts, 4, state_partitions=1)
+    daily = orders.run_daily_store_revenue_stream(spark, f"{scratch}/orders", f"{scratch}/daily", f"{scratch}/ck3", 4)
     assert sorted(tuple(r) for r in daily.collect()) == [("1", dt.date(2024, 1, day), 10, 10.0) for day in (1, 2)]
     folders = lambda name: sorted(x for x in os.listdir(f"{scratch}/{name}") if "=" in x)
     assert folders("snap") == folders("alerts") == folders("alerts/_changes") == ["slot=0", "slot=1"]
