@@ -1,12 +1,16 @@
 """Fuzzy de-duplication of lines over a whole corpus.
 
-A line is compared as its words in lower case, without punctuation.  Its signature has the
-smallest of its word pairs under each of ``BANDS * BAND_REGISTERS`` orders; a pair that
-repeats counts as another one each time.  An edit changes at most two pairs, so lines with
-an edit similarity of 0.85 have at least half of their pairs in common and agree in
-all registers of some band with a probability of about 0.99.  Such lines are candidates.
-Candidates are compared by edit similarity, similar lines are linked, and of each connected
-group of lines only the first occurrence in the corpus stays.
+A line is compared as its words in lower case, without punctuation.  Its signature is a SimHash:
+each bit is a vote of the line's parts by a bit of their hashes.  The signature has two parts.
+
+* ``BLOCKS`` blocks of 32 bits, in which runs of three words vote.  A run's weight is drawn anew for
+  each block and mostly small, so a few heavy runs decide a block, and an edit elsewhere leaves it
+  as it is.  Of lines with an edit similarity of 0.85, about 0.98 agree in a whole block.
+* ``CLOSE_BITS`` bits, in which all words vote alike.  They tell how much two lines have in common.
+
+Lines that share a block and differ in few of the other bits are candidates.  Candidates are
+compared by edit similarity, similar lines are linked, and of each connected group of lines only
+the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -27,38 +31,67 @@ from retailflow.llm.words import PUNCTUATION, bounded, mix, powers, scan_words,
 SIMILARITY = 0.85
 #: Shorter lines are only similar to equal ones, as one edit is too much.
 LEAST_WORDS = 6
-BANDS, BAND_REGISTERS = 32, 3
-#: Of 192 sketch bits, half differ between unrelated lines and a quarter at half the pairs in common.
-FAR_BITS = 72
+BLOCKS, BLOCK_BYTES, RUN_WORDS = 10, 4, 3
+CLOSE_BITS = 128
+#: Half of the bits differ between lines without common words; at the least similarity, 999 of 1000 differ in no more than 31.
+FAR_BITS = 32
 #: Words are counted in so many bins before edit distances are worked out.
 BINS = 64
 
-#: Odd factors that put hashes into independent orders.
-ORDERS = powers(0xD1342543DE82EF95, BANDS * BAND_REGISTERS + 1)[1:]
+#: Odd factors that draw the weights of word runs, one for each block.
+DRAWS = powers(0xD1342543DE82EF95, BLOCKS + 1)[1:]
+#: The eight bits of each byte value, one in each byte of a number.
+SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
 
 ROW = ["row_key", "text_key"]
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes (32 bits each) and sketches (bytes) of lines.
+def majority(hashes: np.ndarray, begins: np.ndarray, weight: np.ndarray, heaviest: int = 1) -> np.ndarray:
+    """For each group of hashes, the bits that are set in over half of its weight, as a row of bytes.
+
+    begins: the first hash of each group.  Eight bits are counted at a time, one in each byte of a number, so
+    groups are cut into pieces of which no byte can overflow.
+    """
+    sizes, room, pieces = np.diff(np.r_[begins, len(hashes)]), 255 // heaviest, begins
+    if sizes.max() > room:
+        pieces = np.flatnonzero((np.arange(len(hashes)) - np.repeat(begins, sizes)) % room == 0)
+    half = (np.add.reduceat(weight, begins) // 2)[:, None]
+    found = []
+    for octet in hashes.view(np.uint8).reshape(len(hashes), -1).T:
+        votes = np.add.reduceat(SPREAD.take(octet) * weight, pieces).view(np.uint8).reshape(-1, 8)
+        if len(pieces) > len(begins):
+            votes = np.add.reduceat(votes, np.searchsorted(pieces, begins), axis=0, dtype=np.uint64)
+        found.append(np.packbits(votes > half, axis=1))
+    return np.concatenate(found, axis=1)
+
+
+def block_bits(runs: np.ndarray, begins: np.ndarray, draw: np.uint64) -> np.ndarray:
+    """A block for each line: its word runs vote with weights that ``draw`` gives them.
+
+    A run gets a random place and weighs the inverse of its third power, 27 for the least place of the line.
+    Runs at over three times that place would weigh less than 1 and are left out.
+    """
+    place = (runs >> np.uint64(32)).astype(np.uint32) * draw.astype(np.uint32)
+    least = np.maximum(np.minimum.reduceat(place, begins), 1)
+    reach = np.minimum(least, 2 ** 32 // 3) * np.uint32(3)
+    sizes = np.diff(np.r_[begins, len(runs)])
+    heavy = np.flatnonzero(place <= np.repeat(reach, sizes))
+    first = np.searchsorted(heavy, begins)
+    nearest = np.repeat(least, np.diff(np.r_[first, len(heavy)]))
+    weight = np.round(27 * np.minimum(nearest / np.maximum(place[heavy], 1), 1) ** 3).astype(np.uint64)
+    return majority(mix(runs[heavy] + draw).astype(np.uint32), first, weight, 27)
+
+
+def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """SimHash signatures of lines, as rows of bytes: all blocks, then the bits that all words vote on.
 
-    first: the first word of each line, with the end as last entry; each line has a word.
+    hashes: of each word.  first: the first word of each line, with the end as last entry; each line has a word.
     """
-    pairs, at = shingles(hashes, first, 2)
+    runs, at = shingles(hashes, first, RUN_WORDS)
     begins = np.searchsorted(at, first[:-1])
-    line = np.repeat(np.arange(len(begins), dtype=np.uint64), np.diff(np.r_[begins, len(pairs)]))
-    own = pairs + mix(line + np.uint64(1))
-    order = np.argsort(own)
-    new = np.flatnonzero(np.diff(own[order], prepend=~own[order[:1]]))
-    times = np.empty(len(pairs), np.uint64)
-    times[order] = np.arange(len(pairs)) - np.repeat(new, np.diff(np.r_[new, len(pairs)]))
-    pairs = mix(pairs + times)
-    least = mix(np.column_stack([np.minimum.reduceat(pairs * factor, begins) for factor in ORDERS]))
-    bands = np.zeros((len(begins), BANDS), np.uint64)
-    for k in range(BAND_REGISTERS):
-        bands = mix(bands * ORDERS[0] + least[:, k::BAND_REGISTERS])
-    bits = np.concatenate([least & np.uint64(1), least >> np.uint64(1) & np.uint64(1)], axis=1)
-    return (bands >> np.uint64(32)).astype(np.uint32).view(np.int32), np.packbits(bits.astype(np.uint8), axis=1)
+    alike = np.ones(len(hashes), np.uint64)
+    return np.concatenate([*[block_bits(runs, begins, draw) for draw in DRAWS],
+                           *[majority(mix(hashes + draw), first[:-1], alike) for draw in DRAWS[:CLOSE_BITS // 64]]], axis=1)
 
 
 def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,17 +111,17 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = np.add.reduceat(mix(hashes + number.astype(np.uint64)), new) if len(new) else hashes
         sizes = np.diff(np.r_[new, len(hashes)])
         long = sizes >= LEAST_WORDS
-        bands, sketches = [None] * len(new), [None] * len(new)
+        found = [None] * len(new)
         if long.any():
-            found = signatures(hashes[np.repeat(long, sizes)], np.r_[0, np.cumsum(sizes[long])])
-            for k, band, sketch in zip(np.flatnonzero(long).tolist(), *found):
-                bands[k], sketches[k] = band, sketch.tobytes()
+            for k, signature in zip(np.flatnonzero(long).tolist(),
+                                    signatures(hashes[np.repeat(long, sizes)], np.r_[0, np.cumsum(sizes[long])])):
+                found[k] = signature.tobytes()
         rows = batch.select(["rank", *ROW]).take(pa.array(owner))
         yield pa.RecordBatch.from_arrays(
             [rows.column("rank"), rows.column("row_key"), rows.column("text_key"),
              pa.array((line - owner - np.searchsorted(breaks, words.texts[:-1])[owner]).astype(np.int32)),
-             pa.array(whole.view(np.int64)), pa.array(bands, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
-            names=["rank", *ROW, "number", "line", "bands", "sketch"])
+             pa.array(whole.view(np.int64)), pa.array(found, pa.binary())],
+            names=["rank", *ROW, "number", "line", "signature"])
 
 
 def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
@@ -161,11 +194,12 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Groups ``(line, group)`` of different but similar lines; docs: ``row_key``, ``text_key``, ``text``."""
-    distinct = stored(lines.filter("sketch is not null").groupBy("line").agg(
-        F.min(F.struct(*ROW, "number")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-lines")
-    buckets = (distinct.select(F.col("line").alias("item"), F.posexplode("bands").alias("band", "hash"))
-               .select("item", F.expr("shiftleft(cast(band as bigint), 32) + hash").alias("bucket")))
-    clusters = candidate_clusters(buckets, distinct.select(F.col("line").alias("item"), "sketch"), FAR_BITS)
+    distinct = stored(lines.filter("signature is not null").groupBy("line").agg(
+        F.min(F.struct(*ROW, "number")).alias("at"), F.first("signature").alias("signature")), "distinct-lines")
+    blocks = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)])
+    buckets = distinct.select(F.col("line").alias("item"), F.explode(blocks).alias("bucket"))
+    close = F.substring("signature", BLOCKS * BLOCK_BYTES + 1, CLOSE_BITS // 8)
+    clusters = candidate_clusters(buckets, distinct.select(F.col("line").alias("item"), close.alias("sketch")), FAR_BITS)
     members = stored(distinct.select("line", "at").join(clusters.withColumnRenamed("item", "line"), "line"), "members")
     wanted = (members.groupBy("at.row_key", "at.text_key")
               .agg(F.collect_list(F.struct(F.col("at.number").alias("number"), "line")).alias("wanted")))
@@ -189,7 +223,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
                         F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text]).alias("row"))
     rank = keyed.schema["rank"].dataType.simpleString()
     lines = stored(keyed.select("rank", *ROW, "text").mapInArrow(
-        hashed_lines, f"rank {rank}, row_key bigint, text_key binary, number int, line bigint, bands array<int>, sketch binary"), "lines")
+        hashed_lines, f"rank {rank}, row_key bigint, text_key binary, number int, line bigint, signature binary"), "lines")
     first = F.struct("rank", *ROW, "number")
     seen = lines.groupBy("line").agg(F.min(first).alias("first"), F.count("*").alias("times"))
     groups = line_groups(keyed.select(*ROW, "text"), lines)

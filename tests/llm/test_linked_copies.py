@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from retailflow.llm import line_dedup, linking, near_dedup
@@ -100,6 +101,39 @@ def test_edit_distance():
         assert line_dedup.edit_distance(a, b) == plain_distance(a, b)
 
 
+def test_majority_of_bits():
+    draw = np.random.default_rng(2)
+    sizes, values = [1, 9, 300, 2, 1000], draw.integers(0, 2**32, 40, np.uint32)
+    hashes, weight = draw.choice(values, sum(sizes)), draw.integers(1, 28, sum(sizes)).astype(np.uint64)
+    first = np.r_[0, np.cumsum(sizes)]
+    found = np.unpackbits(line_dedup.majority(hashes, first[:-1], weight, 27), axis=1)
+    for row, a, b in zip(found, first, first[1:]):
+        votes = sum(int(w) * np.unpackbits(h.reshape(1).view(np.uint8)).astype(int) for h, w in zip(hashes[a:b], weight[a:b]))
+        assert (row == (2 * votes > int(weight[a:b].sum()))).all()
+
+
+def test_lines_left_equal_those_of_all_pairs(spark):
+    draw, lines = random.Random(8), []
+    for seed in range(40):
+        line = invented(seed, draw.choice([5, 8, 25, 60]))
+        for edits in (0, 1, 2, 5, 9):
+            near = list(line)
+            for _ in range(edits):
+                at = draw.randrange(len(near) + 1)
+                near[at:at + draw.randrange(2)] = draw.choice([[], [draw.choice(WORDS)]])
+            lines.append(" ".join(near) or "none")
+    root = list(range(len(lines)))
+    for i, j in combinations(range(len(lines)), 2):
+        a, b = lines[i].split(), lines[j].split()
+        long = min(len(a), len(b)) >= line_dedup.LEAST_WORDS
+        if a == b or long and line_dedup.edit_distance(a, b) <= 0.15 * max(len(a), len(b)) + 1e-9:
+            old, new = max(root[i], root[j]), min(root[i], root[j])
+            root = [new if x == old else x for x in root]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(table, lost="lost").filter("lost = 0").collect()
+    assert {r.doc_id for r in found} == set(root)
+
+
 def test_lines_at_the_limit_of_similarity_are_found(spark):
     draw, lines = random.Random(3), []
     for seed in range(400):
