@@ -6,7 +6,7 @@ each bit is a vote of the line's parts by a bit of their hashes.  The signature
 * ``BLOCKS`` blocks of 32 bits, in which runs of three words vote.  A run's weight is drawn anew for
   each block and mostly small, so a few heavy runs decide a block, and an edit elsewhere leaves it
   as it is.  Of lines with an edit similarity of 0.85, about 0.98 agree in a whole block.
-* ``CLOSE_BITS`` bits, in which all words vote alike.  They tell how much two lines have in common.
+* ``CLOSE_BITS`` bits, in which all word pairs vote alike.  They tell how much two lines have in common.
 
 Lines that share a block and differ in few of the other bits are candidates.  Candidates are
 compared by edit similarity, similar lines are linked, and of each connected group of lines only
@@ -32,9 +32,9 @@ SIMILARITY = 0.85
 #: Shorter lines are only similar to equal ones, as one edit is too much.
 LEAST_WORDS = 6
 BLOCKS, BLOCK_BYTES, RUN_WORDS = 10, 4, 3
-CLOSE_BITS = 128
-#: Half of the bits differ between lines without common words; at the least similarity, 999 of 1000 differ in no more than 31.
-FAR_BITS = 32
+CLOSE_BITS = 192
+#: Half of the bits differ between lines without common word pairs; at the least similarity, 99 of 100 differ in no more than 56.
+FAR_BITS = 60
 #: Words are counted in so many bins before edit distances are worked out.
 BINS = 64
 
@@ -83,15 +83,16 @@ def block_bits(runs: np.ndarray, begins: np.ndarray, draw: np.uint64) -> np.ndar
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash signatures of lines, as rows of bytes: all blocks, then the bits that all words vote on.
+    """SimHash signatures of lines, as rows of bytes: all blocks, then the bits that all word pairs vote on.
 
     hashes: of each word.  first: the first word of each line, with the end as last entry; each line has a word.
     """
     runs, at = shingles(hashes, first, RUN_WORDS)
     begins = np.searchsorted(at, first[:-1])
-    alike = np.ones(len(hashes), np.uint64)
+    pairs, at = shingles(hashes, first, 2)
+    opens, alike = np.searchsorted(at, first[:-1]), np.ones(len(pairs), np.uint64)
     return np.concatenate([*[block_bits(runs, begins, draw) for draw in DRAWS],
-                           *[majority(mix(hashes + draw), first[:-1], alike) for draw in DRAWS[:CLOSE_BITS // 64]]], axis=1)
+                           *[majority(mix(pairs + draw), opens, alike) for draw in DRAWS[:CLOSE_BITS // 64]]], axis=1)
 
 
 def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
