@@ -33,8 +33,8 @@ SIMILARITY = 0.85
 LEAST_WORDS = 6
 BLOCKS, BLOCK_BYTES, RUN_WORDS = 10, 4, 3
 CLOSE_BITS = 192
-#: Half of the bits differ between lines without common word pairs; at the least similarity, 99 of 100 differ in no more than 56.
-FAR_BITS = 60
+#: Half of the bits differ between lines without common word pairs; at the least similarity, about 50 do (standard deviation 7).
+FAR_BITS = 70
 #: Words are counted in so many bins before edit distances are worked out.
 BINS = 64
 
