@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -37,12 +38,17 @@ CLOSE_BITS = 192
 FAR_BITS = 70
 #: Words are counted in so many bins before edit distances are worked out.
 BINS = 64
+#: Bits of the map by which lines are picked before they are sent to be compared.
+MAP_BITS = 1 << 26
 
 #: Odd factors that draw the weights of word runs, one for each block.
 DRAWS = powers(0xD1342543DE82EF95, BLOCKS + 1)[1:]
 #: The eight bits of each byte value, one in each byte of a number.
 SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
 
+#: Punctuation and what replaces it when lines are compared.
+BLANKS = {b: " " for b in np.flatnonzero(PUNCTUATION).tolist()}
+
 ROW = ["row_key", "text_key"]
 
 
@@ -146,7 +152,7 @@ def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
 
 def plain_words(line: str) -> list[str]:
     """The words that lines are compared by."""
-    return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in line).lower().split()
+    return line.translate(BLANKS).lower().split()
 
 
 def same_wording(similarity: float = SIMILARITY) -> Callable:
@@ -158,11 +164,11 @@ def same_wording(similarity: float = SIMILARITY) -> Callable:
         counts = np.bincount(np.repeat(np.arange(len(lines)) * BINS, lengths) + bins, minlength=len(lines) * BINS)
         counts = counts.reshape(-1, BINS).astype(np.int32)
 
-        def near(i: int) -> np.ndarray:
+        def near(i: int, end: int) -> np.ndarray:
             """Lines whose word counts don't rule out similarity: each edit adds, removes or swaps one word."""
-            added = np.maximum(counts[i + 1:] - counts[i], 0).sum(axis=1)
-            least = np.maximum(added, added - lengths[i + 1:] + lengths[i])
-            return np.flatnonzero(least <= (1 - similarity) * np.maximum(lengths[i + 1:], lengths[i]) + 1e-9) + i + 1
+            added = np.maximum(counts[i + 1:end] - counts[i], 0).sum(axis=1)
+            least = np.maximum(added, added - lengths[i + 1:end] + lengths[i])
+            return np.flatnonzero(least <= (1 - similarity) * np.maximum(lengths[i + 1:end], lengths[i]) + 1e-9) + i + 1
 
         def similar(i: int, j: int) -> bool:
             return edit_distance(lines[i], lines[j]) <= (1 - similarity) * max(lengths[i], lengths[j]) + 1e-9
@@ -170,15 +176,35 @@ def same_wording(similarity: float = SIMILARITY) -> Callable:
     return comparer
 
 
-def picked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each text that ``wanted`` (numbers and hashes) names."""
-    for batch in batches:
-        item, text = [], []
-        for whole, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-            lines = whole.split("\n")
-            item += [x["line"] for x in wanted]
-            text += [lines[x["number"]] for x in wanted]
-        yield pa.RecordBatch.from_arrays([pa.array(item, pa.int64()), pa.array(text, pa.string())], names=["item", "text"])
+def place_bit(row_key: Column | np.ndarray, number: Column | np.ndarray, modulo: Callable) -> Column | np.ndarray:
+    """The bit that stands for a line of a row, in a map of ``MAP_BITS`` bits."""
+    return modulo(modulo(row_key, MAP_BITS) + number * 1_000_003, MAP_BITS)
+
+
+def place_map(places: DataFrame) -> np.ndarray:
+    """A map with the bits of all lines in ``places``: ``row_key`` and ``number``.  Its size is the same for any table."""
+    bit = place_bit(F.col("row_key"), F.col("number").cast("long"), lambda x, y: F.pmod(x, F.lit(y).cast("long"))) + 1
+    pieces = (places.select(F.bitmap_bucket_number(bit).alias("piece"), F.bitmap_bit_position(bit).alias("bit"))
+              .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    found = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
+    for row in pieces:
+        found[row["piece"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def picked_lines(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The lines whose bits are set in a map of places, and few others, with their places."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in bounded([whole], "text")):
+            lines = pc.split_pattern(batch.column("text"), "\n")
+            owner, line = pc.list_parent_indices(lines).to_numpy(), pc.list_flatten(lines)
+            number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            bit = place_bit(batch.column("row_key").to_numpy()[owner], number, np.mod)
+            found = np.flatnonzero(marked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            rows = batch.select(ROW).take(pa.array(owner[found]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(number[found].astype(np.int32)), line.take(pa.array(found))],
+                                             names=[*ROW, "number", "text"])
+    return pick
 
 
 def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,20 +219,21 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                           batch.column("missing")], names=["row", "text", "lost", "missing"])
 
 
-def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Groups ``(line, group)`` of different but similar lines; docs: ``row_key``, ``text_key``, ``text``."""
-    distinct = stored(lines.filter("signature is not null").groupBy("line").agg(
-        F.min(F.struct(*ROW, "number")).alias("at"), F.first("signature").alias("signature")), "distinct-lines")
+def line_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Groups ``(line, group)`` of different but similar lines.
+
+    docs: ``row_key``, ``text_key``, ``text``.  distinct: ``line``, ``signature``, and ``first``, a place where the line stands.
+    """
+    distinct = distinct.filter("signature is not null")
     blocks = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)])
     buckets = distinct.select(F.col("line").alias("item"), F.explode(blocks).alias("bucket"))
     close = F.substring("signature", BLOCKS * BLOCK_BYTES + 1, CLOSE_BITS // 8)
     clusters = candidate_clusters(buckets, distinct.select(F.col("line").alias("item"), close.alias("sketch")), FAR_BITS)
-    members = stored(distinct.select("line", "at").join(clusters.withColumnRenamed("item", "line"), "line"), "members")
-    wanted = (members.groupBy("at.row_key", "at.text_key")
-              .agg(F.collect_list(F.struct(F.col("at.number").alias("number"), "line")).alias("wanted")))
-    texts = (docs.dropDuplicates(ROW).join(stored(wanted, "wanted"), ROW).select("text", "wanted")
-             .mapInArrow(picked_lines, "item bigint, text string").dropDuplicates(["item"]))
-    links = similar_links(members.select(F.col("line").alias("item"), "group").join(texts, "item"), same_wording())
+    members = stored(distinct.select(F.col("line").alias("item"), *[f"first.{name}" for name in (*ROW, "number")]).join(clusters, "item"), "members")
+    place = [*ROW, "number"]
+    texts = (docs.mapInArrow(picked_lines(place_map(members)), "row_key bigint, text_key binary, number int, text string")
+             .dropDuplicates(place))
+    links = similar_links(members.join(texts, place).select("item", "group", "part", "text"), same_wording())
     return components(links).withColumnRenamed("item", "line")
 
 
@@ -226,9 +253,11 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
     lines = stored(keyed.select("rank", *ROW, "text").mapInArrow(
         hashed_lines, f"rank {rank}, row_key bigint, text_key binary, number int, line bigint, signature binary"), "lines")
     first = F.struct("rank", *ROW, "number")
-    seen = lines.groupBy("line").agg(F.min(first).alias("first"), F.count("*").alias("times"))
-    groups = line_groups(keyed.select(*ROW, "text"), lines)
-    seen = stored(seen.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line")), "seen")
+    distinct = stored(lines.groupBy("line").agg(F.min(first).alias("first"), F.count("*").alias("times"),
+                                                F.first("signature").alias("signature")), "distinct-lines")
+    groups = line_groups(keyed.select(*ROW, "text"), distinct)
+    seen = stored(distinct.drop("signature").join(groups, "line", "left").filter("times > 1 or group is not null")
+                  .withColumn("group", F.coalesce("group", "line")), "seen")
     kept = seen.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).filter("times > 1")
     kept = stored(seen.select("line", "group").join(kept, "group").select("line", "kept"), "kept-lines")
     spare = (lines.join(kept, "line").filter(first != F.col("kept"))

@@ -2,10 +2,11 @@
 
 1. ``candidate_clusters``: the bit sketches of all items of a bucket are compared, and items
    are linked unless theirs lie far apart.  Connected items form a cluster.  Large buckets
-   are cut into chunks as clusters are in the next step.
-2. ``similar_links``: the texts of a cluster are compared exactly.  A large cluster is cut
-   into chunks, and each pair of chunks is compared in a task of its own, so every two
-   texts of a cluster meet while no task holds more than two chunks.  Only links that join
+   are cut into chunks as clusters are in the next step.  Clusters that chance links have
+   made large are split again into what each bucket links.
+2. ``similar_links``: the texts of a cluster, or of each part of it, are compared exactly.
+   Many texts are cut into chunks, and each pair of chunks is compared in a task of its own,
+   so every two of them meet while no task holds more than two chunks.  Only links that join
    something new are returned.
 3. ``components``: connected groups of the links.
 """
@@ -13,18 +14,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
 
-#: Gives, for texts in one Arrow column, two functions: from a text's number to later ones that
-#: may be similar, and from two numbers to whether they are.
-Comparer = Callable[[pa.Array], tuple[Callable[[int], np.ndarray], Callable[[int, int], bool]]]
+#: Gives, for texts in one Arrow column, two functions: from a text's number and an end to later texts before
+#: that end that may be similar, and from two numbers to whether they are.
+Comparer = Callable[[pa.Array], tuple[Callable[[int, int], np.ndarray], Callable[[int, int], bool]]]
 
 #: Links that a task takes at least when it writes links or moves, so that few links make few files.
 LINKS_PER_TASK = 20_000
@@ -106,35 +108,42 @@ def sketch_bits(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].reshape(len(column), -1).view(np.uint64)
 
 
-def close_links(rows: pa.Table, far_bits: int) -> pa.RecordBatch:
-    """Links that connect the rows of each part whose sketches differ in at most ``far_bits`` bits.
+def close_sets(rows: pa.Table, far_bits: int) -> pa.RecordBatch:
+    """Sets of rows of each part that are connected by sketches with at most ``far_bits`` differing bits.
 
-    Every two rows of a part are compared, unless they are connected already.
+    Every two rows of a part are compared, unless they are connected already.  Returns the links
+    ``(a, b)`` from a set's first item to all its items, itself too, and ``part``, a hash of the set.
     """
     part, item = rows["part"].to_numpy(), rows["item"].combine_chunks()
     sketch = sketch_bits(rows["sketch"].combine_chunks())
     begin = np.searchsorted(part, part)
-    groups, label, found = Groups(len(part)), np.arange(len(part)), []
+    groups, label = Groups(len(part)), np.arange(len(part))
     at, back = np.arange(len(part)), 1
     while len(at := at[at - back >= begin[at]]):
         apart = at[label[at] != label[at - back]]
         near = apart[np.bitwise_count(sketch[apart] ^ sketch[apart - back]).sum(axis=1, dtype=np.int64) <= far_bits]
         for i in near.tolist():
-            if groups.top(i) != groups.top(i - back):
-                groups.join(i, i - back)
-                found.append((i - back, i))
+            groups.join(i, i - back)
         if len(near):
             label = np.array(groups.root)
             while (label != label[label]).any():
                 label = label[label]
         back += 1
-    a, b = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ((), ())))
-    return pa.RecordBatch.from_arrays([item.take(a), item.take(b)], names=["a", "b"])
-
-
-def linked_parts(far_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Apply ``close_links`` to rows sorted by part, each part as a whole."""
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = np.flatnonzero(np.bincount(label, minlength=len(label))[label] > 1)
+    sets: dict[int, list] = {}
+    for top, one in zip(label[shared].tolist(), item.take(pa.array(shared)).to_pylist()):
+        sets.setdefault(top, []).append(one)
+    hashes, a, b = [], [], []
+    for items in map(sorted, sets.values()):
+        hashes += [int.from_bytes(blake2b(repr(items).encode(), digest_size=8).digest(), "big", signed=True)] * len(items)
+        a += items[:1] * len(items)
+        b += items
+    return pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(a, item.type), pa.array(b, item.type)], names=["part", "a", "b"])
+
+
+def whole_parts(work: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to rows sorted by ``part``, several parts at a time and each as a whole."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rows = None
         for batch in batches:
             if not len(batch):
@@ -145,54 +154,76 @@ def linked_parts(far_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             part = rows["part"].to_numpy()
             last = int(np.searchsorted(part, part[-1]))
             if last:
-                yield close_links(rows.slice(0, last), far_bits)
+                yield work(rows.slice(0, last))
             open_rows = rows.slice(last)
         if open_rows is not None:
-            yield close_links(open_rows, far_bits)
-    return link
+            yield work(open_rows)
+    return apply
+
+
+def compared_rows(size: str) -> Column:
+    """Rows sent to tasks to compare every two of ``size`` texts, as each chunk goes to all others."""
+    return F.col(size) * F.ceil(F.col(size) / CHUNK_ROWS)
 
 
 def candidate_clusters(buckets: DataFrame, sketches: DataFrame, far_bits: int) -> DataFrame:
-    """Clusters ``(item, group)`` of items that share a bucket; items without a near one in theirs are left out.
+    """Clusters ``(item, group, part)`` of items that share a bucket; items without a near one in theirs are left out.
 
     buckets: ``bucket`` and ``item``, each item once per bucket.  sketches: ``item`` and ``sketch``
     (binary, of one length).  Every two items of a bucket meet; they are linked if at most
     ``far_bits`` bits of their sketches differ.
+
+    Chance links chain unrelated items to clusters that grow with the table.  A cluster of more than
+    one chunk is therefore split into the sets that its buckets link, if these are less to compare.
+    Items are then in several parts, and every two near items of a bucket still share one.
     """
     kind = buckets.schema["item"].dataType.simpleString()
-    shared = stored(buckets.groupBy("bucket").count().filter("count > 1")
-                    .select("bucket", F.ceil(F.col("count") / CHUNK_SKETCHES).cast("int").alias("chunks")), "shared-buckets")
+    shared = (buckets.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("count > 1")
+              .withColumn("chunks", F.ceil(F.col("count") / CHUNK_SKETCHES).cast("int")))
     own = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
-    dealt = (buckets.join(shared, "bucket").join(sketches, "item")
+    dealt = (shared.join(sketches, "item")
              .select("item", "sketch", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
              .select("item", "sketch", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
-    links = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(linked_parts(far_bits), f"a {kind}, b {kind}")
-    return components(links)
+    sets = stored(dealt.repartition("part").sortWithinPartitions("part")
+                  .mapInArrow(whole_parts(lambda rows: close_sets(rows, far_bits)), f"part bigint, a {kind}, b {kind}").distinct(), "near-sets")
+    clusters = stored(components(sets.select("a", "b")), "clusters")
+    large = clusters.groupBy("group").count().filter(F.col("count") > CHUNK_ROWS).select("group", compared_rows("count").alias("whole"))
+    parts = stored(sets.select(F.col("b").alias("item"), "part").join(clusters.join(large, "group"), "item"), "parts")
+    split = stored(parts.groupBy("group", "whole", "part").count().groupBy("group", "whole").agg(F.sum(compared_rows("count")).alias("parts"))
+                   .filter("parts < whole").select("group"), "split-clusters")
+    return (clusters.join(split, "group", "left_anti").select("item", "group", F.lit(0).cast("long").alias("part"))
+            .union(parts.join(split, "group", "left_semi").select("item", "group", "part")))
 
 
 def similar_links(members: DataFrame, comparer: Comparer) -> DataFrame:
-    """Links ``(a, b)`` that connect the similar texts of each cluster.
+    """Links ``(a, b)`` that connect the similar texts of each part of a cluster.
 
-    members: ``item``, ``group`` and ``text``, each item once.
+    members: ``item``, ``group``, ``part`` and ``text``, each item once per part.
     """
     members = stored(members, "clustered-texts")
-    sizes = members.groupBy("group").agg(F.greatest(
+    sizes = members.groupBy("group", "part").agg(F.greatest(
         F.ceil(F.count("*") / CHUNK_ROWS), F.ceil(F.sum(F.length("text")) / CHUNK_CHARS), F.lit(1)).cast("int").alias("chunks"))
     own = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
-    dealt = (members.join(stored(sizes, "sizes"), "group")
-             .select("item", "text", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-             .select("item", "text", "own", "group", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
+    dealt = (members.join(stored(sizes, "sizes"), ["group", "part"])
+             .select("item", "text", "group", "part", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+             .select("item", "text", F.xxhash64("group", "part", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
     kind = members.schema["item"].dataType.simpleString()
 
-    def compare(rows: pa.Table) -> pa.Table:
-        near, similar = comparer(rows["text"].combine_chunks())
-        groups, found = Groups(len(rows)), []
-        for i in range(len(rows)):
-            for j in near(i).tolist():
-                if groups.top(i) != groups.top(j) and similar(i, j):
-                    groups.join(i, j)
-                    found.append((i, j))
-        a, b = (np.array(x, np.int64) for x in (zip(*found) if found else ((), ())))
-        return pa.table({"a": rows["item"].take(pa.array(a)), "b": rows["item"].take(pa.array(b))})
-
-    return dealt.groupBy("group", "left", "right").applyInArrow(compare, f"a {kind}, b {kind}")
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        part, item = rows["part"].to_numpy(), rows["item"].combine_chunks()
+        ends = np.searchsorted(part, part, "right")
+        before = np.r_[0, np.cumsum(pc.utf8_length(rows["text"]).to_numpy())]
+        a, b, groups, start = [], [], Groups(len(rows)), 0
+        while start < len(rows):
+            stop = int(ends[max(start, np.searchsorted(before, before[start] + CHUNK_CHARS) - 2)])
+            near, similar = comparer(rows["text"].slice(start, stop - start).combine_chunks())
+            for i in range(start, stop):
+                for j in near(i - start, int(ends[i]) - start).tolist():
+                    if groups.top(i) != groups.top(j + start) and similar(i - start, j):
+                        groups.join(i, j + start)
+                        a.append(i)
+                        b.append(j + start)
+            start = stop
+        return pa.RecordBatch.from_arrays([item.take(pa.array(x, pa.int64())) for x in (a, b)], names=["a", "b"])
+
+    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(whole_parts(compare), f"a {kind}, b {kind}")

@@ -94,15 +94,16 @@ def same_runs(similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> Call
         owner, run = elements(column, size)
         kinds, number = np.unique(run, return_inverse=True)
         edges = np.searchsorted(owner, np.arange(len(column) + 1))
-        sizes = np.diff(edges)
-
-        def near(i: int) -> np.ndarray:
-            mark = np.zeros(len(kinds), bool)
-            mark[number[edges[i]:edges[i + 1]]] = True
-            seen = np.r_[0, np.cumsum(mark[number])]
-            common = seen[edges[1:]] - seen[edges[:-1]]
-            alike = (common > 0) & (common >= similarity * (sizes + sizes[i] - common) - 1e-9)
-            return np.flatnonzero(alike[i + 1:]) + i + 1
+        sizes, mark = np.diff(edges), np.zeros(len(kinds), bool)
+
+        def near(i: int, end: int) -> np.ndarray:
+            own = number[edges[i]:edges[i + 1]]
+            mark[own] = True
+            seen = np.r_[0, np.cumsum(mark[number[edges[i + 1]:edges[end]]])]
+            mark[own] = False
+            common = np.diff(seen[edges[i + 1:end + 1] - edges[i + 1]])
+            alike = (common > 0) & (common >= similarity * (sizes[i + 1:end] + sizes[i] - common) - 1e-9)
+            return np.flatnonzero(alike) + i + 1
         return near, lambda i, j: True
     return comparer
 

@@ -154,3 +154,18 @@ def test_all_items_of_a_bucket_meet(spark, monkeypatch):
         monkeypatch.setattr(linking, "CHUNK_SKETCHES", size)
         found = linking.candidate_clusters(sketches.selectExpr("7L bucket", "item"), sketches, 3)
         assert {(r["item"], r["group"]) for r in found.collect()} == {(0, 0), (3, 0)}
+
+
+def test_chained_clusters_are_compared_in_parts(spark, monkeypatch):
+    """A chain of near sketches is one cluster, but its items only meet in the buckets that they share."""
+    monkeypatch.setattr(linking, "CHUNK_ROWS", 4)
+    size = 200
+    sketches = spark.createDataFrame([(k, (2 ** (k % 60) - 1).to_bytes(8, "little")) for k in range(size)], "item long, sketch binary")
+    buckets = spark.createDataFrame([(b, k) for k in range(size) for b in (k, k + 1)], "bucket long, item long")
+    found = linking.candidate_clusters(buckets, sketches, 64).collect()
+    assert len({r["group"] for r in found}) == 1
+    assert len(found) <= 2 * size
+    parts = {}
+    for r in found:
+        parts.setdefault(r["part"], set()).add(r["item"])
+    assert all(any({k, k + 1} <= items for items in parts.values()) for k in range(size - 1))
