@@ -16,6 +16,8 @@ from retailflow.sources.tables import read_table, read_tables, table_path
 CURATION_INPUTS = ("menu_skus", "promo_codes", "order_headers", "order_lines", "stock_logs",
                    "store_managers")
 DATABASE = "retail"
+# Ranges that read_source_table cuts a table into: at least so many, and of about so many rows.
+LEAST_RANGES, RANGE_ROWS = 8, 1_000_000
 # Ends of the runs that incremental_curation makes; the last one takes in all the rest.
 ARRIVAL_RUNS = (dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 1), None)
 # The column whose sum is reported per curated dataset.
@@ -97,10 +99,13 @@ def export_query_result(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.option("header", True).csv(out)
 
 
-def read_source_table(spark: SparkSession, source_dir: str, num_partitions: int = 8) -> DataFrame:
-    """Catalogue the order lines extract and read it back in full, in even ranges of ``id``."""
+def read_source_table(spark: SparkSession, source_dir: str, num_partitions: int | None = None) -> DataFrame:
+    """Catalogue the order lines extract and read it back in full, in even ranges of ``id``.
+
+    num_partitions: number of ranges; by default as many as keep a range near RANGE_ROWS rows.
+    """
     lines = read_table(spark, source_dir, "order_lines")
     lines.createOrReplaceTempView("source_order_lines")
-    bounds = lines.agg(F.min("id").alias("least"), F.max("id").alias("most")).first()
-    return files.read_source_table(spark, "source_order_lines", "id", bounds["least"] or 0, (bounds["most"] or 0) + 1,
-                                   int(num_partitions))
+    bounds = lines.agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("rows")).first()
+    ranges = int(num_partitions or max(LEAST_RANGES, -(-bounds["rows"] // RANGE_ROWS)))
+    return files.read_source_table(spark, "source_order_lines", "id", bounds["least"] or 0, (bounds["most"] or 0) + 1, ranges)

@@ -35,3 +35,11 @@ def test_rerun_replaces_each_dataset(spark, odd, scratch):
     second = multiset(write_curated(spark, sources, f"{scratch}/c"))
     assert first == second
     assert spark.read.parquet(f"{scratch}/c/items").count() == dict(first.elements())["items"]
+
+
+def test_ranges_of_a_source_table_grow_in_number(spark, odd, monkeypatch):
+    monkeypatch.setattr(publishing, "RANGE_ROWS", 10)
+    lines = read_tables(spark, odd, ["order_lines"])["order_lines"]
+    found = publishing.read_source_table(spark, odd)
+    assert found.rdd.getNumPartitions() == max(8, -(-lines.count() // 10)) > 8
+    assert multiset(found) == multiset(lines)
