@@ -8,8 +8,8 @@ each bit is a vote of the line's parts by a bit of their hashes.  The signature
   as it is.  Of lines with an edit similarity of 0.85, about 0.98 agree in a whole block.
 * ``CLOSE_BITS`` bits, in which all word pairs vote alike.  They tell how much two lines have in common.
 
-Lines that share a block and differ in few of the other bits are candidates.  Candidates are
-compared by edit similarity, similar lines are linked, and of each connected group of lines only
+Lines that share a block and differ in few of the other bits are candidates, unless their word
+counts already rule out that they are similar.  Candidates are compared by edit similarity, similar lines are linked, and of each connected group of lines only
 the first occurrence in the corpus stays.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from retailflow.llm.linking import candidate_clusters, components, similar_links
+from retailflow.llm.linking import candidate_clusters, components, counted_words, similar_links
 from retailflow.llm.rows import row_hash, text_key, whole_text
 from retailflow.llm.storage import stored
 from retailflow.llm.words import PUNCTUATION, bounded, mix, powers, scan_words, shingles, span_hashes
@@ -52,19 +52,20 @@ BLANKS = {b: " " for b in np.flatnonzero(PUNCTUATION).tolist()}
 ROW = ["row_key", "text_key"]
 
 
-def majority(hashes: np.ndarray, begins: np.ndarray, weight: np.ndarray, heaviest: int = 1) -> np.ndarray:
+def majority(hashes: np.ndarray, begins: np.ndarray, weight: np.ndarray | None = None, heaviest: int = 1) -> np.ndarray:
     """For each group of hashes, the bits that are set in over half of its weight, as a row of bytes.
 
-    begins: the first hash of each group.  Eight bits are counted at a time, one in each byte of a number, so
+    begins: the first hash of each group.  Without ``weight`` all hashes weigh 1.  Eight bits are counted at a time, one in each byte of a number, so
     groups are cut into pieces of which no byte can overflow.
     """
     sizes, room, pieces = np.diff(np.r_[begins, len(hashes)]), 255 // heaviest, begins
     if sizes.max() > room:
         pieces = np.flatnonzero((np.arange(len(hashes)) - np.repeat(begins, sizes)) % room == 0)
-    half = (np.add.reduceat(weight, begins) // 2)[:, None]
+    half = ((sizes if weight is None else np.add.reduceat(weight, begins)) // 2)[:, None]
     found = []
     for octet in hashes.view(np.uint8).reshape(len(hashes), -1).T:
-        votes = np.add.reduceat(SPREAD.take(octet) * weight, pieces).view(np.uint8).reshape(-1, 8)
+        votes = SPREAD.take(octet)
+        votes = np.add.reduceat(votes if weight is None else votes * weight, pieces).view(np.uint8).reshape(-1, 8)
         if len(pieces) > len(begins):
             votes = np.add.reduceat(votes, np.searchsorted(pieces, begins), axis=0, dtype=np.uint64)
         found.append(np.packbits(votes > half, axis=1))
@@ -89,16 +90,17 @@ def block_bits(runs: np.ndarray, begins: np.ndarray, draw: np.uint64) -> np.ndar
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash signatures of lines, as rows of bytes: all blocks, then the bits that all word pairs vote on.
+    """SimHash signatures of lines, as rows of bytes: all blocks, the bits that all word pairs vote on, and word counts.
 
     hashes: of each word.  first: the first word of each line, with the end as last entry; each line has a word.
     """
     runs, at = shingles(hashes, first, RUN_WORDS)
     begins = np.searchsorted(at, first[:-1])
     pairs, at = shingles(hashes, first, 2)
-    opens, alike = np.searchsorted(at, first[:-1]), np.ones(len(pairs), np.uint64)
+    opens = np.searchsorted(at, first[:-1])
     return np.concatenate([*[block_bits(runs, begins, draw) for draw in DRAWS],
-                           *[majority(mix(pairs + draw), opens, alike) for draw in DRAWS[:CLOSE_BITS // 64]]], axis=1)
+                           *[majority(mix(pairs + draw), opens) for draw in DRAWS[:CLOSE_BITS // 64]],
+                           counted_words(hashes, first)], axis=1)
 
 
 def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +134,14 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def edit_distance(a: Sequence[str], b: Sequence[str]) -> int:
-    """Levenshtein distance, a column of the table at a time as the bits of one whole number."""
+    """Levenshtein distance, a column of the table at a time as the bits of one whole number.
+
+    What both begin and end with costs nothing and is left out first.
+    """
+    least = min(len(a), len(b))
+    same = next((k for k in range(least) if a[k] != b[k]), least)
+    tail = next((k for k in range(least - same) if a[-1 - k] != b[-1 - k]), least - same)
+    a, b = a[same:len(a) - tail], b[same:len(b) - tail]
     places: dict[str, int] = {}
     for k, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << k
@@ -227,8 +236,10 @@ def line_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     distinct = distinct.filter("signature is not null")
     blocks = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)])
     buckets = distinct.select(F.col("line").alias("item"), F.explode(blocks).alias("bucket"))
-    close = F.substring("signature", BLOCKS * BLOCK_BYTES + 1, CLOSE_BITS // 8)
-    clusters = candidate_clusters(buckets, distinct.select(F.col("line").alias("item"), close.alias("sketch")), FAR_BITS)
+    counts = BLOCKS * BLOCK_BYTES + CLOSE_BITS // 8
+    sketches = distinct.select(F.col("line").alias("item"), F.substring("signature", BLOCKS * BLOCK_BYTES + 1, CLOSE_BITS // 8).alias("sketch"),
+                               F.expr(f"substring(signature, {counts + 1})").alias("counts"))
+    clusters = candidate_clusters(buckets, sketches, FAR_BITS, 1 - SIMILARITY)
     members = stored(distinct.select(F.col("line").alias("item"), *[f"first.{name}" for name in (*ROW, "number")]).join(clusters, "item"), "members")
     place = [*ROW, "number"]
     texts = (docs.mapInArrow(picked_lines(place_map(members)), "row_key bigint, text_key binary, number int, text string")

@@ -1,7 +1,7 @@
 """Groups of similar texts from hashed buckets, returning only links that connect something new.
 
 1. ``candidate_clusters``: the bit sketches of all items of a bucket are compared, and items
-   are linked unless theirs lie far apart.  Connected items form a cluster.  Large buckets
+   are linked unless theirs lie far apart, or their word counts rule out that they are similar.  Connected items form a cluster.  Large buckets
    are cut into chunks as clusters are in the next step.  Clusters that chance links have
    made large are split again into what each bucket links.
 2. ``similar_links``: the texts of a cluster, or of each part of it, are compared exactly.
@@ -33,6 +33,8 @@ LINKS_PER_TASK = 20_000
 CHUNK_ROWS = 400
 CHUNK_SKETCHES = 2000
 CHUNK_CHARS = 8_000_000
+#: Words are counted in so many bins to tell texts apart before they are fetched; a multiple of eight.
+COUNT_BINS = 16
 
 
 class Groups:
@@ -108,20 +110,49 @@ def sketch_bits(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].reshape(len(column), -1).view(np.uint64)
 
 
-def close_sets(rows: pa.Table, far_bits: int) -> pa.RecordBatch:
+def counted_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text, as a row of bytes: its number of words, and how many fall in each of ``COUNT_BINS`` bins, 255 at most.
+
+    hashes: of each word.  first: the first word of each text, with the end as last entry.
+    """
+    sizes = np.diff(first)
+    place = np.repeat(np.arange(len(sizes)) * COUNT_BINS, sizes) + (hashes % np.uint64(COUNT_BINS)).astype(np.int64)
+    bins = np.bincount(place, minlength=len(sizes) * COUNT_BINS).reshape(-1, COUNT_BINS)
+    return np.concatenate([sizes.astype(np.uint64)[:, None].view(np.uint8), np.minimum(bins, 255).astype(np.uint8)], axis=1)
+
+
+def least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """No fewer words than this are added, removed or swapped between two texts, by their counts in bins."""
+    more, fewer = np.maximum(a, b) - b, np.maximum(a, b) - a
+    return np.maximum(more.sum(axis=1, dtype=np.int64), fewer.sum(axis=1, dtype=np.int64))
+
+
+def close_sets(rows: pa.Table, far_bits: int, edited: float = 1) -> pa.RecordBatch:
     """Sets of rows of each part that are connected by sketches with at most ``far_bits`` differing bits.
 
-    Every two rows of a part are compared, unless they are connected already.  Returns the links
-    ``(a, b)`` from a set's first item to all its items, itself too, and ``part``, a hash of the set.
+    Every two rows of a part are compared, unless they are connected already.  If rows have
+    ``counts``, as ``counted_words`` gives them, rows are only linked if these allow that at most the
+    share ``edited`` of the longer text's words differs.  Returns the links ``(a, b)`` from a set's
+    first item to all its items, itself too, and ``part``, a hash of the set.
     """
-    part, item = rows["part"].to_numpy(), rows["item"].combine_chunks()
-    sketch = sketch_bits(rows["sketch"].combine_chunks())
+    part, sizes, bins = rows["part"].to_numpy(), None, None
+    if "counts" in rows.column_names:
+        counts = sketch_bits(rows["counts"].combine_chunks())
+        order = np.lexsort((counts[:, 0], part))
+        rows, sizes, bins = rows.take(pa.array(order)), counts[order, 0].astype(np.int64), counts[order, 1:].copy().view(np.uint8)
+    item, sketch = rows["item"].combine_chunks(), sketch_bits(rows["sketch"].combine_chunks())
     begin = np.searchsorted(part, part)
+    if sizes is not None:
+        # The texts of a part come by their number of words; those too short to be similar are passed over.
+        base = begin * (sizes.max() + 1)
+        begin = np.searchsorted(base + sizes, base + np.ceil((1 - edited) * sizes - 1e-9).astype(np.int64))
     groups, label = Groups(len(part)), np.arange(len(part))
     at, back = np.arange(len(part)), 1
     while len(at := at[at - back >= begin[at]]):
         apart = at[label[at] != label[at - back]]
         near = apart[np.bitwise_count(sketch[apart] ^ sketch[apart - back]).sum(axis=1, dtype=np.int64) <= far_bits]
+        if bins is not None:
+            near = near[least_edits(bins[near], bins[near - back]) <= edited * sizes[near] + 1e-9]
         for i in near.tolist():
             groups.join(i, i - back)
         if len(near):
@@ -166,12 +197,13 @@ def compared_rows(size: str) -> Column:
     return F.col(size) * F.ceil(F.col(size) / CHUNK_ROWS)
 
 
-def candidate_clusters(buckets: DataFrame, sketches: DataFrame, far_bits: int) -> DataFrame:
+def candidate_clusters(buckets: DataFrame, sketches: DataFrame, far_bits: int, edited: float = 1) -> DataFrame:
     """Clusters ``(item, group, part)`` of items that share a bucket; items without a near one in theirs are left out.
 
     buckets: ``bucket`` and ``item``, each item once per bucket.  sketches: ``item`` and ``sketch``
     (binary, of one length).  Every two items of a bucket meet; they are linked if at most
-    ``far_bits`` bits of their sketches differ.
+    ``far_bits`` bits of their sketches differ.  With ``counts`` in ``sketches``, texts of which more than
+    the share ``edited`` must differ are not linked (see ``close_sets``).
 
     Chance links chain unrelated items to clusters that grow with the table.  A cluster of more than
     one chunk is therefore split into the sets that its buckets link, if these are less to compare.
@@ -181,11 +213,12 @@ def candidate_clusters(buckets: DataFrame, sketches: DataFrame, far_bits: int) -
     shared = (buckets.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("count > 1")
               .withColumn("chunks", F.ceil(F.col("count") / CHUNK_SKETCHES).cast("int")))
     own = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
+    compared = sketches.columns
     dealt = (shared.join(sketches, "item")
-             .select("item", "sketch", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-             .select("item", "sketch", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
+             .select(*compared, "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+             .select(*compared, F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
     sets = stored(dealt.repartition("part").sortWithinPartitions("part")
-                  .mapInArrow(whole_parts(lambda rows: close_sets(rows, far_bits)), f"part bigint, a {kind}, b {kind}").distinct(), "near-sets")
+                  .mapInArrow(whole_parts(lambda rows: close_sets(rows, far_bits, edited)), f"part bigint, a {kind}, b {kind}").distinct(), "near-sets")
     clusters = stored(components(sets.select("a", "b")), "clusters")
     large = clusters.groupBy("group").count().filter(F.col("count") > CHUNK_ROWS).select("group", compared_rows("count").alias("whole"))
     parts = stored(sets.select(F.col("b").alias("item"), "part").join(clusters.join(large, "group"), "item"), "parts")
@@ -226,4 +259,6 @@ def similar_links(members: DataFrame, comparer: Comparer) -> DataFrame:
             start = stop
         return pa.RecordBatch.from_arrays([item.take(pa.array(x, pa.int64())) for x in (a, b)], names=["a", "b"])
 
-    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(whole_parts(compare), f"a {kind}, b {kind}")
+    # Stored, so that a task that compares texts needs no second Python process to group the links.
+    return stored(dealt.repartition("part").sortWithinPartitions("part")
+                  .mapInArrow(whole_parts(compare), f"a {kind}, b {kind}"), "similar-texts")

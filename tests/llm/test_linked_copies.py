@@ -169,3 +169,23 @@ def test_chained_clusters_are_compared_in_parts(spark, monkeypatch):
     for r in found:
         parts.setdefault(r["part"], set()).add(r["item"])
     assert all(any({k, k + 1} <= items for items in parts.values()) for k in range(size - 1))
+
+
+def test_word_counts_keep_unlike_texts_apart(spark):
+    """Texts with equal sketches are linked only if their word counts allow them to be similar."""
+    texts = [text for k in range(16) for text in ([k] * 40, [k] * 20, [k] * 34 + [k + 1] * 6)]
+    counts = linking.counted_words(np.array(sum(texts, []), np.uint64), np.cumsum([0, *map(len, texts)]))
+    table = spark.createDataFrame([(k, bytes(8), row.tobytes()) for k, row in enumerate(counts)], "item long, sketch binary, counts binary")
+    found = linking.candidate_clusters(table.selectExpr("7L bucket", "item"), table, 3, 0.15).collect()
+    assert {(r["item"], r["group"]) for r in found} == {(k + other, k) for k in range(0, 48, 3) for other in (0, 2)}
+
+
+def test_word_counts_never_rule_out_too_much():
+    """The least number of edits by word counts is at most the edit distance, also for words found over 255 times."""
+    draw = random.Random(8)
+    texts = [[draw.choice("abcdefgh") for _ in range(draw.randrange(1, 30))] for _ in range(80)] + [["a"] * 600, ["a"] * 590 + ["b"] * 9]
+    hashes = np.array([ord(word) for text in texts for word in text], np.uint64)
+    bins = linking.counted_words(hashes, np.cumsum([0, *map(len, texts)]))[:, 8:]
+    for i in range(len(texts)):
+        least = linking.least_edits(np.repeat(bins[i:i + 1], len(bins), axis=0), bins)
+        assert all(least[j] <= line_dedup.edit_distance(texts[i], texts[j]) for j in range(len(texts)))
