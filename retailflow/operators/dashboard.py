@@ -22,6 +22,36 @@ def line_value() -> Column:
     return F.coalesce(F.greatest(net, F.lit(0)), F.lit(0))
 
 
+def customer_marks() -> dict[tuple[str, ...], str]:
+    """For each level, the dimensions that it keeps, the column that marks one row per customer and group.
+
+    Levels that are read from the same order of rows follow each other.
+    """
+    turned = [DIMENSIONS[k:] + DIMENSIONS[:k] for k in range(len(DIMENSIONS))]
+    levels = [DIMENSIONS, (), *[order[:size] for order in turned for size in (2, 1)]]
+    return {level: "_".join(("first", *level)) for level in levels}
+
+
+def with_customer_marks(facts: DataFrame) -> DataFrame:
+    """Add the columns of ``customer_marks`` to rows that are distinct in the dimensions and ``customer_id``.
+
+    The rows of a customer meet in one task; there are at most as many as days, stores and
+    categories combine to.  Rows without a customer have no marks and are spread over all tasks.
+    Each row is sorted in three orders, so the number of tasks is given and adaptive execution
+    doesn't merge them.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    person = ["customer_id", "_alone"]
+    rows = (facts.withColumn("_alone", F.when(F.col("customer_id").isNull(), F.xxhash64(*DIMENSIONS)))
+            .repartition(tasks, *person))
+    for level, mark in customer_marks().items():
+        start = DIMENSIONS.index(level[0]) if level else 0
+        rest = [name for name in DIMENSIONS[start:] + DIMENSIONS[:start] if name not in level]
+        first = F.row_number().over(Window.partitionBy(*person, *level).orderBy(*rest)) == 1 if rest else F.lit(True)
+        rows = rows.withColumn(mark, (first & F.col("customer_id").isNotNull()).cast("int"))
+    return rows
+
+
 def kpi_dashboard(order_headers: DataFrame, order_lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Orders, customers, units and net sales by day, store and category, with every level of totals.
 
@@ -31,10 +61,10 @@ def kpi_dashboard(order_headers: DataFrame, order_lines: DataFrame, skus: DataFr
     menu.  Identical repeated rows of orders and lines count once.
 
     Lines are summed up per order and category, then per day, store, category and
-    customer, before the eight levels are worked out.  One row of each order is
-    marked, so orders are counted by adding up: marks where categories are totalled
-    over, rows elsewhere.  Customers are the only distinct count left, which Spark
-    reduces by customer before it counts, so no task holds all customers of a level.
+    customer.  One row of each order is marked, so orders are counted by adding up:
+    marks where categories are totalled over, rows elsewhere.  Customers are counted
+    alike (see ``customer_marks``).  So all figures add up, and the eight levels are
+    worked out from one row per day, store and category, however many customers there are.
     """
     menu = skus.filter(F.col("category").isNotNull()).select("sku_id", "category")
     headers = distinct_orders(order_headers).select(
@@ -51,9 +81,14 @@ def kpi_dashboard(order_headers: DataFrame, order_lines: DataFrame, skus: DataFr
              .groupBy(*DIMENSIONS, "customer_id")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum("marked").alias("marked"),
                   F.sum("units").alias("units"), F.sum("net_sales").alias("net_sales")))
+    marks = customer_marks()
+    sums = ["rows", "marked", "units", "net_sales", *marks.values()]
+    daily = with_customer_marks(facts).groupBy(*DIMENSIONS).agg(*[F.sum(name).alias(name) for name in sums])
     orders = F.when(F.grouping("category") == 1, F.sum("marked")).otherwise(F.sum("rows"))
-    return (facts.cube(*DIMENSIONS)
-            .agg(orders.alias("orders"), F.countDistinct("customer_id").alias("customers"),
+    customers = F.coalesce(*[F.when(F.grouping_id() == sum(4 >> k for k, name in enumerate(DIMENSIONS) if name not in level), F.sum(mark))
+                             for level, mark in marks.items()])
+    return (daily.cube(*DIMENSIONS)
+            .agg(orders.alias("orders"), customers.alias("customers"),
                  F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
                  as_double(F.sum("net_sales")).alias("net_sales")))
 

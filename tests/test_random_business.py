@@ -62,6 +62,14 @@ def test_dashboard_counts_afresh_at_each_level(tables):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == expected
 
 
+def test_levels_are_worked_out_from_rows_without_customers(tables):
+    """Rows are repeated for each level only once customers are counted, so memory doesn't grow with customers."""
+    frames = tables[1]
+    found = dashboard.kpi_dashboard(frames["order_headers"], frames["order_lines"], curation.clean_skus(frames["menu_skus"]))
+    repeated = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert repeated and not any("customer_id" in line for line in repeated)
+
+
 def test_baskets(tables):
     rows, frames = tables
     held = defaultdict(set)
