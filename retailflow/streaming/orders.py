@@ -34,22 +34,18 @@ def insert_new_orders(spark: SparkSession, batch: DataFrame, target: str,
     earlier batches are taken by a batch filter, and a replayed batch rewrites
     exactly its own folders.
     """
-    # The batch's distinct orders are used twice (their days, then the write);
-    # the stream is stateless, so they can be kept for the length of the step.
-    distinct = (batch.dropDuplicates(["order_id"])
-                .withColumn(DAY, F.to_date("order_time")).persist())
-    try:
-        days = [r[DAY] for r in distinct.select(DAY).distinct().collect()]
-        fresh = distinct
-        held = versions.read_keyed(spark, target, DAY, days)
-        if held is not None:
-            earlier = held.filter(F.col(versions.BATCH) < batch_id).select("order_id")
-            fresh = fresh.join(earlier, "order_id", "left_anti")
-        # Rebalance by day: few files per day, with a hot day split by adaptive execution.
-        rows = fresh.select(*ORDER_COLUMNS, DAY).hint("rebalance", DAY)
-        versions.write_keyed_batch(rows, target, DAY, batch_id)
-    finally:
-        distinct.unpersist()
+    # The batch is read twice, which takes fewer tasks than keeping its distinct orders:
+    # adaptive execution doesn't merge the small partitions of what is kept.
+    dated = batch.withColumn(DAY, F.to_date("order_time"))
+    days = [r[DAY] for r in dated.select(DAY).distinct().collect()]
+    fresh = dated.dropDuplicates(["order_id"])
+    held = versions.read_keyed(spark, target, DAY, days)
+    if held is not None:
+        earlier = held.filter(F.col(versions.BATCH) < batch_id).select("order_id")
+        fresh = fresh.join(earlier, "order_id", "left_anti")
+    # Rebalance by day: few files per day, with a hot day split by adaptive execution.
+    rows = fresh.select(*ORDER_COLUMNS, DAY).hint("rebalance", DAY)
+    versions.write_keyed_batch(rows, target, DAY, batch_id)
     written = versions.read_keyed(spark, target, DAY, days, str(batch_id))
     if written is None:
         return spark.createDataFrame([], SCHEMAS["order_headers"]).withColumn(

@@ -138,6 +138,24 @@ def test_merge_order_batches_restart_adds_no_duplicates(spark, scratch):
     assert sorted(r.order_id for r in got.collect()) == ["O1", "O2", "O3"]
 
 
+def test_small_batch_takes_few_tasks(spark, scratch):
+    """The tasks of a batch follow its rows, however many shuffle partitions the session has."""
+    rows = [(f"o{k}", None, "1", ts("2024-01-02 10:00"), D("1.00"), T0) for k in range(40)]
+    batch = spark.createDataFrame(rows, SCHEMAS["order_headers"]).repartition(4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    spark.sparkContext.setJobGroup("small batch", "count its tasks")
+    try:
+        assert orders.insert_new_orders(spark, batch, f"{scratch}/orders", 0).count() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("small batch") for stage in tracker.getJobInfo(job).stageIds}
+    found = [tracker.getStageInfo(stage) for stage in stages]
+    assert found and max(info.numTasks for info in found if info) < 150
+
+
 def test_daily_store_revenue_counts_each_order_once_and_updates_late_days(spark, scratch):
     landing, target, ck = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/ck"
     land(spark, landing, "order_headers", [header("O1", "2024-01-02 10:00", "5.00"),
