@@ -45,7 +45,8 @@ def curate_arrivals(spark: SparkSession, sources: dict[str, DataFrame], base_pat
     the scans.  Repeating a finished run does nothing.  Menu, codes and contacts are replaced.
 
     Orders are laid out by day.  A run rewrites the days that have new orders or whose orders
-    have new lines: it finds them from the ids alone, and adds up the lines of their orders.
+    have new lines.  It looks for the latter among the orders of earlier runs, from the ids alone.
+    Lines are added up per order before they meet the orders of these days.
     """
     base, until = base_path.rstrip("/"), until or NO_END
     ends = finished_runs(spark, base)
@@ -70,10 +71,13 @@ def curate_arrivals(spark: SparkSession, sources: dict[str, DataFrame], base_pat
 
     lines = cur.exact_money(spark.read.parquet(f"{base}/items"))
     orders = spark.read.parquet(f"{base}/_headers")
-    touched = orders.join(lines.filter(F.col(RUN) == run).select("order_id").distinct(), "order_id", "left_semi")
-    days = [row[DAY] for row in touched.unionByName(orders.filter(F.col(RUN) == run)).select(DAY).distinct().collect()]
-    rebuilt = orders.filter(F.col(DAY).isin(days))
-    totals = cur.order_totals(lines.join(rebuilt.select("order_id").distinct(), "order_id", "left_semi"))
+    is_new = F.col(RUN) == run
+    touched = orders.filter(is_new)
+    if ends:
+        late = lines.filter(is_new).select("order_id").distinct()
+        touched = touched.unionByName(orders.filter(~is_new).join(late, "order_id", "left_semi"))
+    days = [row[DAY] for row in touched.select(DAY).distinct().collect()]
+    rebuilt, totals = orders.filter(F.col(DAY).isin(days)), cur.order_totals(lines)
     rows = cur.published(cur.attach_order_totals(rebuilt, totals)).withColumn(DAY, F.to_date("order_time"))
     replace_parts(rows.hint("rebalance", DAY), f"{base}/orders", DAY)
 
