Work out an alert report once when queueing its messages (nightly_run)

Symptom: each of the three alert jobs read the tables behind its report twice: stock readings, orders and lines.
Evidence: the messages were computed for the write to the outbox and again to look up the ones just written, with the same stages both times.
Fix: store the messages once before they are queued; writing and reading back both start from the stored messages, which are few compared with the tables behind them.
Effect: at 1 GB of input CPU 1524 -> 1290 s, shuffle 3.29 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.78 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 441 -> 441 MB; at 6 GB of input CPU 6682 -> 4679 s, shuffle 19.50 -> 15.69 GB, spill 0.00 -> 0.00 GB, read 29.47 -> 22.71 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1385 -> 1284 s, shuffle 3.12 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.81 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -69,10 +69,12 @@ def enqueue_alerts(spark: SparkSession, messages: DataFrame, outbox: str,
     Only outbox rows created at ``run_time`` can clash, and that filter is pushed
     to the outbox scan, so a rerun reads a sliver of the outbox, not all of it.
     Returns the messages given here as stored in the outbox, not those of other jobs.
+    The report behind the messages is worked out once: they are stored before they are
+    queued, and read back from there.
     """
     ensure_outbox(spark, outbox)
     stamp = timestamp_ntz(run_time)
-    rows = with_alert_ids(messages, run_time)
+    rows = with_alert_ids(messages, run_time).checkpoint()
     already = (spark.read.schema(SCHEMAS["alert_outbox"]).parquet(outbox)
                .filter(F.col("created_at") == stamp).select("alert_id").distinct())
     fresh = rows.join(already, "alert_id", "left_anti")

@@ -99,6 +99,19 @@ def test_enqueue_is_idempotent_per_run_time(spark, scratch):
     assert all(len(r.alert_id) == 32 for r in stored.collect())
 
 
+def test_queued_messages_are_read_back_without_their_report(spark, scratch):
+    # made-up contacts, one of them twice
+    contacts = spark.createDataFrame([(1, "a@example.com"), (2, None), (2, None)], "store_id int, email string")
+    contacts.write.parquet(f"{scratch}/contacts")
+    report = spark.read.parquet(f"{scratch}/contacts")
+    run = dt.datetime(2024, 1, 30, 9, 0)
+    for rows, count in ((report, 3), (report, 3), (report.filter("store_id > 2"), 0)):
+        sent = al.enqueue_alerts(spark, al.build_alerts(rows), f"{scratch}/outbox", run)
+        assert sent.count() == count
+        assert sent.inputFiles() and not [file for file in sent.inputFiles() if "/contacts/" in file]
+    assert spark.read.parquet(f"{scratch}/outbox").count() == 3
+
+
 def test_store_contacts_order_nulls_last(spark):
     # made-up contacts
     contacts = spark.createDataFrame([(3, "c@x"), (2, None), (2, "b@x")],
