@@ -60,17 +60,18 @@ def kpi_dashboard(order_headers: DataFrame, order_lines: DataFrame, skus: DataFr
     Orders and customers are counted afresh at each level.  ``skus`` is the clean
     menu.  Identical repeated rows of orders and lines count once.
 
-    Lines are summed up per order and category, then per day, store, category and
+    Orders are cut down to their day and store number before repeated ones are removed, which
+    shuffles them.  Lines are summed up per order and category, then per day, store, category and
     customer.  One row of each order is marked, so orders are counted by adding up:
     marks where categories are totalled over, rows elsewhere.  Customers are counted
     alike (see ``customer_marks``).  So all figures add up, and the eight levels are
     worked out from one row per day, store and category, however many customers there are.
     """
     menu = skus.filter(F.col("category").isNotNull()).select("sku_id", "category")
-    headers = distinct_orders(order_headers).select(
+    headers = distinct_orders(order_headers.select(
         "order_id", F.when(nonblank("customer_id"), F.col("customer_id")).alias("customer_id"),
         F.to_date("order_time").alias("order_date"),
-        F.coalesce(store_number("store_id"), F.lit(UNKNOWN_STORE)).alias("store_id"))
+        F.coalesce(store_number("store_id"), F.lit(UNKNOWN_STORE)).alias("store_id")))
     per_order = (distinct_lines(order_lines)
                  .join(menu, "sku_id", "left")
                  .groupBy("order_id", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"))
